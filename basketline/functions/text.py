@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def translate_value(value: Column | str, translations: Mapping[str, str]) -> Column:
+def translate_value(value: Column | str, translations: Mapping[str, str | int]) -> Column:
     """The translation of a whole value, matching case and spaces exactly; null without one."""
     table = F.map_from_arrays(F.lit(list(translations)), F.lit(list(translations.values())))
     return F.try_element_at(table, value)

@@ -24,7 +24,7 @@ LOOKBACKS = {
 
 
 def priced_orders(tables: Tables, since: int | None = None) -> DataFrame:
-    """One row per cart of the order feed, with buyer, amounts, address and retailer.
+    """One row per cart of the order feed, with its buyer's email and its amounts.
 
     Unlike in the profile, an unknown delivery fee or fee discount makes the amounts unknown.
     """
@@ -36,11 +36,15 @@ def priced_orders(tables: Tables, since: int | None = None) -> DataFrame:
     discount = or_zero("total_price_discount") + F.col("delivery_price_discount")
     amounts = {"price": price, "discount": discount, "gmv": price - discount}
     buyers = contactable_users(tables).select("user_id", F.col("email").alias("user_email"))
+    priced = delivered.withColumns({name: amount.cast(MONEY) for name, amount in amounts.items()})
+    return priced.join(buyers, "user_id")
+
+
+def with_place_and_retailer(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Add the ``postal_code`` and ``city`` of the delivery address, and the shop's ``company``."""
     places = addresses(tables).select("postalcode_id", "postal_code", "city")
     return (
-        delivered.withColumns({name: amount.cast(MONEY) for name, amount in amounts.items()})
-        .join(buyers, "user_id")
-        .join(places, "postalcode_id", "left")
+        orders.join(places, "postalcode_id", "left")
         .join(carts.retailers(tables), "shop_id", "left")
         .withColumnRenamed("company_name", "company")
     )
@@ -49,7 +53,7 @@ def priced_orders(tables: Tables, since: int | None = None) -> DataFrame:
 def orders_changed_since(tables: Tables, since: int | None) -> DataFrame:
     """The order feed for carts updated or delivered from an epoch second on, or for all."""
     orders = priced_orders(tables, since).join(carts.coupon_per_cart(tables), "cart_id", "left")
-    return with_shopper_bills(orders, tables).select(
+    return with_place_and_retailer(with_shopper_bills(orders, tables), tables).select(
         "cart_id",
         "user_id",
         "postal_code",

@@ -29,13 +29,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/basketline/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and continue from the written table.
 
     This cuts the lineage, lets several readers prune columns on their own, and tells the
-    optimizer the true size, which decides whether a later join broadcasts it.
+    optimizer the true size, which decides whether a later join broadcasts it. With ``spark``, the
+    result belongs to that session and not to the one of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
