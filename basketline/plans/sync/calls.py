@@ -9,7 +9,7 @@ from basketline.clock import DAY, DEFAULT_AS_OF, epoch_seconds
 from basketline.functions.amounts import total
 from basketline.operators.joins import semi_match
 from basketline.operators.merge import upsert
-from basketline.plans.sync.loading import sync_endpoint
+from basketline.plans.sync.loading import Sync, run_syncs
 from basketline.scratch import new_folder
 from basketline.sources import endpoints
 from basketline.sources.delimited import STAGING_SEPARATOR, read_delimited, write_delimited
@@ -38,12 +38,12 @@ def merge_calls(store: Store, extract: Extract) -> None:
     store.rewrite(CALLS, outdated, lambda stored: upsert(stored, batch, ["id"]))
 
 
+CALL_SYNC = Sync(CALLS.name, endpoints.CALLS, merge_calls)
+
+
 def sync_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the calls table current: each poll replaces its calls since the day before it."""
-    store = Store(spark, target)
-    sync_endpoint(store, Tables(spark, data_dir)["api_pages"], endpoints.CALLS, merge_calls)
-    store.commit()
-    return store.read(CALLS)
+    return run_syncs(Store(spark, target), data_dir, CALL_SYNC).read(CALLS)
 
 
 def backfill_calls(

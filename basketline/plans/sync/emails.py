@@ -10,7 +10,13 @@ from basketline.operators.joins import lookup, semi_match
 from basketline.operators.merge import missing_rows
 from basketline.operators.ranking import nulls_greatest, rank_within
 from basketline.operators.runs import RUN, after_run, high_water_mark, run_times
-from basketline.plans.sync.loading import HANDLED_FILES, load_lines, sync_endpoint, unhandled_files
+from basketline.plans.sync.loading import (
+    HANDLED_FILES,
+    Sync,
+    load_lines,
+    run_syncs,
+    unhandled_files,
+)
 from basketline.scratch import materialize
 from basketline.sources.endpoints import MARKETING_EMAILS
 from basketline.sources.landed import FILE_KEY, Layout, files_under, read_report
@@ -129,20 +135,21 @@ def merge_campaign_details(store: Store, extract: Extract) -> None:
     store.replace(CAMPAIGN_DETAILS, merged.select("*", "details.*"))
 
 
+CAMPAIGN_SYNC = Sync(CAMPAIGNS.name, MARKETING_EMAILS, add_campaigns)
+DETAIL_SYNC = Sync(CAMPAIGN_DETAILS.name, MARKETING_EMAILS, merge_campaign_details)
+
+
 def sync_email_campaigns(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Expand marketing emails into their campaign ids and add the new ones to the table."""
-    store = Store(spark, target)
-    sync_endpoint(store, Tables(spark, data_dir)["api_pages"], MARKETING_EMAILS, add_campaigns)
-    store.commit()
-    return store.read(CAMPAIGNS).drop(RUN)
+    return run_syncs(Store(spark, target), data_dir, CAMPAIGN_SYNC).read(CAMPAIGNS).drop(RUN)
 
 
 def sync_email_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sync the campaigns, then append their new events, re-reading four hours of overlap."""
     tables, store = Tables(spark, data_dir), Store(spark, target)
-    sync_endpoint(store, tables["api_pages"], MARKETING_EMAILS, add_campaigns)
+    CAMPAIGN_SYNC.apply(store, tables["api_pages"])
     add_events(store, tables["email_events"])
     store.commit()
     return store.read(EVENTS)
@@ -155,11 +162,7 @@ def load_campaign_details(
 
     The campaigns table keeps the first version of each; this one follows renamings.
     """
-    store = Store(spark, target)
-    pages = Tables(spark, data_dir)["api_pages"]
-    sync_endpoint(store, pages, MARKETING_EMAILS, merge_campaign_details)
-    store.commit()
-    return store.read(CAMPAIGN_DETAILS)
+    return run_syncs(Store(spark, target), data_dir, DETAIL_SYNC).read(CAMPAIGN_DETAILS)
 
 
 def campaigns_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:

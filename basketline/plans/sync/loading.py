@@ -1,6 +1,8 @@
 """What all sync jobs share: finding pending input, noting progress and setting rejects aside."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from basketline.sources.endpoints import Endpoint
 from basketline.sources.landed import FILE_KEY, bad_lines, good_lines
 from basketline.sources.pages import Extract
 from basketline.sources.store import Store, Table
-from basketline.sources.tables import SCHEMAS
+from basketline.sources.tables import SCHEMAS, Tables
 
 UNREADABLE_PAGES = Table("unreadable_pages", SCHEMAS["api_pages"])
 BAD_LINES = Table(
@@ -22,20 +24,49 @@ HANDLED_FILES = Table(
 )
 
 
-def sync_endpoint(
-    store: Store, pages: DataFrame, endpoint: Endpoint, merge: Callable[[Store, Extract], None]
-) -> None:
-    """Have ``merge`` load the endpoint's pending runs, and quarantine their unreadable pages.
-
-    A run has to be landed in full before the job starts. The caller commits.
-    """
-    extract = Extract.of(pages, endpoint, store.progress.get(endpoint.name))
-    if not extract.runs:
-        return
-    with cached(extract.pages) as parsed:
-        store.append(UNREADABLE_PAGES, parsed.where(F.col("records").isNull()))
-        merge(store, extract)
-    store.progress[endpoint.name] = extract.runs[-1].isoformat()
+@dataclass(frozen=True)
+class Sync:
+    """How an endpoint's runs are loaded. ``name`` labels the progress, the last run applied."""
+
+    name: str
+    endpoint: Endpoint
+    merge: Callable[[Store, Extract], None]
+
+    def apply(self, store: Store, pages: DataFrame) -> None:
+        """Merge the pending runs and quarantine their unreadable pages. The caller commits.
+
+        A run has to be landed in full before this starts.
+        """
+        extract = Extract.of(pages, self.endpoint, store.progress.get(self.name))
+        if not extract.runs:
+            return
+        with cached(extract.pages) as parsed:
+            store.append(UNREADABLE_PAGES, parsed.where(F.isnull("records")))
+            self.merge(store, extract)
+        store.progress[self.name] = extract.runs[-1].isoformat()
+
+
+def run_syncs(store: Store, data_dir: str, *syncs: Sync) -> Store:
+    """Apply ``syncs`` in order to the landed pages and commit them together."""
+    pages = Tables(store.spark, data_dir)["api_pages"]
+    for sync in syncs:
+        sync.apply(store, pages)
+    store.commit()
+    return store
+
+
+def table_sizes(store: Store, *tables: Table) -> DataFrame:
+    """A job's summary: per table its rows, distinct ids and rows without id."""
+    sizes = [
+        store.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("id").alias("id_count"),
+            F.count_if(F.isnull("id")).alias("null_ids"),
+        )
+        for table in tables
+    ]
+    return reduce(DataFrame.unionByName, sizes)
 
 
 def unhandled_files(store: Store, files: DataFrame) -> DataFrame:

@@ -10,12 +10,11 @@ from basketline.operators.columns import flatten
 from basketline.operators.joins import lookup, semi_match
 from basketline.operators.merge import missing_rows, upsert
 from basketline.operators.runs import RUN, as_earliest_run, next_run, run_array, run_times
-from basketline.plans.sync.loading import sync_endpoint
+from basketline.plans.sync.loading import Sync, run_syncs, table_sizes
 from basketline.scratch import materialize
 from basketline.sources import endpoints
 from basketline.sources.pages import Extract
 from basketline.sources.store import Store, Table
-from basketline.sources.tables import Tables
 
 MAILBOXES = Table("mailboxes", "id bigint, name string, email string")
 CONVERSATIONS = Table(
@@ -124,32 +123,30 @@ def replace_mailboxes(store: Store, extract: Extract) -> None:
     store.replace(MAILBOXES, latest_mailboxes(store.read(MAILBOXES), extract))
 
 
-def _synced_conversations(spark: SparkSession, data_dir: str, target: str | None) -> Store:
-    store = Store(spark, target)
-    pages = Tables(spark, data_dir)["api_pages"]
-    sync_endpoint(store, pages, endpoints.CONVERSATIONS, merge_conversations)
-    store.commit()
-    return store
+MAILBOX_SYNC = Sync(MAILBOXES.name, endpoints.MAILBOXES, replace_mailboxes)
+CONVERSATION_SYNC = Sync(CONVERSATIONS.name, endpoints.CONVERSATIONS, merge_conversations)
+
+
+def sync_support_desk(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The whole support job: mailboxes, conversations and backlog. Returns the table sizes."""
+    store = run_syncs(Store(spark, target), data_dir, MAILBOX_SYNC, CONVERSATION_SYNC)
+    return table_sizes(store, MAILBOXES, CONVERSATIONS, BACKLOG)
 
 
 def sync_support_conversations(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge four days of modified conversations per poll; close recent ones that vanished."""
-    return _synced_conversations(spark, data_dir, target).read(CONVERSATIONS)
+    return run_syncs(Store(spark, target), data_dir, CONVERSATION_SYNC).read(CONVERSATIONS)
 
 
 def support_backlog_snapshots(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Sync the conversations and return the history of which were open on each business day."""
-    return _synced_conversations(spark, data_dir, target).read(BACKLOG)
+    return run_syncs(Store(spark, target), data_dir, CONVERSATION_SYNC).read(BACKLOG)
 
 
 def refresh_mailboxes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the mailbox table with the newest readable extract."""
-    store = Store(spark, target)
-    pages = Tables(spark, data_dir)["api_pages"]
-    sync_endpoint(store, pages, endpoints.MAILBOXES, replace_mailboxes)
-    store.commit()
-    return store.read(MAILBOXES)
+    return run_syncs(Store(spark, target), data_dir, MAILBOX_SYNC).read(MAILBOXES)

@@ -1,9 +1,6 @@
 """Satisfaction surveys: responses, a log of their edits, and the people asked."""
 
-import logging
-from collections.abc import Callable
 from contextlib import suppress
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +8,7 @@ from pyspark.sql import functions as F
 from basketline.operators.merge import missing_rows
 from basketline.operators.runs import RUN, run_times
 from basketline.operators.versions import current_versions, trace_versions, version_changes
-from basketline.plans.sync.loading import sync_endpoint
+from basketline.plans.sync.loading import Sync, run_syncs, table_sizes
 from basketline.scratch import materialize, new_folder
 from basketline.sources.delimited import STAGING_SEPARATOR, read_delimited, write_delimited
 from basketline.sources.endpoints import SURVEY_PEOPLE, SURVEY_RESPONSES
@@ -19,8 +16,6 @@ from basketline.sources.pages import Extract, all_records
 from basketline.sources.store import Store, Table
 from basketline.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 RESPONSES = Table(
     "responses",
     """id string, person string, survey_type string, score int, comment string, permalink string,
@@ -54,12 +49,6 @@ PROPERTY_COLUMNS = {
     "service": "service",
 }
 
-StepListener = Callable[[Table], None]
-
-
-def _log_step(table: Table) -> None:
-    log.info("Wrote survey table %s", table.name)
-
 
 def flatten_responses(records: DataFrame) -> DataFrame:
     """Response records with their properties as columns and the comment cut to fit."""
@@ -72,7 +61,7 @@ def flatten_responses(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_responses(store: Store, extract: Extract, on_written: StepListener = _log_step) -> None:
+def merge_responses(store: Store, extract: Extract) -> None:
     """Log the edits that the runs bring and merge the responses, both from the same prior state.
 
     Every run extracts a survey in full, so rewriting the table costs no more than reading a run.
@@ -87,72 +76,41 @@ def merge_responses(store: Store, extract: Extract, on_written: StepListener = _
         "additional_answers_text": F.get_json_object("additional_answers", "$[0].text"),
     }
     store.append(CHANGES, version_changes(traced, key, version, tracked))
-    on_written(CHANGES)
     store.replace(RESPONSES, current_versions(traced))
-    on_written(RESPONSES)
 
 
-def add_people(store: Store, extract: Extract, on_written: StepListener = _log_step) -> None:
+def add_people(store: Store, extract: Extract) -> None:
     """Add the people not stored yet. Later versions of a person are ignored."""
     store.append(PEOPLE, missing_rows(store.read(PEOPLE), extract.records(), ["id"]))
-    on_written(PEOPLE)
-
-
-def load_surveys(store: Store, pages: DataFrame, on_written: StepListener = _log_step) -> None:
-    """Bring change log, responses and people up to date, in that order and in one commit.
-
-    ``on_written`` hears of each table as soon as it is written.
-    """
-    sync_endpoint(store, pages, SURVEY_RESPONSES, partial(merge_responses, on_written=on_written))
-    sync_endpoint(store, pages, SURVEY_PEOPLE, partial(add_people, on_written=on_written))
-    store.commit()
-
 
-def _table_sizes(store: Store) -> DataFrame:
-    sizes = [
-        store.read(table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("id_count"),
-            F.count_if(F.isnull("id")).alias("null_ids"),
-        )
-        for table in (RESPONSES, CHANGES, PEOPLE)
-    ]
-    return reduce(DataFrame.unionByName, sizes)
 
-
-def _synced_responses(spark: SparkSession, data_dir: str, target: str | None) -> Store:
-    store = Store(spark, target)
-    sync_endpoint(store, Tables(spark, data_dir)["api_pages"], SURVEY_RESPONSES, merge_responses)
-    store.commit()
-    return store
+RESPONSE_SYNC = Sync(RESPONSES.name, SURVEY_RESPONSES, merge_responses)
+PEOPLE_SYNC = Sync(PEOPLE.name, SURVEY_PEOPLE, add_people)
+SURVEY_JOB = (RESPONSE_SYNC, PEOPLE_SYNC)
 
 
 def sync_surveys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The whole survey job: responses, their change log and people. Returns the table sizes."""
-    store = Store(spark, target)
-    load_surveys(store, Tables(spark, data_dir)["api_pages"])
-    return _table_sizes(store)
+    """The whole survey job: change log, responses and people. Returns the table sizes."""
+    store = run_syncs(Store(spark, target), data_dir, *SURVEY_JOB)
+    return table_sizes(store, RESPONSES, CHANGES, PEOPLE)
 
 
 def sync_survey_responses(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep the responses table current, replacing a response only when ``updated_at`` differs."""
-    return _synced_responses(spark, data_dir, target).read(RESPONSES)
+    return run_syncs(Store(spark, target), data_dir, RESPONSE_SYNC).read(RESPONSES)
 
 
 def survey_change_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sync the responses and return the append-only log of old and new values of every edit."""
-    return _synced_responses(spark, data_dir, target).read(CHANGES).drop("survey_type")
+    store = run_syncs(Store(spark, target), data_dir, RESPONSE_SYNC)
+    return store.read(CHANGES).drop("survey_type")
 
 
 def sync_survey_people(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add newly seen survey recipients to the people table, where the first version stays."""
-    store = Store(spark, target)
-    sync_endpoint(store, Tables(spark, data_dir)["api_pages"], SURVEY_PEOPLE, add_people)
-    store.commit()
-    return store.read(PEOPLE)
+    return run_syncs(Store(spark, target), data_dir, PEOPLE_SYNC).read(PEOPLE)
 
 
 class _DrillStop(Exception):
@@ -171,15 +129,16 @@ def resume_survey_sync(spark: SparkSession, data_dir: str, target: str | None =
         if table is CHANGES:
             raise _DrillStop
 
-    target = target or new_folder(spark, "tables")
+    store = Store(spark, target)
     pages = Tables(spark, data_dir)["api_pages"]
-    runs = run_times(pages.where(F.col("endpoint") == SURVEY_RESPONSES.name))
-    if runs:
-        load_surveys(Store(spark, target), pages.where(F.col(RUN) < runs[-1]))
+    if runs := run_times(pages.where(F.col("endpoint") == SURVEY_RESPONSES.name)):
+        for sync in SURVEY_JOB:
+            sync.apply(store, pages.where(F.col(RUN) < runs[-1]))
+        store.commit()
     with suppress(_DrillStop):
-        load_surveys(Store(spark, target), pages, stop_after_log)
-    sync_surveys(spark, data_dir, target)
-    return sync_surveys(spark, data_dir, target)
+        run_syncs(Store(spark, store.root, stop_after_log), data_dir, *SURVEY_JOB)
+    sync_surveys(spark, data_dir, store.root)
+    return sync_surveys(spark, data_dir, store.root)
 
 
 def staging_csv_round_trip(

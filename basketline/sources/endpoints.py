@@ -133,4 +133,18 @@ MARKETING_EMAILS = Endpoint(
     },
 )
 
+# Event pages are flattened into the email_events table on arrival.
+EMAIL_EVENTS = Endpoint(
+    "email_events",
+    "events",
+    {
+        "id": "string",
+        "created": "bigint",
+        "recipient": "string",
+        "type": "string",
+        "emailCampaignId": "bigint",
+    },
+)
+
+# The endpoints whose pages are kept in the api_pages table.
 ENDPOINTS = (CALLS, CONVERSATIONS, MAILBOXES, MARKETING_EMAILS, SURVEY_PEOPLE, SURVEY_RESPONSES)

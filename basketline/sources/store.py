@@ -12,6 +12,7 @@ Only one job at a time may write to a root.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from basketline.scratch import new_folder
 from basketline.sources.folders import list_names, publish_text, read_text
 
+log = logging.getLogger(__name__)
+
 _PERIOD = "period"
 _UNDATED = 0
 
@@ -49,14 +52,25 @@ class Table:
         return F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.day(day), F.lit(_UNDATED))
 
 
+def _log_write(table: Table) -> None:
+    log.info("Wrote to table %s", table.name)
+
+
 class Store:
     """The tables under ``root`` as last committed, plus what was written through this object.
 
-    Without a ``root``, a new one is made in the cluster's shared folder.
+    Without a ``root``, a new one is made in the cluster's shared folder. ``on_written`` is called
+    with each table once a write to it has finished.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        on_written: Callable[[Table], None] = _log_write,
+    ):
         self.spark = spark
+        self._on_written = on_written
         self.root = root or new_folder(spark, "tables")
         commits = [n for n in list_names(spark, f"{self.root}/_commits") if n.endswith(".json")]
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
@@ -105,6 +119,7 @@ class Store:
                 if name.startswith(_PERIOD)
             }
         self._folders.setdefault(table.name, {}).update(written)
+        self._on_written(table)
 
     def replace(
         self, table: Table, rows: DataFrame, periods: Collection[int] | None = None
@@ -136,6 +151,7 @@ class Store:
             self._version += 1
             publish_text(self.spark, self._commit_path(), state)
             self._committed = state
+            log.info("Committed version %d of %s", self._version, self.root)
 
     def _state(self) -> str:
         return json.dumps({"progress": self.progress, "folders": self._folders}, indent=1)

@@ -55,7 +55,8 @@ def stream_customer_spend(
             F.timestamp_seconds(F.max("date_delivered")).alias("last_delivered"),
         )
     )
-    return drain(totals, target, _update_spend, output_mode="update").read(CUSTOMER_SPEND)
+    store = drain("customer_spend", totals, target, _update_spend, output_mode="update")
+    return store.read(CUSTOMER_SPEND)
 
 
 def _extend_sessions(store: Store, changes: DataFrame) -> None:
@@ -100,4 +101,4 @@ def stream_cart_sessions(
             or_zero("total_price").alias("total_price"),
         )
     )
-    return drain(changes, target, _extend_sessions).read(CART_SESSIONS)
+    return drain("cart_sessions", changes, target, _extend_sessions).read(CART_SESSIONS)

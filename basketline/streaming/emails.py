@@ -62,10 +62,12 @@ def _record_new_events(store: Store, batch: DataFrame) -> DataFrame:
     return new
 
 
+def _append_events(store: Store, batch: DataFrame) -> None:
+    store.append(DISTINCT_EVENTS, batch)
+
+
 def stream_dedup_email_events(
-    spark: SparkSession,
-    data_dir: str,
-    target: str | None = None,
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Turn overlapping polls into a table of distinct events, allowing four hours of lateness.
 
@@ -79,7 +81,7 @@ def stream_dedup_email_events(
     in_time = tables.stream("email_events").where(cursor.isNull() | (F.col("created") > cursor))
     distinct = _events(in_time).withWatermark("created", f"{OVERLAP_HOURS} hours").dropDuplicates()
 
-    store = drain(distinct, store.root, lambda tables, batch: tables.append(DISTINCT_EVENTS, batch))
+    store = drain("dedup_events", distinct, store.root, _append_events)
     if polls := run_times(piled_up):
         store.progress[_LAST_POLL] = polls[-1].isoformat()
         store.commit()
@@ -113,7 +115,7 @@ def stream_campaign_hourly_counts(
 ) -> DataFrame:
     """Keep distinct event counts per campaign and hour, correcting an hour however late."""
     polled = Tables(spark, data_dir).stream("email_events", files_per_batch)
-    return drain(_events(polled), target, _add_hourly_counts).read(HOURLY_COUNTS)
+    return drain("hourly_counts", _events(polled), target, _add_hourly_counts).read(HOURLY_COUNTS)
 
 
 def _pair_sends(store: Store, batch: DataFrame) -> None:
@@ -158,4 +160,4 @@ def stream_send_to_open(
     """Keep every sent email paired with its first open within a day, in whatever order they come."""
     polled = Tables(spark, data_dir).stream("email_events", files_per_batch)
     relevant = _events(polled.where(F.col("event_type").isin("SENT", "OPEN")))
-    return drain(relevant, target, _pair_sends).read(SENDS)
+    return drain("send_to_open", relevant, target, _pair_sends).read(SENDS)

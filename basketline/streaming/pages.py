@@ -1,6 +1,5 @@
 """Streams over landed API pages."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,9 @@ from basketline.operators.joins import anti_match, semi_match
 from basketline.operators.ranking import latest_per_key
 from basketline.operators.runs import RUN
 from basketline.plans.sync import support, surveys
-from basketline.plans.sync.loading import UNREADABLE_PAGES, sync_endpoint
-from basketline.sources.endpoints import CALLS, CONVERSATIONS, SURVEY_RESPONSES, Endpoint
-from basketline.sources.pages import FETCH_ORDER, Extract, parse_pages, records_of
+from basketline.plans.sync.loading import UNREADABLE_PAGES, Sync
+from basketline.sources.endpoints import CALLS, SURVEY_RESPONSES
+from basketline.sources.pages import FETCH_ORDER, parse_pages, records_of
 from basketline.sources.store import Store, Table
 from basketline.sources.tables import SCHEMAS, Tables
 from basketline.streaming.runner import drain
@@ -51,26 +50,24 @@ def stream_upsert_calls(
 ) -> DataFrame:
     """Keep one row per call, from the record fetched last, in whatever order pages arrive."""
     pages = Tables(spark, data_dir).stream("api_pages", files_per_batch)
-    store = drain(parse_pages(pages, _CALL_STATE), target, _upsert_calls)
+    store = drain("upsert_calls", parse_pages(pages, _CALL_STATE), target, _upsert_calls)
     return store.read(CURRENT_CALLS).drop("page_id", "record_no")
 
 
-def _drain_runs(
-    tables: Tables, target: str | None, endpoint: Endpoint, merge: Callable[[Store, Extract], None]
-) -> Store:
-    """Apply a sync job's ``merge`` to an endpoint's runs as they arrive.
+def _drain_runs(tables: Tables, target: str | None, sync: Sync) -> Store:
+    """Apply a batch job's merge to an endpoint's runs as they arrive.
 
     These merges are defined on whole runs in order, so a batch takes everything that has landed.
     Pages that turn up after their run was applied are set aside in ``LATE_PAGES``.
     """
 
     def apply_runs(store: Store, pages: DataFrame) -> None:
-        if applied := store.progress.get(endpoint.name):
+        if applied := store.progress.get(sync.name):
             store.append(LATE_PAGES, pages.where(F.col(RUN) <= datetime.fromisoformat(applied)))
-        sync_endpoint(store, pages, endpoint, merge)
+        sync.apply(store, pages)
 
-    arriving = tables.stream("api_pages").where(F.col("endpoint") == endpoint.name)
-    return drain(arriving, target, apply_runs)
+    arriving = tables.stream("api_pages").where(F.col("endpoint") == sync.endpoint.name)
+    return drain(f"merge_{sync.name}", arriving, target, apply_runs)
 
 
 def stream_survey_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -78,7 +75,7 @@ def stream_survey_merge(spark: SparkSession, data_dir: str, target: str | None =
 
     Returns each response's stored state and the number of log rows that it caused.
     """
-    store = _drain_runs(Tables(spark, data_dir), target, SURVEY_RESPONSES, surveys.merge_responses)
+    store = _drain_runs(Tables(spark, data_dir), target, surveys.RESPONSE_SYNC)
     key = list(SURVEY_RESPONSES.key)
     changes = store.read(surveys.CHANGES).groupBy(*key).agg(F.count("*").alias("changes"))
     return (
@@ -125,5 +122,5 @@ def stream_support_backlog(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Maintain conversations and backlog snapshots from a stream of polls; return the movement."""
-    store = _drain_runs(Tables(spark, data_dir), target, CONVERSATIONS, support.merge_conversations)
+    store = _drain_runs(Tables(spark, data_dir), target, support.CONVERSATION_SYNC)
     return backlog_movement(store.read(support.BACKLOG))

@@ -30,4 +30,4 @@ def stream_landed_reports(
     """Append the lines of each web analytics file exactly once, and quarantine the bad ones."""
     landed = Tables(spark, data_dir).stream("landed_files", files_per_batch)
     lines = WEB_ANALYTICS.read(files_under(landed, WEB_ANALYTICS.prefix))
-    return drain(lines, target, _append_lines).read(WEB_LINES)
+    return drain("landed_reports", lines, target, _append_lines).read(WEB_LINES)

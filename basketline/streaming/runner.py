@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from basketline.scratch import materialize
 from basketline.sources.store import Store
 
-_LAST_BATCH = "stream_batch"
-
 
 def drain(
+    name: str,
     stream: DataFrame,
     target: str | None,
     apply_batch: Callable[[Store, DataFrame], None],
@@ -22,16 +21,19 @@ def drain(
     progress at a stop; it is then applied anew or, if its commit got through, skipped.
     """
     spark = stream.sparkSession
-    root = Store(spark, target).root
+    before = Store(spark, target)
+    root = before.root
+    if before.progress and name not in before.progress:
+        raise ValueError(f"{root} belongs to another job; stream {name} needs a folder of its own.")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, root)
         # A stateful stream saves its state only as the batch is computed, so that comes first.
         # It also brings the rows back from the stream's session, which may not split skewed joins.
         rows = materialize(batch, spark)
-        if batch_id > store.progress.get(_LAST_BATCH, -1):
+        if batch_id > store.progress.get(name, -1):
             apply_batch(store, rows)
-            store.progress[_LAST_BATCH] = batch_id
+            store.progress[name] = batch_id
             store.commit()
 
     (
