@@ -3,7 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 _SURROGATE_PAIR = r"\\u[Dd][89ABab]\p{XDigit}{2}\\u[Dd][C-Fc-f]\p{XDigit}{2}"
 
 
@@ -16,11 +20,18 @@ def parse_document(text: Column | str, data_type: str) -> Column:
     """
     envelope = F.from_json(
         F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')),
-        f"value {data_type}, complete boolean",
+        f"value {data_type}, complete boolean, flawed string",
         _STANDARD_JSON,
     )
-    # The one-element array names the envelope, so that it is parsed once for both fields.
-    return F.transform(F.array(envelope), lambda e: F.when(e["complete"], e["value"]))[0]
+
+    def checked(parsed: Column) -> Column:
+        # The parser also carries on after some syntax errors. A second look, at flawed documents
+        # only, tells those from a mere field of the wrong type, which is left null.
+        is_json = parsed["flawed"].isNull() | F.try_parse_json(parsed["flawed"]).isNotNull()
+        return F.when(parsed["complete"] & is_json, parsed["value"])
+
+    # The one-element array names the envelope, so that it is parsed once for all its fields.
+    return F.transform(F.array(envelope), checked)[0]
 
 
 def unescape_emoji(json: Column) -> Column:
