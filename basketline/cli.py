@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--output", help="a new folder for the result; else a preview is shown")
+        command.add_argument("--output", help="a new folder for the result; default: show it")
         _add_job_options(command, job)
         command.set_defaults(job=job)
     return parser

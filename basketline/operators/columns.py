@@ -1,11 +1,18 @@
-"""Reshaping the columns of landed records."""
+"""Reshaping and aligning columns."""
 
 import re
+from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, repeats included, aligned by name. Absent columns are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def snake_case(name: str) -> str:
     """``mailboxId`` as ``mailbox_id``, and ``Utm source`` as ``utm_source``."""
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[. ]", "_", name).lower()

@@ -7,7 +7,7 @@ pass at most. Both algorithms run until they are done; there is no limit on path
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import or_zero
@@ -15,13 +15,6 @@ from basketline.operators.joins import lookup
 from basketline.scratch import materialize
 
 
-def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and, in the same job, count those that meet ``condition``."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, F.count_if(condition).alias("rows")))
-    return written, observation.get["rows"]
-
-
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow ``node`` → ``parent`` links, one per node, to their end: ``node, root, depth``.
 
@@ -43,10 +36,11 @@ def trace_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + or_zero("next_depth")).alias("depth"),
             F.coalesce("next_settled", F.lit(True)).alias("settled"),
         )
-        jumped, newly_settled = _materialize_counting(jumped, F.col("settled"))
-        if not newly_settled:
+        jumped = materialize(jumped)
+        newly_settled = jumped.where("settled")
+        if newly_settled.isEmpty():
             return settled.drop("settled")
-        settled = settled.union(jumped.where("settled"))
+        settled = settled.union(newly_settled)
         unsettled = jumped.where(~F.col("settled"))
 
 
@@ -62,13 +56,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         merge = materialize(_choose_leaders(edges, seed))
         merges.append(merge)
-        contracted = edges.join(merge.toDF("a", "leader_a"), "a").join(
-            merge.toDF("b", "leader_b"), "b"
-        )
-        edges, remaining = _materialize_counting(
-            _distinct_edges(contracted.select("leader_a", "leader_b")), F.lit(True)
-        )
-        if not remaining:
+        for end in "ab":
+            edges = edges.join(merge.toDF(end, f"leader_{end}"), end).drop(end)
+        edges = materialize(_distinct_edges(edges))
+        if edges.isEmpty():
             break
 
     # Composing from the last, smallest pass backwards joins each pass only once.
@@ -80,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least(*edges.columns).alias("a"), F.greatest(*edges.columns).alias("b"))
+    ordered = edges.select(F.least(*edges.columns), F.greatest(*edges.columns)).toDF("a", "b")
     return ordered.where(F.col("a") < F.col("b")).distinct()
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -23,6 +24,15 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(splittable(values), list(keys), how)
 
 
+def from_least_key(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Leave out the rows below ``other``'s least key, which cannot match in a join with it.
+
+    The bound reaches the Parquet scan. Ids tend to rise with time, so for a recent ``other`` most
+    of a long history is skipped unread.
+    """
+    return rows.where(F.col(key) >= other.agg(F.min(key)).scalar())
+
+
 def semi_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_SLICE_ROWS = 10_000
+# A group counts as large from a quarter of a task's fair share of the rows.
+SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
-TOP_K_SALTS = 1_024
 
 
 def nulls_greatest(*names: str) -> list[Column]:
@@ -36,25 +36,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_k_per_group(rows, keys, newest_first, 1, "_position").drop("_position")
 
 
-def greatest_with_count(rows: DataFrame, keys: Sequence[str], item: Column, k: int) -> DataFrame:
-    """Per group, in one pass: its ``size`` and an array ``top`` of its ``k`` greatest items.
-
-    Each group is salted into parts that keep ``k`` items each, so at most ``k * TOP_K_SALTS``
-    items of a group ever meet.
-    """
-    part = Window.partitionBy(*keys, F.pmod(F.xxhash64("_item"), F.lit(TOP_K_SALTS)))
-    finalists = (
-        rows.select(*keys, item.alias("_item"))
-        .withColumn("_position", F.row_number().over(part.orderBy(F.desc("_item"))))
-        .withColumn("_part_size", F.count("*").over(part))
-        .where(F.col("_position") <= k)
-    )
-    return finalists.groupBy(*keys).agg(
-        F.sum(F.when(F.col("_position") == 1, F.col("_part_size"))).alias("size"),
-        F.slice(F.sort_array(F.collect_list("_item"), asc=False), 1, k).alias("top"),
-    )
-
-
 def rank_within(
     rows: DataFrame,
     keys: Sequence[str],
@@ -63,7 +44,6 @@ def rank_within(
     *,
     descending: bool = False,
     share_ties: bool = False,
-    min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
     """Number all rows of each group from 1 by ``sort_key``; without ``keys``, the whole table.
 
@@ -77,7 +57,7 @@ def rank_within(
     group = F.struct(*keys) if keys else F.lit(0)
     keyed = rows.withColumns({"_group": group, "_order": sort_key})
 
-    slice_number = _slice_number(keyed, min_slice_rows)
+    slice_number = _slice_number(keyed)
     if slice_number is None:
         whole_group = Window.partitionBy(*keys).orderBy(direction("_order"))
         return keyed.select(*rows.columns, number.over(whole_group).cast("bigint").alias(name))
@@ -101,24 +81,21 @@ def rank_within(
     return shifted.select(*rows.columns, position.alias(name))
 
 
-def _slice_number(keyed: DataFrame, min_slice_rows: int) -> Column | None:
+def _slice_number(keyed: DataFrame) -> Column | None:
     """A number that rises with ``_order`` in large groups and is null in small ones.
 
     Gives ``None`` if no group is large. The cuts enter the plan as a constant, so a retried task
     slices exactly like the first attempt.
     """
-    row_count = keyed.count()
-    slice_rows = max(min_slice_rows, row_count // MAX_SLICES)
-    if row_count <= slice_rows:
-        return None
+    tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample_size = min(tasks * SLICES_PER_TASK, MAX_SLICES) * SAMPLES_PER_SLICE
 
     point = F.struct("_group", "_order")
-    samples_per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     nth = F.row_number().over(Window.partitionBy("_group").orderBy("_order"))
     sampled_cuts = (
-        keyed.sample(samples_per_slice / slice_rows, seed=0)
+        keyed.sample(sample_size / max(keyed.count(), sample_size), seed=0)
         .select(F.to_json(point).alias("cut"), nth.alias("nth"))
-        .where(F.col("nth") % samples_per_slice == 0)
+        .where(F.col("nth") % SAMPLES_PER_SLICE == 0)
         .take(MAX_SLICES)
     )
     if not sampled_cuts:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from basketline.clock import DAY, DEFAULT_AS_OF, HOUR, cutoff
 from basketline.functions.text import picture_url
+from basketline.operators.joins import from_least_key
 from basketline.operators.ranking import (
-    greatest_with_count,
     latest_per_key,
     nulls_greatest,
     rank_within,
+    top_k_per_group,
 )
 from basketline.plans.crm.modes import Mode, changed_since
 from basketline.scratch import materialize
@@ -30,18 +31,24 @@ def _line_recency() -> Column:
 
 
 def pictured_lines(tables: Tables, since: int, picture_base: str) -> DataFrame:
-    """Lines that have a picture record, in carts updated from the epoch second ``since`` on."""
-    recent_carts = tables.keyed("carts", "cart_id").where(changed_since(since, "last_update"))
+    """Lines that have a picture record, in carts updated from the epoch second ``since`` on.
+
+    The lines are the largest table and few of them qualify. Materializing the recent carts lets
+    Spark broadcast them if they prove small, in which case the lines are not shuffled at all.
+    """
+    recent = tables.keyed("carts", "cart_id").where(changed_since(since, "last_update"))
+    recent_carts = materialize(recent.select(*_CART_COLUMNS))
     listings = (
         tables.keyed("shop_products", "product_shop_id")
         .dropna(subset="picture_id")
         .select("product_shop_id", F.col("product_name").alias("name"), "picture")
     )
-    return (
-        tables.keyed("cart_products", "line_id")
-        .join(recent_carts.select(*_CART_COLUMNS), "cart_id")
+    return materialize(
+        from_least_key(tables.keyed("cart_products", "line_id"), recent_carts, "cart_id")
+        .join(recent_carts, "cart_id")
         .join(listings, "product_shop_id")
         .withColumn("picture", picture_url(picture_base, "picture"))
+        .select(*_CART_COLUMNS, "line_id", "date_changed", *SHOWN_FIELDS)
     )
 
 
@@ -55,24 +62,30 @@ def abandoned_carts(
     """
     since = cutoff(as_of, DAY if mode is Mode.INCREMENTAL else 2 * DAY, HOUR)
     lines = pictured_lines(tables, since, picture_base)
-    line = F.struct(_line_recency(), *SHOWN_FIELDS)
-    filled_carts = greatest_with_count(lines, _CART_COLUMNS, line, SHOWN_LINES)
+    is_open = F.col("status") == "started"
+    filled_carts = lines.groupBy(*_CART_COLUMNS).agg(F.count("*").alias("total_products"))
+    latest_lines = (
+        top_k_per_group(lines.where(is_open), ["cart_id"], [_line_recency().desc()], SHOWN_LINES)
+        .groupBy("cart_id")
+        .agg(F.sort_array(F.collect_list(F.struct("position", *SHOWN_FIELDS))).alias("lines"))
+    )
     shown = [
-        F.get("top", index)[field].alias(f"{field}_{index + 1}")
+        F.get("lines", index)[field].alias(f"{field}_{index + 1}")
         for index in range(SHOWN_LINES)
         for field in SHOWN_FIELDS
     ]
     return (
-        latest_per_key(filled_carts, ["user_id"], ["last_update", "size", "cart_id"])
-        .where(F.col("status") == "started")
+        latest_per_key(filled_carts, ["user_id"], ["last_update", "total_products", "cart_id"])
+        .where(is_open)
         .join(tables.keyed("app_users", "user_id"), "user_id")
+        .join(latest_lines, "cart_id")
         .select(
             F.timestamp_seconds("last_update").alias("last_update"),
             F.timestamp_seconds("date_started").alias("date_started"),
             "user_id",
             "email",
             *shown,
-            F.col("size").alias("total_products"),
+            "total_products",
         )
     )
 
@@ -106,6 +119,5 @@ def recent_cart_lines(
     """All pictured lines of carts updated in the last ten days, latest change first."""
     since = cutoff(as_of, RECENT_DAYS * DAY, DAY)
     lines = pictured_lines(Tables(spark, data_dir), since, picture_base)
-    lines = materialize(lines.select("line_id", "cart_id", "date_changed", *SHOWN_FIELDS))
     numbered = rank_within(lines, ["cart_id"], _line_recency(), "product_num", descending=True)
     return numbered.select("line_id", "cart_id", F.col("product_num").cast("int"), *SHOWN_FIELDS)

@@ -1,12 +1,12 @@
 """Writing the feeds as files for the CRM to pick up."""
 
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.clock import DEFAULT_AS_OF, epoch_seconds
+from basketline.operators.columns import union_all
 from basketline.plans.crm.abandoned import PICTURE_BASE, abandoned_carts
 from basketline.plans.crm.modes import Mode
 from basketline.plans.crm.orders import delivered_orders, orders_changed_since
@@ -51,7 +51,7 @@ def export_feeds(
             F.count_distinct("user_id").alias("user_count"),
         )
 
-    return reduce(DataFrame.unionByName, in_parallel(spark, export, feeds))
+    return union_all(in_parallel(spark, export, feeds))
 
 
 def export_crm_feeds(
@@ -63,7 +63,7 @@ def export_crm_feeds(
     def export(mode: Mode) -> DataFrame:
         return export_feeds(spark, data_dir, f"{target}/{mode}", mode, as_of)
 
-    return reduce(DataFrame.unionByName, in_parallel(spark, export, Mode))
+    return union_all(in_parallel(spark, export, Mode))
 
 
 def append_order_feed(

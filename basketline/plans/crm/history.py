@@ -32,7 +32,7 @@ def of_existing_users(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def with_shopper_bills(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Repeat each cart per bill of the shopper who holds its slot; keep it once if there is none."""
+    """Repeat each cart per bill of the shopper who holds its slot; without one, keep it once."""
     bills = tables.keyed("shopper_bills", "bill_id").drop("bill_date")
     return rows.join(bills, ["cart_id", "shopper_id"], "left")
 

@@ -2,8 +2,9 @@
 WITH newest AS (
     SELECT *
     FROM carts
-    JOIN (SELECT cart_id, list(r ORDER BY product_num) AS l FROM recent_cart_lines r GROUP BY cart_id)
-        ON cart_id = id
+    JOIN (
+        SELECT cart_id, list(r ORDER BY product_num) AS l FROM recent_cart_lines r GROUP BY cart_id
+    ) ON cart_id = id
     QUALIFY row_number() OVER (
         PARTITION BY user_id ORDER BY last_update DESC, len(l) DESC, id DESC) = 1
 )

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from basketline.sources.endpoints import CONVERSATIONS
 from basketline.sources.pages import latest_records
 from basketline.sources.tables import Tables
 
+# View names are shared by a whole session, so a query has to bind them before the next one does.
+_VIEW_NAMES = Lock()
+
 CARTS_BY_RETAILER_AND_STATUS = """
     SELECT
         shops.company_name,
@@ -60,8 +64,9 @@ def warehouse_sql_extract(
     spark: SparkSession, data_dir: str, query: str = CARTS_BY_RETAILER_AND_STATUS
 ) -> DataFrame:
     """Answer Spark SQL text over the input tables by name. A faulty query raises its error."""
-    Tables(spark, data_dir).register_views()
-    return spark.sql(query)
+    with _VIEW_NAMES:
+        Tables(spark, data_dir).register_views()
+        return spark.sql(query)
 
 
 def conversations_by_filter(

@@ -1,7 +1,6 @@
 """What paid advertising costs and brings."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from basketline.clock import DEFAULT_AS_OF, epoch_seconds
 from basketline.functions.amounts import MONEY, money_total, or_zero, total
 from basketline.functions.times import day_of
+from basketline.operators.columns import union_all
 from basketline.operators.merge import latest_month_rows
 from basketline.operators.runs import RUN
 from basketline.plans.carts import delivered_carts
@@ -88,8 +88,7 @@ def daily_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.lit(dataset.name).alias("dataset"), total(cell).alias(name))
         )
 
-    reported = reduce(
-        lambda one, other: one.unionByName(other, allowMissingColumns=True),
+    reported = union_all(
         [
             daily_sums(reports.SEARCH_ADS, "cost", "search_cost"),
             daily_sums(reports.SOCIAL_ADS, "cost", "social_cost"),

@@ -121,8 +121,9 @@ def win_back_audience(
     )
     suppressed = addressed_events(tables).where(F.col("event_type").isin(*SUPPRESSING_EVENTS))
     waiting = current_conversations(tables["api_pages"], "primaryCustomer").where(is_open())
-    blocked = suppressed.select("address").union(waiting.select(email_key("primary_customer_email")))
-    return anti_match(subscribers.join(lapsed, "user_id"), blocked.toDF("email"), ["email"])
+    waiting_addresses = waiting.select(email_key("primary_customer_email"))
+    blocked = suppressed.select("address").union(waiting_addresses).toDF("email")
+    return anti_match(subscribers.join(lapsed, "user_id"), blocked, ["email"])
 
 
 def approx_weekly_email_reach(spark: SparkSession, data_dir: str) -> DataFrame:

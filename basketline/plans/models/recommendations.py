@@ -2,11 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.clock import epoch_seconds
-from basketline.functions.amounts import or_zero
+from basketline.functions.amounts import total
+from basketline.operators.columns import union_all
 from basketline.operators.joins import lookup
 from basketline.operators.pairs import frequent_pairs
 from basketline.operators.ranking import rank_within, top_k_per_group
@@ -42,10 +43,7 @@ def association_rules(items: DataFrame) -> DataFrame:
         F.struct(
             F.col(f"item_{source}").alias("bought"),
             F.col(f"item_{suggested}").alias("product_id"),
-            # Decimals add up the same in any order, which keeps rankings reproducible.
-            (excess / (F.col(f"baskets_{source}") + SHRINKAGE))
-            .cast("decimal(7,6)")
-            .alias("strength"),
+            (excess / (F.col(f"baskets_{source}") + SHRINKAGE)).alias("strength"),
         )
         for source, suggested in ("ab", "ba")
     ]
@@ -73,10 +71,15 @@ def _popular_candidates(customers: DataFrame, popularity: DataFrame, top: int) -
         .repartition("user_id", "first_rank")
         .select("user_id", F.explode(block).alias("rank"))
         .join(materialize(rank_within(popularity, [], by_buyers, "rank")), "rank")
-        .select("user_id", "product_id")
+        .select("user_id", "product_id", "prior")
     )
 
 
+def _points(score: Column) -> Column:
+    """A part of a score in billionths. Whole numbers add up the same in any order."""
+    return (score * 1e9).cast("bigint")
+
+
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, top: int = 8
 ) -> DataFrame:
@@ -93,30 +96,32 @@ def product_recommendations(
     purchases = materialize(
         product_lines(history, tables).select("user_id", "cart_id", "product_id").distinct()
     )
-    bought = materialize(purchases.groupBy("user_id", "product_id").agg(F.count("*").alias("times")))
+    bought = materialize(
+        purchases.groupBy("user_id", "product_id").agg(F.count("*").alias("times"))
+    )
     customers = bought.groupBy("user_id").agg(
         F.count("*").alias("products"), F.sum("times").alias("purchases")
     )
-    popularity = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    buyer_share = F.col("buyers") / customers.agg(F.count("*")).scalar()
+    popularity = materialize(
+        bought.groupBy("product_id")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("prior", _points(POPULARITY_WEIGHT * buyer_share))
+    )
 
+    # All lookups come before the rules multiply the rows, which are then shuffled only once.
     rules = association_rules(purchases.select("cart_id", "product_id").toDF("basket", "item"))
+    evidence = _points(F.col("strength") * F.col("times") / F.col("purchases"))
     suggested = (
-        bought.withColumnRenamed("product_id", "bought")
-        .join(rules, "bought")
-        .select("user_id", "product_id", (F.col("strength") * F.col("times")).alias("evidence"))
+        lookup(bought.withColumnRenamed("product_id", "bought"), customers, ["user_id"])
+        .join(rules.join(popularity, "product_id"), "bought")
+        .select("user_id", "product_id", "prior", evidence.alias("evidence"))
     )
-    candidates = (
-        suggested.unionByName(_popular_candidates(customers, popularity, top), True)
-        .unionByName(bought, allowMissingColumns=True)
+    scored = (
+        union_all([suggested, _popular_candidates(customers, popularity, top), bought])
         .groupBy("user_id", "product_id")
-        .agg(F.sum("evidence").alias("evidence"), F.max("times").alias("times"))
+        .agg((total("evidence") + F.max("prior")).alias("score"), F.max("times").alias("times"))
         .where(F.isnull("times"))
     )
-
-    buyer_share = F.col("buyers") / customers.agg(F.count("*")).scalar()
-    affinity = or_zero("evidence").cast("double") / F.col("purchases")
-    scored = lookup(candidates.join(popularity, "product_id"), customers, ["user_id"]).withColumn(
-        "score", affinity + POPULARITY_WEIGHT * buyer_share
-    )
     best = top_k_per_group(scored, ["user_id"], [F.desc("score"), F.asc("product_id")], top)
     return best.select("user_id", "position", "product_id")

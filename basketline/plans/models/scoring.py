@@ -1,7 +1,7 @@
 """Fitting a yes/no model and scoring rows with it."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ def fit_and_score(
     ``prior_strength`` examples, which matters for rare features and fades as data grows. If
     training lacks one of the outcomes, there is nothing to learn and all rows get its base rate.
     """
-    with cached(training.select("features", F.col(label).cast("double").alias("label"))) as examples:
+    examples = training.select("features", F.col(label).cast("double").alias("label"))
+    with cached(examples):
         size, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, size):
             return rows.withColumn(name, F.lit((positives + 1) / (size + 2)))
@@ -32,5 +33,13 @@ def fit_and_score(
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
         ).fit(examples)
-    chance = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
-    return model.transform(rows).select(*rows.columns, chance.alias(name))
+
+    # Only the weights go to the executors. The model itself holds on to the session, which cannot
+    # be serialized once anything has observed metrics in it.
+    weigh = ElementwiseProduct(
+        scalingVec=model.coefficients, inputCol="features", outputCol="terms"
+    )
+    terms = F.unwrap_udt("terms")["values"]
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda so_far, term: so_far + term)
+    chance = F.round(1 / (1 + F.exp(-log_odds)), SCORE_DECIMALS)
+    return weigh.transform(rows).select(*rows.columns, chance.alias(name))

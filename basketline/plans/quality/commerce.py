@@ -1,11 +1,10 @@
 """Checks of the commerce tables and of the feeds computed from them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import MONEY, money_total, total
+from basketline.operators.columns import union_all
 from basketline.plans.carts import charged_price, granted_discount
 from basketline.plans.crm.history import with_shopper_bills
 from basketline.plans.crm.orders import priced_orders
@@ -44,7 +43,7 @@ def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(dangling).alias("dangling_values"),
         )
 
-    return reduce(DataFrame.unionByName, map(audit, LINKS))
+    return union_all(map(audit, LINKS))
 
 
 def feed_gmv_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

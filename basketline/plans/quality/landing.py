@@ -1,10 +1,9 @@
 """Checks of landed pages and report files, to be run before a load."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketline.operators.columns import union_all
 from basketline.plans.sync.loading import BAD_LINES, UNREADABLE_PAGES
 from basketline.plans.sync.reports import AD_DATASETS, WEB_ANALYTICS
 from basketline.scratch import materialize
@@ -68,6 +67,6 @@ def quarantine_report_lines(
         for dataset in (*AD_DATASETS, WEB_ANALYTICS)
     ]
     store = Store(spark, target)
-    store.replace(BAD_LINES, reduce(DataFrame.unionByName, faults))
+    store.replace(BAD_LINES, union_all(faults))
     store.commit()
     return store.read(BAD_LINES)

@@ -2,8 +2,8 @@
 WITH polls AS (
     SELECT
         run_at,
-        (SELECT epoch_ms(max(created) - INTERVAL 4 HOURS) FROM polled_events WHERE run_at < p.run_at)
-            AS cursor_millis,
+        (SELECT epoch_ms(max(created) - INTERVAL 4 HOURS)
+         FROM polled_events WHERE run_at < p.run_at) AS cursor_millis,
         count(*) AS row_count
     FROM polled_events p
     GROUP BY run_at

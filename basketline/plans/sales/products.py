@@ -91,6 +91,8 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("product_shop_id", (F.spark_partition_id() % SKETCH_MERGE_TASKS).alias("merger"))
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # One constant group gives no row for an empty table, where there is no sketch to merge.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("lines").alias("total_lines"))
         .select(
             F.inline(F.call_function("approx_top_k_estimate", "sketch", most_reported)),

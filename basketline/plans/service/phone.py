@@ -34,7 +34,9 @@ def call_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     line_day = Window.partitionBy("call_date", "line_id")
     answered_by_then = F.sum("answered").over(line_day.orderBy("wait"))
-    reaches_percentile = answered_by_then * 100 >= F.sum("answered").over(line_day) * WAIT_PERCENTILE
+    answered_in_all = F.sum("answered").over(line_day)
+    reaches_percentile = answered_by_then * 100 >= answered_in_all * WAIT_PERCENTILE
+    total_wait = F.sum(F.col("wait") * F.col("answered"))
     return (
         calls_per_wait.withColumn("long_wait", F.when(reaches_percentile, F.col("wait")))
         .groupBy("call_date", "line_id")
@@ -42,9 +44,7 @@ def call_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("calls").alias("calls"),
             F.sum("answered").alias("answered"),
             (F.sum("answered") / F.sum("calls")).alias("answer_rate"),
-            F.try_divide(F.sum(F.col("wait") * F.col("answered")), F.sum("answered")).alias(
-                "avg_wait"
-            ),
+            F.try_divide(total_wait, F.sum("answered")).alias("avg_wait"),
             F.min("long_wait").alias(f"p{WAIT_PERCENTILE}_wait"),
         )
     )

@@ -43,11 +43,11 @@ def chosen_exports(landed: DataFrame) -> DataFrame:
 
     The manifest lists exports newest first. While the newest is unfinished, the next one counts.
     """
-    manifest_text = F.when(F.col("file_path") == MANIFEST_PATH, F.col("file_text"))
+    manifest = F.when(F.col("file_path") == MANIFEST_PATH, parse_document("file_text", _MANIFEST))
     newest, previous = F.get("exports", 0), F.get("exports", 1)
     choice = F.when(newest["state"] == "finished", newest).otherwise(previous)["file_url"]
     choices = (
-        landed.withColumn("exports", parse_document(manifest_text, _MANIFEST)["timestamped_exports"])
+        landed.withColumn("exports", manifest["timestamped_exports"])
         .groupBy("account_id")
         .agg(F.count("exports").alias("manifests"), F.max(choice).alias("file_path"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from basketline.clock import DAY, DEFAULT_AS_OF, epoch_seconds
 from basketline.functions.amounts import total
-from basketline.operators.joins import semi_match
 from basketline.operators.merge import upsert
 from basketline.plans.sync.loading import Sync, run_syncs
 from basketline.scratch import new_folder
@@ -34,7 +33,7 @@ CALL_HISTORY_START = datetime(2021, 2, 1, tzinfo=UTC)
 def merge_calls(store: Store, extract: Extract) -> None:
     """Upsert the recent calls of each run, rewriting only the months that lose a row."""
     batch = extract.recent_records("started_at", LOOKBACK_DAYS)
-    outdated = semi_match(store.read(CALLS), batch, ["id"])
+    outdated = store.read_matching(CALLS, batch, "id")
     store.rewrite(CALLS, outdated, lambda stored: upsert(stored, batch, ["id"]))
 
 

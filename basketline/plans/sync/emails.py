@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketline.clock import HOUR
 from basketline.functions.times import from_millis
 from basketline.operators.columns import flatten
-from basketline.operators.joins import lookup, semi_match
+from basketline.operators.joins import from_least_key, lookup, semi_match
 from basketline.operators.merge import missing_rows
 from basketline.operators.ranking import nulls_greatest, rank_within
 from basketline.operators.runs import RUN, after_run, high_water_mark, run_times
@@ -189,8 +189,7 @@ def recover_leftover_event_files(
 
     def append_missing(lines: DataFrame) -> None:
         batch = as_stored_events(lines).drop(RUN)
-        oldest = lines.agg(F.min("created")).scalar()
-        polled = as_stored_events(tables["email_events"].where(F.col("created") >= oldest))
+        polled = as_stored_events(from_least_key(tables["email_events"], lines, "created"))
         stored = EVENTS.conform(polled).unionByName(store.read(EVENTS))
         # The history dwarfs the batch, so it is narrowed to the batch's keys before anything else.
         store.append(EVENTS, missing_rows(semi_match(stored, batch, EVENT_KEY), batch, EVENT_KEY))

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketline.operators.columns import union_all
 from basketline.operators.joins import anti_match
 from basketline.scratch import cached
 from basketline.sources.endpoints import Endpoint
@@ -66,7 +66,7 @@ def table_sizes(store: Store, *tables: Table) -> DataFrame:
         )
         for table in tables
     ]
-    return reduce(DataFrame.unionByName, sizes)
+    return union_all(sizes)
 
 
 def unhandled_files(store: Store, files: DataFrame) -> DataFrame:

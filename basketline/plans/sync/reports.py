@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import MONEY, or_false, or_zero, total
+from basketline.operators.columns import union_all
 from basketline.operators.joins import lookup, semi_match
 from basketline.operators.merge import latest_month_rows, upsert
 from basketline.operators.runs import RUN, per_run
@@ -77,7 +78,8 @@ def _ads(name: str, prefix: str, leading_lines: int) -> Dataset:
 
 
 def _app(name: str, path_contains: str = "") -> Dataset:
-    schema = "account_id bigint, event_date date, start_date date, day_index int, event_count bigint"
+    schema = """account_id bigint, event_date date, start_date date, day_index int,
+        event_count bigint"""
     table = Table(name, schema, "event_date")
     return Dataset(table, "firebase", _read_app_report, "event_count", path_contains)
 
@@ -180,7 +182,7 @@ def _stacked(store: Store, datasets: Sequence[Dataset]) -> DataFrame:
         rows = store.read(dataset.table)
         return rows.select("account_id", F.lit(dataset.name).alias("dataset"), *rows.columns[1:])
 
-    return reduce(DataFrame.unionByName, map(labelled, datasets))
+    return union_all(map(labelled, datasets))
 
 
 def route_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +221,7 @@ def sync_marketing_reports(
         for dataset in DATASETS
     ]
     return (
-        reduce(DataFrame.unionByName, figures)
+        union_all(figures)
         .groupBy("dataset", "report_date")
         .agg(
             F.count("*").alias("row_count"),

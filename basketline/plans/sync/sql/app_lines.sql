@@ -15,4 +15,4 @@ JOIN route_landed_files USING (account_id, file_path)
 LEFT JOIN markers USING (account_id, file_path)
 WHERE dataset ^@ 'app_' AND line_no > ifnull(last_marker + 2, 1)
     AND len(cell) = if(last_marker IS NULL, 3, 2) AND start_date IS NOT NULL
-    AND cell[1] ~ '\d{1,4}' AND (cell[2] IS NULL OR counts[2] IS NOT NULL)
+    AND regexp_full_match(cell[1], '\d{1,4}') AND (cell[2] IS NULL OR counts[2] IS NOT NULL)

@@ -16,7 +16,9 @@ WITH numbered AS (
 SELECT
     * EXCLUDE (separator, raw),
     [nullif(if(c LIKE '"%"', replace(c[2:-2], '""', '"'), c), '') FOR c IN raw] AS cell,
-    [if(c ~ '\d{4}-\d\d-\d\d' AND c > '0001', try_cast(c AS date), NULL) FOR c IN cell] AS dates,
-    [if(c ~ '\d{1,18}', try_cast(c AS bigint), NULL) FOR c IN cell] AS counts,
-    [if(c ~ '\d{1,12}(\.\d\d?)?', try_cast(c AS decimal(18, 2)), NULL) FOR c IN cell] AS amounts
+    [if(regexp_full_match(c, '\d{4}-\d\d-\d\d') AND c > '0001', try_cast(c AS date), NULL)
+        FOR c IN cell] AS dates,
+    [if(regexp_full_match(c, '\d{1,18}'), try_cast(c AS bigint), NULL) FOR c IN cell] AS counts,
+    [if(regexp_full_match(c, '\d{1,12}(\.\d\d?)?'), try_cast(c AS decimal(18, 2)), NULL)
+        FOR c IN cell] AS amounts
 FROM cut

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.times import midnight_before
 from basketline.operators.columns import flatten
-from basketline.operators.joins import lookup, semi_match
+from basketline.operators.joins import lookup
 from basketline.operators.merge import missing_rows, upsert
 from basketline.operators.runs import RUN, as_earliest_run, next_run, run_array, run_times
 from basketline.plans.sync.loading import Sync, run_syncs, table_sizes
@@ -64,14 +64,14 @@ def upsert_and_close(stored: DataFrame, batch: DataFrame, runs: list[datetime])
 def open_after_each_run(stored: DataFrame, batch: DataFrame, runs: list[datetime]) -> DataFrame:
     """``run_at``, ``active_date`` and ``id`` of every row that is open once a run is merged."""
     returns = batch.groupBy("id").agg(F.collect_set(RUN).alias("returned_at"))
-    opened = as_earliest_run(stored).unionByName(batch.select(*stored.columns, RUN)).where(is_open())
+    versions = as_earliest_run(stored).unionByName(batch.select(*stored.columns, RUN))
 
     def still_open(run: Column) -> Column:
         return (run >= F.col(RUN)) & (F.col("gone_at").isNull() | (run < F.col("gone_at")))
 
     offset = F.make_dt_interval(hours=F.lit(BUSINESS_DAY_OFFSET_HOURS))
     return (
-        lookup(opened, returns, ["id"])
+        lookup(versions.where(is_open()), returns, ["id"])
         .withColumn("gone_at", F.least(next_run("returned_at"), _closing_run(runs)))
         .select("id", F.explode(F.filter(run_array(runs), still_open)).alias(RUN))
         .withColumn("active_date", F.to_date(F.col(RUN) - offset))
@@ -94,7 +94,7 @@ def merge_conversations(store: Store, extract: Extract) -> None:
         return
     before = store.read(CONVERSATIONS)
     closable = as_earliest_run(before).where(_closing_run(runs).isNotNull()).drop(RUN)
-    touched = semi_match(before, batch, ["id"]).unionByName(closable)
+    touched = store.read_matching(CONVERSATIONS, batch, "id").unionByName(closable)
     store.rewrite(CONVERSATIONS, touched, lambda stored: upsert_and_close(stored, batch, runs))
 
     # Days only move on, so no earlier day than the last recorded one can come again.

@@ -36,6 +36,8 @@ def build_session(
         .config("spark.ui.enabled", "false")
         # Recording the Python call site of every column expression slows plan building.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A feed generates more classes than the default cache holds, and would recompile them all.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     if master:

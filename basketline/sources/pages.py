@@ -40,7 +40,7 @@ def parse_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 def records_of(parsed: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per record of parsed pages: the ``FETCH_ORDER`` columns and the record's fields."""
     fields = [
-        (unescape_emoji(F.col("record")[name]) if kind == JSON else F.col("record")[name]).alias(name)
+        unescape_emoji(F.col(f"record.{name}")).alias(name) if kind == JSON else f"record.{name}"
         for name, kind in endpoint.fields.items()
     ]
     # For an inner explode Spark would add a test for empty arrays that parses each page again.

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketline.operators.joins import from_least_key, semi_match
 from basketline.scratch import new_folder
 from basketline.sources.folders import list_names, publish_text, read_text
 
@@ -93,15 +94,18 @@ class Store:
 
     def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
         """The table, or only some of its partitions."""
-        paths = [
-            f"{self.root}/{table.name}/{folder}"
-            for folder, period in self._folders.get(table.name, {}).items()
-            if periods is None or period in periods
-        ]
+        paths = [f"{self.root}/{table.name}/{name}" for name in self._folders_of(table, periods)]
         if not paths:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def read_matching(self, table: Table, batch: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose ``key`` occurs in a batch."""
+        stored = self.read(table)
+        if not self.periods(table):
+            return stored
+        return semi_match(from_least_key(stored, batch, key), batch, [key])
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         write_id = uuid.uuid4().hex
@@ -125,11 +129,7 @@ class Store:
         self, table: Table, rows: DataFrame, periods: Collection[int] | None = None
     ) -> None:
         """Put ``rows`` in place of the whole table, or of some of its partitions."""
-        outdated = [
-            folder
-            for folder, period in self._folders.get(table.name, {}).items()
-            if periods is None or period in periods
-        ]
+        outdated = self._folders_of(table, periods)
         self.append(table, rows)
         for folder in outdated:
             del self._folders[table.name][folder]
@@ -153,6 +153,22 @@ class Store:
             self._committed = state
             log.info("Committed version %d of %s", self._version, self.root)
 
+    def unused_folders(self) -> list[str]:
+        """Writes that were superseded or never committed, for a retention job to clear away.
+
+        It must wait until no job is writing here and earlier readers have finished.
+        """
+        unused = []
+        for table, folders in self._folders.items():
+            in_use = {folder.partition("/")[0] for folder in folders}
+            writes = list_names(self.spark, f"{self.root}/{table}")
+            unused += [f"{self.root}/{table}/{write}" for write in writes if write not in in_use]
+        return unused
+
+    def _folders_of(self, table: Table, periods: Collection[int] | None) -> list[str]:
+        folders = self._folders.get(table.name, {})
+        return [name for name, period in folders.items() if periods is None or period in periods]
+
     def _state(self) -> str:
         return json.dumps({"progress": self.progress, "folders": self._folders}, indent=1)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import money_total, or_zero
-from basketline.operators.joins import anti_match, semi_match
+from basketline.operators.joins import anti_match
 from basketline.operators.merge import upsert
 from basketline.operators.sessions import merge_sessions
 from basketline.plans.carts import charged_price, granted_discount, is_delivered
@@ -29,7 +29,7 @@ SESSION_GAP = 1_800
 
 
 def _update_spend(store: Store, totals: DataFrame) -> None:
-    outdated = semi_match(store.read(CUSTOMER_SPEND), totals, ["user_id"])
+    outdated = store.read_matching(CUSTOMER_SPEND, totals, "user_id")
     store.rewrite(CUSTOMER_SPEND, outdated, lambda stored: upsert(stored, totals, ["user_id"]))
 
 
@@ -61,20 +61,20 @@ def stream_customer_spend(
 
 def _extend_sessions(store: Store, changes: DataFrame) -> None:
     """Merge line changes with the stored sessions of their carts. A late one may join two."""
-    outdated = semi_match(store.read(CART_SESSIONS), changes, ["cart_id"])
+    outdated = store.read_matching(CART_SESSIONS, changes, "cart_id")
     earlier = outdated.withColumns(
         {"start": F.unix_seconds("session_start"), "end": F.unix_seconds("session_end")}
     )
     spans = changes.unionByName(earlier.select(*changes.columns))
-    sessions = merge_sessions(spans, ["cart_id"], SESSION_GAP, ["lines", "total_price"]).withColumns(
-        {"session_start": F.timestamp_seconds("start"), "session_end": F.timestamp_seconds("end")}
+    sessions = CART_SESSIONS.conform(
+        merge_sessions(spans, ["cart_id"], SESSION_GAP, ["lines", "total_price"])
+        .withColumn("session_start", F.timestamp_seconds("start"))
+        .withColumn("session_end", F.timestamp_seconds("end"))
     )
     store.rewrite(
         CART_SESSIONS,
         outdated,
-        lambda stored: anti_match(stored, changes, ["cart_id"]).unionByName(
-            CART_SESSIONS.conform(sessions)
-        ),
+        lambda stored: anti_match(stored, changes, ["cart_id"]).unionByName(sessions),
     )
 
 

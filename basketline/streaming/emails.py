@@ -157,7 +157,7 @@ def stream_send_to_open(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep every sent email paired with its first open within a day, in whatever order they come."""
+    """Keep every sent email paired with its first open within a day, whichever arrives first."""
     polled = Tables(spark, data_dir).stream("email_events", files_per_batch)
     relevant = _events(polled.where(F.col("event_type").isin("SENT", "OPEN")))
     return drain("send_to_open", relevant, target, _pair_sends).read(SENDS)

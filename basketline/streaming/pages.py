@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import or_zero
-from basketline.operators.joins import anti_match, semi_match
+from basketline.operators.joins import anti_match
 from basketline.operators.ranking import latest_per_key
 from basketline.operators.runs import RUN
 from basketline.plans.sync import support, surveys
@@ -35,7 +35,7 @@ def _upsert_calls(store: Store, parsed: DataFrame) -> None:
     store.append(CALLS_WITHOUT_ID, records.where(F.isnull("id")))
 
     batch = records.dropna(subset="id")
-    rivals = semi_match(store.read(CURRENT_CALLS), batch, ["id"])
+    rivals = store.read_matching(CURRENT_CALLS, batch, "id")
     winners = latest_per_key(rivals.unionByName(batch), ["id"], FETCH_ORDER)
     store.rewrite(
         CURRENT_CALLS, rivals, lambda stored: anti_match(stored, batch, ["id"]).unionByName(winners)

@@ -63,7 +63,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', union_by_name = true)")
+            scan = f"read_parquet('{files}', union_by_name = true)"
+            connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -53,7 +53,9 @@ def test_postal_codes_regain_their_zeros_or_become_null(spark, inputs):
 def test_a_missing_country_comes_from_the_city(spark, inputs):
     known = [("Vigo", "España"), ("Vigo", "Singapur"), ("Bucharest", "Peru"), (None, "Peru")]
     places = [*known, ("Vigo", None), ("Bucharest", None), (None, None), ("Lugo", None)]
-    inputs.add("postalcodes", *({"id": n, "city": p[0], "country": p[1]} for n, p in enumerate(places)))
+    inputs.add(
+        "postalcodes", *({"id": n, "city": p[0], "country": p[1]} for n, p in enumerate(places))
+    )
     countries = rows(geography.clean_postal_codes(spark, inputs.dir), "id", "country")
     assert [country for _, country in countries[len(known) :]] == ["Spain", "Romania", "", ""]
 
@@ -289,7 +291,7 @@ def test_a_reminder_shows_eight_lines_of_the_newest_cart_if_that_is_open(spark,
     inputs.add(
         "cart_products",
         *(
-            {"id": n, "cart_id": c, "product_shop_id": p, "quantity": n, "date_changed": n % 5 or None}
+            dict(id=n, cart_id=c, product_shop_id=p, quantity=n, date_changed=n % 5 or None)
             for n, (c, p) in enumerate(contents)
         ),
     )

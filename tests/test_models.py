@@ -48,7 +48,8 @@ def test_repeat_purchase_beats_ranking_by_recency(spark, sample_dir, scale):
 
     assert len(both) == len(scored) == len(truth)
     assert both.score.between(0, 1).all()
-    assert area_under_curve(both.reordered, both.score) > area_under_curve(both.reordered, both.latest)
+    to_beat = area_under_curve(both.reordered, both.latest)
+    assert area_under_curve(both.reordered, both.score) > to_beat
 
 
 def test_repeat_purchase_scores_ignore_other_carts(spark, sample_dir, tmp_path):

@@ -78,7 +78,7 @@ def test_a_staged_row_that_does_not_fit_fails_the_load(spark, tmp_path, line):
         read_delimited(spark, str(tmp_path), "a int, b int", "|").collect()
 
 
-@pytest.mark.parametrize("endpoint", [endpoints.CALLS, endpoints.CONVERSATIONS], ids=lambda e: e.name)
+@pytest.mark.parametrize("endpoint", [endpoints.CALLS, endpoints.CONVERSATIONS])
 def test_a_page_is_readable_only_if_all_of_it_is_valid(spark, inputs, endpoint):
     records = [{"id": 1, "source": {"via": "x"}, "tags": [{"a": None}], "other": [2]}, {"id": 2}]
     body = json.dumps({"calls": records, "meta": {}} if endpoint.array_field else records)

@@ -36,6 +36,15 @@ def test_a_rewrite_leaves_other_partitions_alone_and_may_empty_its_own(spark, ta
     assert store.read(SALES).inputFiles() == files_of_first
 
 
+def test_superseded_writes_are_listed_but_left_in_place(spark, target):
+    store = Store(spark, target)
+    store.append(SALES, frame(spark, SALES.schema, [(FIRST, 1)]))
+    (first_write,) = Path(target, SALES.name).iterdir()
+    assert store.unused_folders() == []
+    store.replace(SALES, frame(spark, SALES.schema, [(SECOND, 2)]))
+    assert store.unused_folders() == [str(first_write)]
+
+
 def test_rows_are_fitted_to_the_table_by_column_name(spark):
     loose = frame(spark, "extra string, amount int", [("x", 3)])
     assert SALES.conform(loose).dtypes == [("day", "date"), ("amount", "bigint")]

@@ -1,4 +1,4 @@
-"""The loads' rules at their edges. All records, broken pages and files are made up for the tests."""
+"""The loads' rules at their edges. All records, pages and files are made up for the tests."""
 
 import json
 from datetime import date
@@ -64,7 +64,10 @@ def test_only_a_differing_version_replaces_a_response_and_is_logged(spark, input
     def extract(score: int, versions: list) -> list[dict]:
         answers = [{"question": f"q{score}", "text": "null"}, {"question": "ignored"}]
         fields = {"survey_type": "nps", "comment": "😀" * 500, "additional_answers": answers}
-        return [{"id": str(n), "score": score, "updated_at": v, **fields} for n, v in enumerate(versions)]
+        return [
+            {"id": str(n), "score": score, "updated_at": version, **fields}
+            for n, version in enumerate(versions)
+        ]
 
     inputs.add_run("survey_responses", "2024-01-01", extract(1, [10, 20, 10, None]))
     inputs.add_run("survey_responses", "2024-01-02", extract(2, [20, 10, 10, 10]))
@@ -92,7 +95,8 @@ def test_an_empty_poll_closes_nothing_and_takes_no_snapshot(spark, inputs, targe
     statuses = rows(support.sync_support_conversations(spark, inputs.dir, target), "id", "status")
     assert statuses == [(1, "active"), (2, "active"), (3, "pending")]
 
-    inputs.add_run("conversations", "2024-01-31 20:00", [conversation(4, "spam", "2024-01-31T00:00")])
+    spam = conversation(4, "spam", "2024-01-31T00:00")
+    inputs.add_run("conversations", "2024-01-31 20:00", [spam])
     statuses = rows(support.sync_support_conversations(spark, inputs.dir, target), "id", "status")
     assert statuses == [(1, "closed"), (2, "active"), (3, "pending"), (4, "spam")]
     assert rows(support.support_backlog_snapshots(spark, inputs.dir, target)) == [
