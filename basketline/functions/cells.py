@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 _QUOTED = '"(?:[^"]++|"")*+"'
 
 
-def split_records(text: Column | str, separator: str = ",") -> Column:
-    """The records of a file whose quoted cells may span lines, each without its line ending."""
+def _record_pattern(separator: str) -> str:
     sep = re.escape(separator)
     cell = rf"(?:{_QUOTED})?+(?:[^{sep}\r\n]++|\r(?!\n))*+"
-    record = rf"({cell}(?:{sep}{cell})*+)\r?\n"
-    return F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(record), 1)
+    return rf"({cell}(?:{sep}{cell})*+)\r?\n"
+
+
+def split_records(text: Column | str, separator: str = ",") -> Column:
+    """The records of a file whose quoted cells may span lines, each without its line ending."""
+    return F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_record_pattern(separator)), 1)
+
+
+def first_record(text: Column | str, separator: str = ",") -> Column:
+    """The first of ``split_records``, found without looking at the others."""
+    return F.regexp_extract(F.concat(text, F.lit("\n")), _record_pattern(separator), 1)
 
 
 def split_cells(record: Column | str, separator: str = ",") -> Column:

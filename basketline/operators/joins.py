@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketline.operators.columns import union_all
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -24,6 +26,19 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(splittable(values), list(keys), how)
 
 
+def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of ``rows``, which are unique in ``keys``, to ``details``, where a key may be hot.
+
+    Spark cannot split the right side of a left join. Giving each unmatched row a blank detail
+    turns it into an inner join, which it can. The keys of ``rows`` are read twice.
+    """
+    usable = details.dropna(subset=list(keys))
+    padded = union_all([usable, anti_match(rows.select(*keys), usable, keys)])
+    renamed = {key: f"_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(padded.withColumnsRenamed(renamed), same_key).drop(*renamed.values())
+
+
 def from_least_key(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Leave out the rows below ``other``'s least key, which cannot match in a join with it.
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from basketline.clock import HOUR
 from basketline.functions.amounts import MONEY, or_false, or_zero
+from basketline.operators.joins import from_least_key
+from basketline.scratch import materialize
 from basketline.sources.tables import Tables
 
 # Complaints that count as a service incident; any other complaint is an "other" incident.
@@ -88,6 +90,21 @@ def delivered_carts(tables: Tables, *required: str) -> DataFrame:
     return tables.keyed("carts", "cart_id").where(is_delivered()).dropna(subset=list(required))
 
 
+def narrowed_to(tables: Tables, some_carts: DataFrame) -> Tables:
+    """The tables with only some of the carts, and only their bills, coupon uses and lines.
+
+    If the materialized carts prove few, the other tables are thinned out as they are scanned, and
+    an incremental feed shuffles no more than what changed.
+    """
+    some_carts = materialize(some_carts)
+    ids = some_carts.select(F.col("id").alias("cart_id"))
+    details = {
+        name: from_least_key(tables[name], ids, "cart_id").join(ids, "cart_id", "left_semi")
+        for name in ("shopper_bills", "cart_coupons", "cart_products")
+    }
+    return tables.replacing(carts=some_carts, **details)
+
+
 def retailers(tables: Tables) -> DataFrame:
     """The ``company_id`` and ``company_name`` of each ``shop_id``."""
     return tables.keyed("shops", "shop_id").select("shop_id", "company_id", "company_name")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import or_zero
-from basketline.operators.joins import lookup
+from basketline.operators.joins import left_join_many, lookup
 from basketline.operators.ranking import nulls_greatest, rank_within
 from basketline.plans import carts
 from basketline.scratch import materialize
@@ -34,7 +34,7 @@ def of_existing_users(rows: DataFrame, tables: Tables) -> DataFrame:
 def with_shopper_bills(rows: DataFrame, tables: Tables) -> DataFrame:
     """Repeat each cart per bill of the shopper who holds its slot; without one, keep it once."""
     bills = tables.keyed("shopper_bills", "bill_id").drop("bill_date")
-    return rows.join(bills, ["cart_id", "shopper_id"], "left")
+    return left_join_many(rows, bills, ["cart_id", "shopper_id"])
 
 
 def cart_service_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def ranked_customer_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = carts.live_carts(tables).withColumns(
         {"price": carts.charged_price(), "discount": carts.granted_discount()}
     )
-    billed = with_shopper_bills(of_existing_users(priced, tables), tables)
+    billed = of_existing_users(with_shopper_bills(priced, tables), tables)
     history = materialize(
         lookup(billed, carts.coupon_per_cart(tables), ["cart_id"])
         .join(carts.retailers(tables), "shop_id", "left")

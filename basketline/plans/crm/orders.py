@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketline.clock import DAY, DEFAULT_AS_OF, HOUR, cutoff
 from basketline.functions.amounts import MONEY, or_zero
 from basketline.functions.times import midnight_millis
+from basketline.operators.joins import lookup
 from basketline.plans import carts
 from basketline.plans.crm.contacts import contactable_users
 from basketline.plans.crm.geography import addresses
@@ -23,15 +24,11 @@ LOOKBACKS = {
 }
 
 
-def priced_orders(tables: Tables, since: int | None = None) -> DataFrame:
-    """One row per cart of the order feed, with its buyer's email and its amounts.
+def priced_orders(delivered: DataFrame, tables: Tables) -> DataFrame:
+    """The ``delivered`` carts of contactable buyers, with the buyer's email and the amounts.
 
     Unlike in the profile, an unknown delivery fee or fee discount makes the amounts unknown.
     """
-    delivered = carts.delivered_carts(tables)
-    if since is not None:
-        delivered = delivered.where(changed_since(since, "last_update", "date_delivered"))
-
     price = or_zero(carts.basket_value()) + F.col("delivery_price")
     discount = or_zero("total_price_discount") + F.col("delivery_price_discount")
     amounts = {"price": price, "discount": discount, "gmv": price - discount}
@@ -52,8 +49,12 @@ def with_place_and_retailer(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def orders_changed_since(tables: Tables, since: int | None) -> DataFrame:
     """The order feed for carts updated or delivered from an epoch second on, or for all."""
-    orders = priced_orders(tables, since).join(carts.coupon_per_cart(tables), "cart_id", "left")
-    return with_place_and_retailer(with_shopper_bills(orders, tables), tables).select(
+    if since is not None:
+        changed = carts.is_delivered() & changed_since(since, "last_update", "date_delivered")
+        tables = carts.narrowed_to(tables, tables["carts"].where(changed))
+    orders = priced_orders(with_shopper_bills(carts.delivered_carts(tables), tables), tables)
+    with_coupon = lookup(orders, carts.coupon_per_cart(tables), ["cart_id"])
+    return with_place_and_retailer(with_coupon, tables).select(
         "cart_id",
         "user_id",
         "postal_code",

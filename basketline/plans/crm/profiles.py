@@ -10,7 +10,7 @@ from basketline.functions.amounts import or_false, or_zero
 from basketline.functions.contacts import full_name
 from basketline.functions.times import midnight_millis
 from basketline.operators.joins import splittable
-from basketline.plans.carts import live_carts, personal_coupons
+from basketline.plans.carts import live_carts, narrowed_to, personal_coupons
 from basketline.plans.crm import customers
 from basketline.plans.crm.contacts import contactable_users
 from basketline.plans.crm.modes import Mode, changed_since
@@ -79,9 +79,9 @@ def _of_changed_customers(
         .union(seen.select("id"))
         .distinct()
     )
-    return tables.replacing(
-        app_users=tables["app_users"].join(changed.toDF("id"), "id", "left_semi"),
-        carts=materialize(tables["carts"].join(changed, "user_id", "left_semi")),
+    their_carts = tables["carts"].join(changed, "user_id", "left_semi")
+    return narrowed_to(tables, their_carts).replacing(
+        app_users=tables["app_users"].join(changed.toDF("id"), "id", "left_semi")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.amounts import MONEY, money_total, total
 from basketline.operators.columns import union_all
-from basketline.plans.carts import charged_price, granted_discount
+from basketline.plans.carts import charged_price, delivered_carts, granted_discount
 from basketline.plans.crm.history import with_shopper_bills
 from basketline.plans.crm.orders import priced_orders
 from basketline.sources.tables import Tables
@@ -53,9 +53,9 @@ def feed_gmv_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     once per bill, so one pass over those rows yields both sums.
     """
     tables = Tables(spark, data_dir)
-    orders = priced_orders(tables).withColumn("profile_gmv", charged_price() - granted_discount())
+    orders = priced_orders(with_shopper_bills(delivered_carts(tables), tables), tables)
     return (
-        with_shopper_bills(orders, tables)
+        orders.withColumn("profile_gmv", charged_price() - granted_discount())
         .groupBy("user_id")
         .agg(
             F.count("*").alias("orders"),

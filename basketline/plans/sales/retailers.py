@@ -19,7 +19,7 @@ def retailer_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     finest = ["currency", "company", "city"]
     level = F.lit(["city", "company", "currency"])[F.grouping("city") + F.grouping("company")]
     return (
-        with_place_and_retailer(priced_orders(tables), tables)
+        with_place_and_retailer(priced_orders(delivered_carts(tables), tables), tables)
         .groupingSets([finest, finest[:2], finest[:1]], *finest)
         .agg(
             level.alias("level"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketline.functions.cells import cell_text, split_cells, split_records
+from basketline.functions.cells import cell_text, first_record, split_cells, split_records
 from basketline.functions.json_text import parse_document
 from basketline.operators.columns import snake_case
 from basketline.scratch import cached
@@ -39,7 +39,7 @@ _MANIFEST = "struct<timestamped_exports: array<struct<state: string, file_url: s
 
 
 def chosen_exports(landed: DataFrame) -> DataFrame:
-    """Per account, the ``records`` of the export to load, or the ``reason`` why there is none.
+    """Per account, the export to load, or the ``reason`` why there is none.
 
     The manifest lists exports newest first. While the newest is unfinished, the next one counts.
     """
@@ -52,34 +52,41 @@ def chosen_exports(landed: DataFrame) -> DataFrame:
         .agg(F.count("exports").alias("manifests"), F.max(choice).alias("file_path"))
     )
 
-    header = F.transform(split_cells(F.get("records", 0)), cell_text)
     reason = (
         F.when(F.col("manifests") == 0, "no_readable_manifest")
-        .when(F.col("file_path").isNull(), "no_manifest_entry")
-        .when(F.col("records").isNull(), "missing_file")
-        .when(F.array_contains("positions", 0), "incomplete_header")
+        .when(F.isnull("file_path"), "no_manifest_entry")
+        .when(F.isnull("positions"), "missing_file")
+        .when(F.isnull("file_text"), "incomplete_header")
     )
+    chosen = choices.join(_with_header_positions(files_under(landed)), list(FILE_KEY), "left")
+    return chosen.select(*FILE_KEY, "file_text", "positions", reason.alias("reason"))
+
+
+def _with_header_positions(files: DataFrame) -> DataFrame:
+    """Add the ``positions`` of the ``HEADER_NAMES``. Only files that have them all keep their text.
+
+    A manifest may name any file, and this spares the join the text of all that are no exports.
+    """
+    positions = F.array(*(F.array_position("header", name) for name in HEADER_NAMES))
     return (
-        choices.join(files_under(landed), list(FILE_KEY), "left")
-        .withColumn("records", split_records("file_text"))
-        .withColumn("header", header)
-        .withColumn("positions", F.array(*(F.array_position("header", n) for n in HEADER_NAMES)))
-        .select(*FILE_KEY, "records", "positions", reason.alias("reason"))
+        files.withColumn("header", F.transform(split_cells(first_record("file_text")), cell_text))
+        .withColumn("positions", positions.cast("array<int>"))
+        .withColumn("file_text", F.when(F.array_min("positions") > 0, F.col("file_text")))
     )
 
 
 def clean_applicants(exports: DataFrame) -> DataFrame:
     """One row per record of the accepted exports, uniformly spelled and with a ``source``."""
-    accepted = F.when(F.col("reason").isNull(), F.col("records"))
+    records = F.posexplode(split_records("file_text")).alias("index", "record")
     columns = [
-        cell_text(F.get("cells", F.col("positions")[index].cast("int") - 1)).alias(snake_case(name))
+        cell_text(F.try_element_at("cells", F.col("positions")[index])).alias(snake_case(name))
         for index, name in enumerate(HEADER_NAMES)
     ]
     replacements = dict.fromkeys(MISSING_MARKS) | {
         variant: name for name, variants in SPELLINGS.items() for variant in variants
     }
     return (
-        exports.select("account_id", "positions", F.posexplode(accepted).alias("index", "record"))
+        exports.select("account_id", "positions", records)
         .where((F.col("index") > 0) & (F.col("record") != ""))
         .withColumn("cells", split_cells("record"))
         .select("account_id", *columns)

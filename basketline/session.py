@@ -17,6 +17,24 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached rows by their data as well; a model reads them many times.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# Defaults for a new session. Pass them on if the session is created elsewhere.
+STARTUP_SETTINGS = {
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Stream state grows with the number of customers, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A feed generates more classes than the default cache holds, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -31,15 +49,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Create a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = (
-        SparkSession.builder.appName("basketline")
-        .config("spark.ui.enabled", "false")
-        # Recording the Python call site of every column expression slows plan building.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # A feed generates more classes than the default cache holds, and would recompile them all.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("basketline")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

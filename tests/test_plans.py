@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.catalog import jobs
-from basketline.operators.joins import anti_match, lookup
+from basketline.operators.joins import anti_match, left_join_many, lookup
 from basketline.operators.nearest import next_within
 from basketline.operators.ranking import rank_within
 from basketline.plans.crm.orders import delivered_orders_incremental
@@ -61,6 +61,11 @@ def test_a_join_to_an_aggregate_spreads_the_hot_key_only_through_lookup(skewed):
     assert largest_task_share(lookup(skewed, totals, ["key"])) < 0.1
 
 
+def test_a_left_join_spreads_the_details_of_a_hot_key(spark, skewed):
+    joined = left_join_many(spark.range(ROWS).toDF("key"), skewed, ["key"])
+    assert largest_task_share(joined) < 0.1
+
+
 def test_an_anti_join_spreads_the_hot_key(skewed):
     assert largest_task_share(anti_match(skewed, skewed.where("key % 2 = 1"), ["key"])) < 0.1
 
