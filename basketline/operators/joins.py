@@ -14,8 +14,8 @@ def splittable(rows: DataFrame) -> DataFrame:
     """Make a join shuffle ``rows`` afresh instead of reusing their partitioning.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. A side that was
-    just aggregated on the join key does not, which would leave all rows of a hot key on the other
-    side to one task. Coalescing to more partitions than there are moves no data but forgets the
+    just aggregated or joined on the same key does not, which would leave all rows of a hot key to
+    one task. Coalescing to more partitions than there are moves no data but forgets the
     partitioning. A side that Spark finds small enough is still broadcast.
     """
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)

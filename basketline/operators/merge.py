@@ -11,18 +11,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.operators.joins import anti_match, lookup, semi_match
-from basketline.operators.runs import RUN
+from basketline.operators.runs import RUN, as_earliest_run
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table in which the batch's rows replace all stored rows of their keys."""
-    incoming = _one_run_per_key(batch, keys, F.max).select(*target.columns)
-    return anti_match(target, batch, keys).unionByName(incoming)
+    incoming = _of_winning_runs(batch, batch, keys, F.max) if RUN in batch.columns else batch
+    return anti_match(target, batch, keys).unionByName(incoming.select(*target.columns))
 
 
 def missing_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows to append to a table in which the first version of each key stays."""
-    return anti_match(_one_run_per_key(batch, keys, F.min), target, keys)
+    if RUN not in batch.columns:
+        return anti_match(batch, target, keys)
+    claims = as_earliest_run(target.select(*keys)).unionByName(batch.select(*keys, RUN))
+    return _of_winning_runs(batch, claims, keys, F.min)
 
 
 def latest_month_rows(batch: DataFrame, scope: Sequence[str], date: str) -> DataFrame:
@@ -44,14 +47,12 @@ def latest_month_rows(batch: DataFrame, scope: Sequence[str], date: str) -> Data
     return semi_match(batch, winners, [*scope, date, RUN]).drop(RUN)
 
 
-def _one_run_per_key(
-    batch: DataFrame, keys: Sequence[str], choose: Callable[[str], Column]
+def _of_winning_runs(
+    batch: DataFrame, claims: DataFrame, keys: Sequence[str], choose: Callable[[str], Column]
 ) -> DataFrame:
-    """For keys that several runs bring, only the rows of the chosen run."""
-    if RUN not in batch.columns:
-        return batch
+    """The batch, keeping only the chosen run's rows of each key that several runs claim."""
     contested = (
-        batch.groupBy(*keys)
+        claims.groupBy(*keys)
         .agg(choose(RUN).alias("_winner"), (F.min(RUN) < F.max(RUN)).alias("_contested"))
         .where("_contested")
     )

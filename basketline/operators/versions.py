@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import or_false
-from basketline.operators.joins import lookup
+from basketline.operators.joins import lookup, splittable
 from basketline.operators.runs import RUN, as_earliest_run, next_run
 
 
@@ -48,7 +48,7 @@ def trace_versions(
         .agg(F.aggregate(runs, F.array(F.min(RUN)), take_over).alias("_holders"))
     )
     accepted = F.col("_holders").isNull() | or_false(F.array_contains("_holders", F.col(RUN)))
-    return lookup(dated.drop("_spans"), holders, keys).select(
+    return lookup(splittable(dated), holders, keys).select(
         *rows.columns, "replaced_at", accepted.alias("accepted")
     )
 

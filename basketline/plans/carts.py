@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from basketline.clock import HOUR
 from basketline.functions.amounts import MONEY, or_false, or_zero
-from basketline.operators.joins import from_least_key
-from basketline.scratch import materialize
+from basketline.operators.joins import from_least_key, splittable
+from basketline.scratch import materialize_selection
 from basketline.sources.tables import Tables
 
 # Complaints that count as a service incident; any other complaint is an "other" incident.
@@ -96,12 +96,14 @@ def narrowed_to(tables: Tables, some_carts: DataFrame) -> Tables:
     If the materialized carts prove few, the other tables are thinned out as they are scanned, and
     an incremental feed shuffles no more than what changed.
     """
-    some_carts = materialize(some_carts)
+    some_carts = materialize_selection(some_carts)
     ids = some_carts.select(F.col("id").alias("cart_id"))
-    details = {
-        name: from_least_key(tables[name], ids, "cart_id").join(ids, "cart_id", "left_semi")
-        for name in ("shopper_bills", "cart_coupons", "cart_products")
-    }
+
+    def thinned(name: str) -> DataFrame:
+        recent = from_least_key(tables[name], ids, "cart_id")
+        return splittable(recent.join(ids, "cart_id", "left_semi"))
+
+    details = {name: thinned(name) for name in ("shopper_bills", "cart_coupons", "cart_products")}
     return tables.replacing(carts=some_carts, **details)
 
 

@@ -15,7 +15,7 @@ from basketline.operators.ranking import (
     top_k_per_group,
 )
 from basketline.plans.crm.modes import Mode, changed_since
-from basketline.scratch import materialize
+from basketline.scratch import materialize, materialize_selection
 from basketline.sources.tables import Tables
 
 PICTURE_BASE = "https://img.example/products/"
@@ -37,7 +37,7 @@ def pictured_lines(tables: Tables, since: int, picture_base: str) -> DataFrame:
     Spark broadcast them if they prove small, in which case the lines are not shuffled at all.
     """
     recent = tables.keyed("carts", "cart_id").where(changed_since(since, "last_update"))
-    recent_carts = materialize(recent.select(*_CART_COLUMNS))
+    recent_carts = materialize_selection(recent.select(*_CART_COLUMNS))
     listings = (
         tables.keyed("shop_products", "product_shop_id")
         .dropna(subset="picture_id")

@@ -39,13 +39,16 @@ def abandoned_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     recovered = F.col("recovered_cart_id").isNotNull()
-    lines = tables["cart_products"].select("cart_id", "product_shop_id")
-    wanted = recoveries.where(recovered).join(lines, "cart_id")
+    pairs = recoveries.where(recovered)
+    involved = pairs.select(F.explode(F.array("cart_id", "recovered_cart_id")).alias("cart_id"))
+    all_lines = tables["cart_products"].select("cart_id", "product_shop_id")
+    lines = materialize(semi_match(all_lines, involved, ["cart_id"]).distinct())
     bought = lines.withColumnRenamed("cart_id", "recovered_cart_id")
     shared = (
-        semi_match(wanted, bought, bought.columns)
+        pairs.join(lines, "cart_id")
+        .join(bought, bought.columns)
         .groupBy("cart_id")
-        .agg(F.count_distinct("product_shop_id").alias("shared_products"))
+        .agg(F.count("*").alias("shared_products"))
     )
     return recoveries.join(shared, "cart_id", "left").withColumn(
         "shared_products", F.when(recovered, or_zero("shared_products"))

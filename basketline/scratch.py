@@ -42,6 +42,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_selection(rows: DataFrame) -> DataFrame:
+    """``materialize`` a few rows picked from a large scan, without a tiny file per scan task."""
+    return materialize(rows.hint("rebalance"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for a block. The lineage stays, so lost blocks are recomputed."""

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from basketline.catalog import jobs
 from basketline.operators.joins import anti_match, left_join_many, lookup
+from basketline.operators.merge import missing_rows, upsert
 from basketline.operators.nearest import next_within
 from basketline.operators.ranking import rank_within
+from basketline.operators.versions import trace_versions
+from basketline.plans import carts
 from basketline.plans.crm.orders import delivered_orders_incremental
 from basketline.plans.crm.profiles import customer_profile_feed
+from basketline.plans.crm.referrals import recent_referrals
 from basketline.plans.sync.reports import WEB_ANALYTICS
 from basketline.sources.endpoints import CALLS
 from basketline.sources.landed import good_lines
@@ -70,6 +74,14 @@ def test_an_anti_join_spreads_the_hot_key(skewed):
     assert largest_task_share(anti_match(skewed, skewed.where("key % 2 = 1"), ["key"])) < 0.1
 
 
+def test_merging_a_backlog_spreads_the_hot_key(skewed):
+    batch = skewed.withColumn("run_at", F.timestamp_seconds(F.col("second") % 2))
+    stored = skewed.where("key % 2 = 1")
+    assert largest_task_share(missing_rows(stored, batch, ["key"])) < 0.1
+    assert largest_task_share(upsert(stored, batch, ["key"])) < 0.1
+    assert largest_task_share(trace_versions(skewed, batch, ["key"], "second")) < 0.1
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ranking_spreads_a_large_group(skewed, keys):
     assert largest_task_share(rank_within(skewed, keys, F.col("second"), "rank")) < 0.15
@@ -98,7 +110,14 @@ def test_jobs_use_equi_joins_and_stay_in_the_jvm(spark, sample_dir, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan)
 
 
-def test_the_incremental_cutoff_reaches_the_carts_scan(spark, sample_dir):
+def test_the_referral_cutoff_reaches_the_carts_scan(spark, sample_dir):
+    plan = plan_of(recent_referrals(spark, sample_dir("sf0.001")))
+    assert f"GreaterThanOrEqual(date_delivered,{epoch('2024-01-24')})" in plan
+
+
+def test_the_incremental_cutoff_reaches_the_carts_scan(spark, sample_dir, monkeypatch):
+    # Left unwritten, the selection of changed carts stays visible in the feed's plan.
+    monkeypatch.setattr(carts, "materialize_selection", lambda rows: rows)
     plan = plan_of(delivered_orders_incremental(spark, sample_dir("sf0.001")))
     assert f"GreaterThanOrEqual(last_update,{epoch('2024-01-31 11:00')})" in plan
     assert "EqualTo(status,delivered)" in plan
