@@ -1,10 +1,14 @@
 """Ranking and top-k within groups, without ever sorting a large group in one task."""
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketline.functions.amounts import or_zero
+
 # A group counts as large from a quarter of a task's fair share of the rows.
 SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
@@ -53,61 +57,60 @@ def rank_within(
     result. ``rows`` is read several times, so materialize it if it is costly.
     """
     number = F.rank() if share_ties else F.row_number()
-    direction = F.desc if descending else F.asc
-    group = F.struct(*keys) if keys else F.lit(0)
-    keyed = rows.withColumns({"_group": group, "_order": sort_key})
-
-    slice_number = _slice_number(keyed)
-    if slice_number is None:
-        whole_group = Window.partitionBy(*keys).orderBy(direction("_order"))
-        return keyed.select(*rows.columns, number.over(whole_group).cast("bigint").alias(name))
-
-    sliced = keyed.withColumn("_slice", slice_number)
-    earlier_slices = (
-        Window.partitionBy("_group")
-        .orderBy(direction("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # At most two rows per cut, and there are at most MAX_SLICES cuts.
-    offsets = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy("_group", "_slice")
-        .count()
-        .select("_group", "_slice", F.sum("count").over(earlier_slices).alias("_offset"))
-    )
-    one_slice = Window.partitionBy(*keys, "_slice").orderBy(direction("_order"))
-    position = number.over(one_slice) + F.coalesce("_offset", F.lit(0))
-    shifted = sliced.join(F.broadcast(offsets), ["_group", "_slice"], "left")
-    return shifted.select(*rows.columns, position.alias(name))
+    order = F.desc("_order") if descending else F.asc("_order")
+    keyed = rows.withColumns({"_group": F.struct(*keys) if keys else F.lit(0), "_order": sort_key})
 
+    cuts = _sample_cuts(keyed)
+    if not cuts:
+        position = number.over(Window.partitionBy(*keys).orderBy(order))
+        return keyed.select(*rows.columns, position.cast("bigint").alias(name))
 
-def _slice_number(keyed: DataFrame) -> Column | None:
-    """A number that rises with ``_order`` in large groups and is null in small ones.
+    sliced = _with_slices(keyed, cuts)
+    position = number.over(Window.partitionBy(*keys, "_slice").orderBy(order))
+    return sliced.select(*rows.columns, (_rows_ahead(sliced, descending) + position).alias(name))
 
-    Gives ``None`` if no group is large. The cuts enter the plan as a constant, so a retried task
-    slices exactly like the first attempt.
-    """
+
+def _sample_cuts(keyed: DataFrame) -> list[str]:
+    """Up to ``MAX_SLICES`` evenly spaced points in the large groups, each as JSON text."""
     tasks = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(tasks * SLICES_PER_TASK, MAX_SLICES) * SAMPLES_PER_SLICE
-
-    point = F.struct("_group", "_order")
     nth = F.row_number().over(Window.partitionBy("_group").orderBy("_order"))
-    sampled_cuts = (
+    cuts = (
         keyed.sample(sample_size / max(keyed.count(), sample_size), seed=0)
-        .select(F.to_json(point).alias("cut"), nth.alias("nth"))
+        .select(F.to_json(F.struct("_group", "_order")).alias("point"), nth.alias("nth"))
         .where(F.col("nth") % SAMPLES_PER_SLICE == 0)
-        .take(MAX_SLICES)
     )
-    if not sampled_cuts:
-        return None
+    return [cut.point for cut in cuts.take(MAX_SLICES)]
 
-    cuts_type = keyed.select(F.array(point)).schema[0].dataType
-    cuts_json = "[" + ",".join(row.cut for row in sampled_cuts) + "]"
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts_type))
+
+def _with_slices(keyed: DataFrame, cuts: list[str]) -> DataFrame:
+    """Number the large groups in ``_large`` and their ranges in ``_slice``; both null otherwise.
+
+    The cuts enter the plan as a constant, so a retried task slices exactly like the first attempt.
+    """
+    point = F.struct("_group", "_order")
+    points_type = keyed.select(F.array(point)).schema[0].dataType
+    points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), points_type))
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < point, passed + step).otherwise(passed)
+        return F.when(F.get(points, passed + step - 1) < point, passed + step).otherwise(passed)
+
+    halving_steps = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
+    cuts_passed = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    large = F.nullifzero(F.array_position(F.array_distinct(points["_group"]), F.col("_group")))
+    # Adding the group's number keeps its last slice apart from the first of the next group.
+    return keyed.withColumn("_large", large.cast("int")).withColumn(
+        "_slice", F.col("_large") + cuts_passed
+    )
+
 
-    halving_steps = [2**bit for bit in reversed(range(len(sampled_cuts).bit_length()))]
-    is_large = F.array_contains(F.array_distinct(cuts["_group"]), F.col("_group"))
-    return F.when(is_large, F.aggregate(F.lit(halving_steps), F.lit(0), advance))
+def _rows_ahead(sliced: DataFrame, descending: bool) -> Column:
+    """How many rows of a row's group lie in slices before its own."""
+    # There are at most two slices per cut.
+    sizes = sliced.dropna(subset="_large").groupBy("_large", "_slice").count().collect()
+    offsets, passed = {}, Counter()
+    for group, number, size in sorted(sizes, reverse=descending):
+        offsets[number] = passed[group]
+        passed[group] += size
+    by_slice = [offsets.get(number, 0) for number in range(max(offsets, default=0) + 1)]
+    return or_zero(F.get(F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>"), "_slice"))

@@ -1,10 +1,11 @@
 """Job applicants, exported in full by the recruiting service."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.cells import cell_text, first_record, split_cells, split_records
 from basketline.functions.json_text import parse_document
+from basketline.functions.text import translate_value
 from basketline.operators.columns import snake_case
 from basketline.scratch import cached
 from basketline.sources.landed import FILE_KEY, files_under
@@ -75,22 +76,25 @@ def _with_header_positions(files: DataFrame) -> DataFrame:
     )
 
 
+def _uniform(text: Column) -> Column:
+    """A whole cell in its usual spelling; null if it only marks a missing value."""
+    usual = {variant: name for name, variants in SPELLINGS.items() for variant in variants}
+    return F.when(~text.isin(*MISSING_MARKS), F.coalesce(translate_value(text, usual), text))
+
+
 def clean_applicants(exports: DataFrame) -> DataFrame:
     """One row per record of the accepted exports, uniformly spelled and with a ``source``."""
     records = F.posexplode(split_records("file_text")).alias("index", "record")
-    columns = [
-        cell_text(F.try_element_at("cells", F.col("positions")[index])).alias(snake_case(name))
+    texts = {
+        snake_case(name): cell_text(F.try_element_at("cells", F.col("positions")[index]))
         for index, name in enumerate(HEADER_NAMES)
-    ]
-    replacements = dict.fromkeys(MISSING_MARKS) | {
-        variant: name for name, variants in SPELLINGS.items() for variant in variants
     }
     return (
         exports.select("account_id", "positions", records)
         .where((F.col("index") > 0) & (F.col("record") != ""))
         .withColumn("cells", split_cells("record"))
-        .select("account_id", *columns)
-        .replace(replacements)
+        .withColumns(texts)
+        .select("account_id", *(_uniform(F.col(name)).alias(name) for name in texts))
         .withColumn("source", F.coalesce("utm_source", "como_conocido"))
     )
 

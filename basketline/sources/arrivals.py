@@ -35,7 +35,7 @@ def _scan(spark: SparkSession, root: str, run_at: datetime) -> DataFrame:
 
 def _as_text(content: str) -> Column:
     """UTF-8 bytes as text, without the byte order mark that spreadsheet exports start with."""
-    return F.regexp_replace(F.make_valid_utf8(F.col(content).cast("string")), r"\A﻿", "")
+    return F.regexp_replace(F.make_valid_utf8(F.col(content).cast("string")), r"\A\x{FEFF}", "")
 
 
 def scan_report_folder(spark: SparkSession, root: str, run_at: datetime) -> DataFrame:

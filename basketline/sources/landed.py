@@ -107,23 +107,34 @@ def _data_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _typed(name: str, kind: str) -> Column:
+    """The value of a cell's text; null if it does not fit the type."""
+    if kind == "string":
+        return F.col(name)
+    return F.when(F.col(name).rlike(rf"\A{CELL_PATTERNS[kind]}\z"), F.col(name).try_cast(kind))
+
+
 def _bind_cells(lines: DataFrame, cells: Column, layout: Layout) -> DataFrame:
-    # Spark does not push filters through a generator. Emitting the cells from one keeps a later
-    # filter on `reason` from splitting the line again for every cell that it looks at.
-    texts = [cell_text(F.get("_cells", i)).alias(name) for i, name in enumerate(layout.cells)]
-    row = F.struct(F.size("_cells").alias("_count"), *texts)
-    split = lines.withColumn("_cells", cells).select(*lines.columns, F.inline(F.array(row)))
-
-    values = {
-        name: F.when(F.col(name).rlike(rf"\A{CELL_PATTERNS[kind]}\z"), F.col(name).try_cast(kind))
-        for name, kind in layout.cells.items()
-        if kind != "string"
-    }
     dates = [name for name, kind in layout.cells.items() if kind == "date"]
+    numbers = [name for name, kind in layout.cells.items() if kind not in ("date", "string")]
+    parsed = F.struct(
+        F.size("_cells").alias("_count"),
+        F.struct(*(F.isnotnull(name).alias(name) for name in numbers)).alias("_filled"),
+        *(_typed(name, kind).alias(name) for name, kind in layout.cells.items()),
+    )
+
     reason = F.when(F.col("_count") != len(layout.cells), "cell_count")
     for name in dates:
-        reason = reason.when(values[name].isNull(), "bad_date")
-    for name in (name for name in values if name not in dates):
-        expected = F.col(name).isNotNull() | F.lit(name in layout.required)
-        reason = reason.when(expected & values[name].isNull(), "bad_number")
-    return split.withColumns({**values, "reason": reason}).drop("_count")
+        reason = reason.when(F.isnull(name), "bad_date")
+    for name in numbers:
+        expected = F.lit(True) if name in layout.required else F.col(f"_filled.{name}")
+        reason = reason.when(expected & F.isnull(name), "bad_number")
+
+    # Spark does not push filters through a generator. Emitting the cells from one keeps a later
+    # filter on `reason` from parsing the line again for every cell that it looks at.
+    return (
+        lines.withColumn("_cells", cells)
+        .withColumns({name: cell_text(F.get("_cells", i)) for i, name in enumerate(layout.cells)})
+        .select(*lines.columns, F.inline(F.array(parsed)))
+        .select(*lines.columns, *layout.cells, reason.alias("reason"))
+    )

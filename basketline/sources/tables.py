@@ -43,6 +43,16 @@ SCHEMAS = {
 }
 
 
+def _on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out pages that are too few to keep all cores busy. A larger table is not shuffled.
+
+    JSON compresses about tenfold and costs far more to parse than to read, so splitting by file
+    size alone would leave a modest extract to one task. Filters still apply before the shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 class Tables:
     """The input tables in one folder, opened on first use: ``Tables(spark, folder)["carts"]``."""
 
@@ -53,7 +63,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            scan = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._opened[name] = _on_all_cores(scan) if name == "api_pages" else scan
         return self._opened[name]
 
     def keyed(self, name: str, key: str) -> DataFrame:

@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from basketline.scratch import materialize
+from basketline.sources.folders import list_names
 from basketline.sources.store import Store
 
+_CHECKPOINT = "_checkpoint"
+
 
 def drain(
     name: str,
@@ -25,6 +28,8 @@ def drain(
     root = before.root
     if before.progress and name not in before.progress:
         raise ValueError(f"{root} belongs to another job; stream {name} needs a folder of its own.")
+    if before.progress and _CHECKPOINT not in list_names(spark, root):
+        raise ValueError(f"{root} has lost its checkpoint; rebuild stream {name} in a new folder.")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, root)
@@ -39,7 +44,7 @@ def drain(
     (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{root}/_checkpoint")
+        .option("checkpointLocation", f"{root}/{_CHECKPOINT}")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()

@@ -129,7 +129,14 @@ def test_the_profile_reads_two_columns_of_the_largest_table_once(spark, sample_d
     assert "GreaterThan(incidents,0)" in scan and "struct<cart_id:bigint,incidents:int>" in scan
 
 
-def test_pages_are_parsed_once_and_reduced_before_the_shuffle(spark, inputs):
+def test_few_pages_are_dealt_out_to_all_cores(spark, inputs):
+    assert "RoundRobinPartitioning" in plan_of(Tables(spark, inputs.dir)["api_pages"])
+
+
+def test_many_pages_are_parsed_once_and_reduced_before_their_only_shuffle(
+    spark, inputs, with_settings
+):
+    with_settings({"spark.sql.files.maxPartitionBytes": "1"})
     plan = plan_of(latest_records(Tables(spark, inputs.dir)["api_pages"], CALLS))
     assert plan.count("from_json(") == plan.count("Exchange") == 1
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

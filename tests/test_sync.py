@@ -257,6 +257,14 @@ def test_an_older_call_record_that_arrives_later_replaces_nothing(spark, inputs,
         stream_customer_spend(spark, inputs.dir, target)
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, inputs, target):
+    store = Store(spark, target)
+    store.progress["customer_spend"] = 4
+    store.commit()
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        stream_customer_spend(spark, inputs.dir, target)
+
+
 def test_a_page_that_misses_its_run_is_set_aside(spark, inputs, target):
     inputs.add_run("conversations", "2024-01-02", [{"id": 1, "status": "active"}])
     page_streams.stream_support_backlog(spark, inputs.dir, target)
