@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 from basketline.session import build_session
 from tests.support import Inputs
 
+CONCURRENT_CASES = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -45,6 +48,23 @@ def target(tmp_path: Path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture(scope="module")
+def _running_cases(request, spark, run_case) -> Iterator[dict[str, Future]]:
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(CONCURRENT_CASES)
+    yield {item.nodeid: pool.submit(run_case, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, _running_cases):
+    """What the module's ``run_case`` fixture returns for this test's parameters.
+
+    A module's cases run a few at a time, since a job on so little data leaves most cores idle.
+    """
+    return _running_cases[request.node.nodeid].result()
+
+
 @pytest.fixture
 def with_settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings until the test ends."""
