@@ -14,7 +14,8 @@ from basketline.sources.tables import Tables
 
 DEFAULT_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 HASHED_TOKENS = 2**16
-PRIOR_STRENGTH = 3.0
+# Most words say nothing about mood, so a word needs many examples before it gets much weight.
+PRIOR_STRENGTH = 30.0
 # A word in any script, or a single other visible character such as an emoji.
 TOKEN = r"[\p{L}\p{M}\p{N}]+|\S"
 

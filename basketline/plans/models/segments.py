@@ -26,7 +26,8 @@ def customer_segments(
 ) -> DataFrame:
     """Cluster buyers by k-means on the standardised logarithms of recency, orders and spend.
 
-    Logarithms keep a few very large customers from taking up segments of their own.
+    Logarithms keep a few very large customers from taking up segments of their own. Segments are
+    numbered from 0 by rising spend, so that a number keeps its meaning from run to run.
     """
     buyers = materialize(
         delivered_carts(Tables(spark, data_dir), "user_id", "date_delivered")
@@ -46,5 +47,8 @@ def customer_segments(
     points = scaler.fit(points).transform(points)
     # Only the row solver copes with fewer distinct points than segments.
     clustering = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=0, solver="row")
-    labelled = clustering.fit(points).transform(points)
-    return labelled.select(*buyers.columns, F.col("prediction").alias("segment"))
+    model = clustering.fit(points)
+    spend = [centre[MEASURES.index("spend")] for centre in model.clusterCenters()]
+    by_spend = F.lit(sorted(range(len(spend)), key=spend.__getitem__))
+    segment = (F.array_position(by_spend, F.col("prediction")) - 1).cast("int")
+    return model.transform(points).select(*buyers.columns, segment.alias("segment"))

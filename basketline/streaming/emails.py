@@ -79,7 +79,13 @@ def stream_dedup_email_events(
     piled_up = after_run(tables["email_events"], store.progress.get(_LAST_POLL))
     cursor = poll_cursor(piled_up.dropna(subset=POLLED_EVENT_KEY))
     in_time = tables.stream("email_events").where(cursor.isNull() | (F.col("created") > cursor))
-    distinct = _events(in_time).withWatermark("created", f"{OVERLAP_HOURS} hours").dropDuplicates()
+    distinct = (
+        _events(in_time)
+        # The watermark starts at the epoch, which would make a placeholder time of 0 late at once.
+        .withColumn("event_time", F.greatest("created", F.timestamp_millis(F.lit(1))))
+        .withWatermark("event_time", f"{OVERLAP_HOURS} hours")
+        .dropDuplicates()
+    )
 
     store = drain("dedup_events", distinct, store.root, _append_events)
     if polls := run_times(piled_up):

@@ -137,6 +137,7 @@ def test_segments_are_compact_and_tighter_than_spend_quintiles(spark, sample_dir
     centres = points.groupby(buyers.segment).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
+    assert centres.spend.is_monotonic_increasing
     assert (distances.argmin(axis=1) == buyers.segment).mean() >= 0.95
     assert spread(buyers.segment) <= spread(buyers.index * 5 // len(buyers))
 

@@ -233,11 +233,13 @@ def test_applicants_come_from_the_chosen_export_and_other_accounts_are_reported(
 @pytest.mark.parametrize("piled_up", [False, True])
 def test_the_event_stream_drops_copies_and_what_is_four_hours_late(spark, inputs, target, piled_up):
     inputs.add("email_events", event("2024-01-02", "2024-01-01 12:00"))
+    inputs.add("email_events", event("2024-01-02", "1970-01-01"))
     if not piled_up:
         stream_dedup_email_events(spark, inputs.dir, target)
     hours = ("12", "09", "09", "08", "07")
     inputs.add("email_events", *(event("2024-01-03", f"2024-01-01 {hour}:00") for hour in hours))
     assert rows(stream_dedup_email_events(spark, inputs.dir, target), "created") == [
+        (moment("1970-01-01"),),
         (moment("2024-01-01 09:00"),),
         (moment("2024-01-01 12:00"),),
     ]
