@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import or_false
-from basketline.operators.joins import lookup, splittable
+from basketline.operators.joins import lookup
 from basketline.operators.runs import RUN, as_earliest_run, next_run
 
 
@@ -21,7 +21,8 @@ def trace_versions(
     """The fate of all stored rows and of all rows of a batch of one or more runs.
 
     ``accepted`` tells whether a row enters the table, and ``replaced_at`` which run removes it
-    again, if any. The arrays collected per key have one entry per run.
+    again, if any. Both are worked out on keys and versions alone, so the full rows are shuffled
+    once, and the arrays collected per key have one entry per run.
     """
     rows = as_earliest_run(target).unionByName(batch.select(*target.columns, RUN))
 
@@ -32,7 +33,7 @@ def trace_versions(
         .agg(F.collect_list(F.struct(RUN, "low", "high")).alias("_spans"))
     )
     differing = F.filter("_spans", lambda s: (s.low != F.col(version)) | (s.high != F.col(version)))
-    dated = lookup(rows, spans, keys).withColumn("replaced_at", next_run(differing[RUN]))
+    replaced_at = next_run(differing[RUN]).alias("replaced_at")
 
     # A key is taken by its first run, and after that by each run that removes its last row.
     def take_over(holders: Column, run: Column) -> Column:
@@ -42,14 +43,16 @@ def trace_versions(
     vacated_at = F.when(F.every(F.col("replaced_at").isNotNull()), F.max("replaced_at"))
     runs = F.sort_array(F.collect_list(F.struct(RUN, "vacated_at")))
     holders = (
-        dated.groupBy(*keys, RUN)
+        lookup(rows.select(*keys, RUN, version).distinct(), spans, keys)
+        .select(*keys, RUN, replaced_at)
+        .groupBy(*keys, RUN)
         .agg(vacated_at.alias("vacated_at"))
         .groupBy(*keys)
         .agg(F.aggregate(runs, F.array(F.min(RUN)), take_over).alias("_holders"))
     )
     accepted = F.col("_holders").isNull() | or_false(F.array_contains("_holders", F.col(RUN)))
-    return lookup(splittable(dated), holders, keys).select(
-        *rows.columns, "replaced_at", accepted.alias("accepted")
+    return lookup(rows, holders.join(spans, list(keys)), keys).select(
+        *rows.columns, replaced_at, accepted.alias("accepted")
     )
 
 

@@ -66,7 +66,7 @@ def chosen_exports(landed: DataFrame) -> DataFrame:
 def _with_header_positions(files: DataFrame) -> DataFrame:
     """Add the ``positions`` of the ``HEADER_NAMES``. Only files that have them all keep their text.
 
-    A manifest may name any file, and this spares the join the text of all that are no exports.
+    A manifest may name any file, and this spares the join the text of all other reports.
     """
     positions = F.array(*(F.array_position("header", name) for name in HEADER_NAMES))
     return (

@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that share a key compress well, so their partition stands out less in bytes than in rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Size the partitions of cached rows by their data as well; a model reads them many times.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

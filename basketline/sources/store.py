@@ -33,7 +33,7 @@ _UNDATED = 0
 
 @dataclass(frozen=True)
 class Table:
-    """A maintained table. ``partition`` is a SQL expression for a row's day or month, if any."""
+    """A maintained table. ``partition`` is a SQL expression for the date it is split by."""
 
     name: str
     schema: str
@@ -108,8 +108,8 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        write_id = uuid.uuid4().hex
-        path = f"{self.root}/{table.name}/{write_id}"
+        base, write_id = f"{self.root}/{table.name}", uuid.uuid4().hex
+        path = f"{base}/{write_id}"
         if table.partition is None:
             table.conform(rows).write.parquet(path)
             written = {write_id: _UNDATED}
@@ -117,11 +117,7 @@ class Store:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             dated = table.conform(rows).withColumn(_PERIOD, table.period())
             dated.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(path)
-            written = {
-                f"{write_id}/{name}": int(name.removeprefix(f"{_PERIOD}="))
-                for name in list_names(self.spark, path)
-                if name.startswith(_PERIOD)
-            }
+            written = self._partitions(base, write_id)
         self._folders.setdefault(table.name, {}).update(written)
         self._on_written(table)
 
@@ -154,17 +150,26 @@ class Store:
             log.info("Committed version %d of %s", self._version, self.root)
 
     def unused_folders(self) -> list[str]:
-        """Writes that were superseded or never committed, for a retention job to clear away.
+        """Folders that are superseded, empty or uncommitted, for a retention job to clear away.
 
         It must wait until no job is writing here and earlier readers have finished.
         """
         unused = []
-        for table, folders in self._folders.items():
-            in_use = {folder.partition("/")[0] for folder in folders}
-            writes = list_names(self.spark, f"{self.root}/{table}")
-            unused += [f"{self.root}/{table}/{write}" for write in writes if write not in in_use]
+        for table, current in self._folders.items():
+            base, current_writes = f"{self.root}/{table}", {name.split("/")[0] for name in current}
+            for write in list_names(self.spark, base):
+                folders = self._partitions(base, write) if write in current_writes else [write]
+                unused += [f"{base}/{folder}" for folder in folders if folder not in current]
         return unused
 
+    def _partitions(self, base: str, write_id: str) -> dict[str, int]:
+        """The partition folders of one write, each with its period."""
+        return {
+            f"{write_id}/{name}": int(name.removeprefix(f"{_PERIOD}="))
+            for name in list_names(self.spark, f"{base}/{write_id}")
+            if name.startswith(_PERIOD)
+        }
+
     def _folders_of(self, table: Table, periods: Collection[int] | None) -> list[str]:
         folders = self._folders.get(table.name, {})
         return [name for name, period in folders.items() if periods is None or period in periods]

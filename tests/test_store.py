@@ -30,10 +30,13 @@ def test_a_rewrite_leaves_other_partitions_alone_and_may_empty_its_own(spark, ta
     store = Store(spark, target)
     store.append(SALES, frame(spark, SALES.schema, [(FIRST, 1), (SECOND, 2)]))
     files_of_first = store.read(SALES, [20240101]).inputFiles()
+    (first_write,) = Path(target, SALES.name).iterdir()
     store.rewrite(SALES, frame(spark, "day date", [(SECOND,)]), lambda stored: stored.limit(0))
 
     assert rows(store.read(SALES)) == [(FIRST, 1)]
     assert store.read(SALES).inputFiles() == files_of_first
+    (empty_write,) = set(Path(target, SALES.name).iterdir()) - {first_write}
+    assert set(map(Path, store.unused_folders())) == {first_write / "period=20240102", empty_write}
 
 
 def test_superseded_writes_are_listed_but_left_in_place(spark, target):
