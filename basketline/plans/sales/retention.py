@@ -39,20 +39,24 @@ def abandoned_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     recovered = F.col("recovered_cart_id").isNotNull()
-    pairs = recoveries.where(recovered)
+    shared = _shared_products(recoveries.where(recovered), tables)
+    return recoveries.join(shared, "cart_id", "left").withColumn(
+        "shared_products", F.when(recovered, or_zero("shared_products"))
+    )
+
+
+def _shared_products(pairs: DataFrame, tables: Tables) -> DataFrame:
+    """Per ``cart_id``, the number of listings that its ``recovered_cart_id`` has too, if any."""
     involved = pairs.select(F.explode(F.array("cart_id", "recovered_cart_id")).alias("cart_id"))
     all_lines = tables["cart_products"].select("cart_id", "product_shop_id")
     lines = materialize(semi_match(all_lines, involved, ["cart_id"]).distinct())
     bought = lines.withColumnRenamed("cart_id", "recovered_cart_id")
-    shared = (
+    return (
         pairs.join(lines, "cart_id")
         .join(bought, bought.columns)
         .groupBy("cart_id")
         .agg(F.count("*").alias("shared_products"))
     )
-    return recoveries.join(shared, "cart_id", "left").withColumn(
-        "shared_products", F.when(recovered, or_zero("shared_products"))
-    )
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
