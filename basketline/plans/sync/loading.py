@@ -1,13 +1,16 @@
 """What all sync jobs share: finding pending input, noting progress and setting rejects aside."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators.columns import union_all
 from basketline.operators.joins import anti_match
+from basketline.operators.runs import RUN
 from basketline.scratch import cached
 from basketline.sources.endpoints import Endpoint
 from basketline.sources.landed import FILE_KEY, bad_lines, good_lines
@@ -15,6 +18,8 @@ from basketline.sources.pages import Extract
 from basketline.sources.store import Store, Table
 from basketline.sources.tables import SCHEMAS, Tables
 
+log = logging.getLogger(__name__)
+
 UNREADABLE_PAGES = Table("unreadable_pages", SCHEMAS["api_pages"])
 BAD_LINES = Table(
     "bad_lines", "account_id bigint, file_path string, line_no int, line_text string, reason string"
@@ -37,13 +42,25 @@ class Sync:
 
         A run has to be landed in full before this starts.
         """
+        self._warn_of_late_pages(store, pages)
         extract = Extract.of(pages, self.endpoint, store.progress.get(self.name))
-        if not extract.runs:
+        if not extract.pages_per_run:
             return
         with cached(extract.pages) as parsed:
             store.append(UNREADABLE_PAGES, parsed.where(F.isnull("records")))
             self.merge(store, extract)
-        store.progress[self.name] = extract.runs[-1].isoformat()
+        last_run, last_pages = max(extract.pages_per_run.items())
+        store.progress |= {self.name: last_run.isoformat(), f"{self.name}_pages": last_pages}
+
+    def _warn_of_late_pages(self, store: Store, pages: DataFrame) -> None:
+        """Notice a previous start that came too early and merged only part of its last run."""
+        if self.name not in store.progress:
+            return
+        last_run = datetime.fromisoformat(store.progress[self.name])
+        landed = pages.where((F.col("endpoint") == self.endpoint.name) & (F.col(RUN) == last_run))
+        late = landed.count() - store.progress[f"{self.name}_pages"]
+        if late > 0:
+            log.warning("%s lacks %d late pages of the run at %s", self.name, late, last_run)
 
 
 def run_syncs(store: Store, data_dir: str, *syncs: Sync) -> Store:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketline.functions.json_text import parse_document, unescape_emoji
 from basketline.functions.times import midnight_before
 from basketline.operators.ranking import latest_per_key
-from basketline.operators.runs import RUN, after_run, run_times
+from basketline.operators.runs import RUN, after_run, per_run
 from basketline.sources.endpoints import JSON, Endpoint
 
 # The order in which records were fetched.
@@ -68,16 +68,16 @@ class Extract:
 
     endpoint: Endpoint
     pages: DataFrame
-    runs: list[datetime]
+    pages_per_run: dict[datetime, int]
     history_run: datetime | None
 
     @classmethod
     def of(cls, pages: DataFrame, endpoint: Endpoint, last_applied: str | None = None) -> "Extract":
         """The runs after ``last_applied``. An endpoint's very first run brings its history."""
         pending = after_run(pages.where(F.col("endpoint") == endpoint.name), last_applied)
-        runs = run_times(pending)
-        history_run = runs[0] if runs and last_applied is None else None
-        return cls(endpoint, parse_pages(pending, endpoint), runs, history_run)
+        pages_per_run = per_run(pending, F.count("*"))
+        history_run = min(pages_per_run, default=None) if last_applied is None else None
+        return cls(endpoint, parse_pages(pending, endpoint), pages_per_run, history_run)
 
     def records(self) -> DataFrame:
         """All records of the readable pages."""

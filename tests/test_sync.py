@@ -46,6 +46,19 @@ def test_a_poll_replaces_recent_calls_and_quarantines_broken_pages(spark, inputs
     assert rows(quarantine, "body") == [('{"calls": [{"id": 2',)]
 
 
+def test_a_load_warns_of_pages_that_landed_after_their_run_was_merged(
+    spark, inputs, target, caplog
+):
+    inputs.add_run("survey_people", "2024-01-02", [{"id": "1"}])
+    for _ in range(2):
+        surveys.sync_survey_people(spark, inputs.dir, target)
+    assert "late pages" not in caplog.text
+
+    inputs.add_run("survey_people", "2024-01-02", [{"id": "2"}], [{"id": "3"}])
+    assert rows(surveys.sync_survey_people(spark, inputs.dir, target), "id") == [("1",)]
+    assert "people lacks 2 late pages" in caplog.text
+
+
 def test_backfill_slices_are_half_open_and_replaced_by_a_rerun(spark, inputs, target):
     start, week = epoch("2021-02-01"), 7 * 86_400
     offsets = [-1, 0, week - 1, week, 2 * week - 1, 2 * week]
