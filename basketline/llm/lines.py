@@ -109,6 +109,8 @@ class _LongRuns:
 
     def __init__(self, min_lines: int, min_chars: int):
         self._min_lines, self._min_chars = min_lines, min_chars
+        # Runs of one line would not overlap, and so miss the blank lines between them.
+        self._longest = max(min_lines, 2)
 
     def _is_long(self, run: Column) -> Column:
         return (F.size(run) >= self._min_lines) | (_chars(run) >= self._min_chars)
@@ -118,7 +120,7 @@ class _LongRuns:
 
         A window is the shortest long run that starts at a line.
         """
-        reach = self._min_lines - 1
+        reach = self._longest - 1
 
         def least_of_window(start: Column) -> Column:
             lengths = F.sequence(F.lit(1), F.lit(self._min_lines))
@@ -146,7 +148,7 @@ class _LongRuns:
         """
 
         def from_line(start: Column) -> Column:
-            longest = F.least(F.size(around) - start, F.lit(self._min_lines))
+            longest = F.least(F.size(around) - start, F.lit(self._longest))
             lengths = F.sequence(at - start + 1, longest)
             return F.transform(lengths, lambda length: F.slice(around, start + 1, length))
 
