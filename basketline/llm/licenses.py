@@ -15,10 +15,10 @@ from basketline.llm.license_catalog import LEGAL_WORDS, PREAMBLE, RULES, SENTENC
 UNKNOWN, _PROSE = "Unknown", "-"
 
 _COMMENT_MARKERS = r"(?m)^[ \t/*#;%>!-]++"
-# A sentence ends at a stop, but not that of "v. 2" or "Inc."; at a blank line; and before a line
-# that opens a notice. Other line breaks only wrap it.
+# A sentence ends at a stop, but not that of "v. 2" or "Inc."; where conditions begin; at a blank
+# line; and before a line that opens a notice. Other line breaks only wrap it.
 _SENTENCE_END = (
-    r"(?i)[.!?](?<!\bv\.|\binc\.|\bltd\.)\s|\n\r?\n"
+    r"(?i)[.!?](?<!\bv\.|\binc\.|\bltd\.)\s|:(?<=conditions:|met:)|\n\r?\n"
     r"|\n(?=copyright [(©0-9]|©|spdx|licen[sc]ed under|licen[sc]e:|released under|all rights)"
     r"|\n(?=permission (?:is|to)|redistributions? |this (?:work|file|program|library) is)"
 )
