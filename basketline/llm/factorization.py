@@ -70,7 +70,7 @@ class FactorizationMachine:
         labels: np.ndarray,
         feature_count: int,
         rank: int,
-        steps: int = 1000,
+        steps: int = 500,
         weight_penalty: float = 0.1,
         factor_penalty: float = 0.1,
     ) -> "FactorizationMachine":

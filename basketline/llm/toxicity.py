@@ -25,6 +25,9 @@ _HASH_BITS = 31
 _BEGINNINGS = range(3, 8)
 # Chance alone gives about one term in 100,000 this G statistic.
 _MIN_ASSOCIATION = 20
+# A term that says nothing alone may matter in a pair. That can be learnt without overfitting if
+# this many examples, and this share of all, have the term and as many lack it.
+_COMMON_EXAMPLES, _COMMON_SHARE = 150, 0.25
 
 
 @dataclass(frozen=True)
@@ -132,7 +135,7 @@ def _first_by(examples: DataFrame, key: str) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
-    """The terms whose presence is least independent of the label, by a likelihood-ratio test."""
+    """The terms that go most with a label, by a likelihood-ratio test, and then common ones."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def entropy(toxic_count: Column, count: Column) -> Column:
@@ -147,11 +150,12 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
         - entropy(seen_toxic, seen)
         - entropy(toxic - seen_toxic, total - seen)
     )
+    common = F.least(seen, total - seen) >= max(_COMMON_EXAMPLES, _COMMON_SHARE * total)
     best = (
         examples.select(F.explode("terms").alias("term"), "label")
         .groupBy("term")
-        .agg(association.alias("association"))
-        .where(F.col("association") >= _MIN_ASSOCIATION)
+        .agg(association.alias("association"), common.alias("common"))
+        .where((F.col("association") >= _MIN_ASSOCIATION) | F.col("common"))
         .orderBy(F.desc("association"), "term")
         .limit(limit)
     )
