@@ -16,11 +16,15 @@ def parse_document(text: Column | str, data_type: str) -> Column:
 
     On its own, ``from_json`` ignores text after the first value and takes an object, such as an
     error message, for an array of one record. Nested in an envelope the document gets neither
-    favour, and the envelope's last field shows that the parser came through to the end.
+    favour. The envelope is read as a map, so that text after the value shows as a further entry.
+    The value's key is a hash of the text, which the text cannot spell out to fake an envelope.
     """
+    seal = F.xxhash64(text).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}')),
-        f"value {data_type}, complete boolean, flawed string",
+        F.concat(
+            F.format_string('{"entries":{"%s":', seal), text, F.format_string(',"/%s":null}}', seal)
+        ),
+        f"entries map<string, {data_type}>, flawed string",
         _STANDARD_JSON,
     )
 
@@ -28,7 +32,8 @@ def parse_document(text: Column | str, data_type: str) -> Column:
         # The parser also carries on after some syntax errors. A second look, at flawed documents
         # only, tells those from a mere field of the wrong type, which is left null.
         is_json = parsed["flawed"].isNull() | F.try_parse_json(parsed["flawed"]).isNotNull()
-        return F.when(parsed["complete"] & is_json, parsed["value"])
+        is_alone = F.map_keys(parsed["entries"]) == F.array(seal, F.concat(F.lit("/"), seal))
+        return F.when(is_alone & is_json, F.map_values(parsed["entries"])[0])
 
     # The one-element array names the envelope, so that it is parsed once for all its fields.
     return F.transform(F.array(envelope), checked)[0]

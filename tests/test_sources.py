@@ -85,6 +85,8 @@ def test_a_page_is_readable_only_if_all_of_it_is_valid(spark, inputs, endpoint):
     bodies = [body[:n] + body[n + gap :] for n in range(len(body)) for gap in (1, 4, len(body))]
     bodies += [body, f" {body}\n", body + "x", body + "}", body * 2, body.replace('"', "'")]
     bodies += ['{"error": "busy"}', '{"calls": {"id": 1}}', "[]", '{"calls": []}', "<p>", "null"]
+    tails = [',"meta":{"n":1}', ',"complete":true} <html>', f',"value":{body}', '},"x":{"y":1']
+    bodies += [body + tail for tail in (*tails, ',"0":null}}', '},"entries":{"value":' + body)]
 
     def is_readable(text: str) -> bool:
         try:
@@ -110,6 +112,15 @@ def test_nested_values_become_compact_json_without_needless_escapes(spark, input
     ]
 
 
+def test_nested_integers_stay_whole_and_fractions_have_the_precision_of_a_double(spark, inputs):
+    numbers = "[12345678901234567890123, 1.10, 12345678.90, 0.12345678901234567890123]"
+    inputs.add_run("calls", "2024-01-01", f'{{"calls": [{{"tags": {numbers}}}]}}')
+    records = all_records(Tables(spark, inputs.dir)["api_pages"], endpoints.CALLS)
+    assert rows(records, "tags") == [
+        ("[12345678901234567890123,1.1,1.23456789E7,0.12345678901234568]",)
+    ]
+
+
 def test_the_latest_record_is_that_of_the_last_run_page_and_position(spark, inputs):
     def people(*names: str) -> list[dict]:
         return [{"id": "1", "name": name} for name in names]
