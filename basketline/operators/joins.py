@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators.columns import union_all
+from basketline.scratch import materialize
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+TILE_ROWS = 256
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -39,6 +41,26 @@ def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) ->
     return rows.join(padded.withColumnsRenamed(renamed), same_key).drop(*renamed.values())
 
 
+def join_in_tiles(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Inner join in which a key may have many rows on both sides.
+
+    Spark splits a join by the size of its input, which says little of such a key's output. Here the
+    key's rows in ``other`` are cut into tiles, and its ``rows`` go to each tile. Rows of ``other``
+    that are equal in all columns share a tile.
+    """
+    sizes = other.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+    # Written out, the crowded keys have a known size, and Spark broadcasts them if they are few.
+    crowded, tiles = materialize(sizes.where(F.col("_tiles") > 1)), F.coalesce("_tiles", F.lit(1))
+    own_tile = F.pmod(F.xxhash64(*other.columns), tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    copied = lookup(rows, crowded, keys).select(*rows.columns, every_tile.alias("_tile"))
+    dealt = lookup(other, crowded, keys).select(*other.columns, own_tile.alias("_tile"))
+    # A broadcast join would leave the pairing to the few tasks that read a small input.
+    return copied.hint("merge").join(dealt, [*keys, "_tile"]).drop("_tile")
+
+
 def from_least_key(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Leave out the rows below ``other``'s least key, which cannot match in a join with it.
 

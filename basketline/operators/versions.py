@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import or_false
-from basketline.operators.joins import lookup
+from basketline.operators.joins import join_in_tiles, lookup
 from basketline.operators.runs import RUN, as_earliest_run, next_run
 
 
@@ -86,4 +86,4 @@ def version_changes(
         .join(new.select(*new_version).distinct(), [*keys, RUN])
         .where(F.col(f"{version}_old") != F.col(f"{version}_new"))
     )
-    return lookup(old, transitions, old_version, "inner").join(new, new_version)
+    return join_in_tiles(lookup(old, transitions, old_version, "inner"), new, new_version)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.contacts import email_key, phone_key
 from basketline.functions.times import from_millis
+from basketline.operators.joins import join_in_tiles
 from basketline.operators.ranking import rank_within
 from basketline.plans.carts import delivered_carts
 from basketline.plans.crm.contacts import contact_points
@@ -47,10 +48,9 @@ def customer_contact_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = of_existing_users(delivered_carts(tables), tables).select(
         "user_id", *_entry("delivery", "cart_id", F.timestamp_seconds("date_delivered"))
     )
+    contacts = calls.unionByName(conversations).unionByName(clicks.distinct())
     entries = materialize(
-        calls.unionByName(conversations)
-        .unionByName(clicks.distinct())
-        .join(contact_points(tables), ["channel", "address"])
+        join_in_tiles(contacts, contact_points(tables), ["channel", "address"])
         .select(*deliveries.columns)
         .unionByName(deliveries)
         .dropna()
