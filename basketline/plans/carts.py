@@ -91,12 +91,17 @@ def delivered_carts(tables: Tables, *required: str) -> DataFrame:
 
 
 def narrowed_to(tables: Tables, some_carts: DataFrame) -> Tables:
-    """The tables with only some of the carts, and only their bills, coupon uses and lines.
+    """The tables with only some of the carts, and only their bills, coupon uses and lines."""
+    some_carts = materialize_selection(some_carts)
+    return with_details_of(tables, some_carts).replacing(carts=some_carts)
+
 
-    If the materialized carts prove few, the other tables are thinned out as they are scanned, and
-    an incremental feed shuffles no more than what changed.
+def with_details_of(tables: Tables, some_carts: DataFrame) -> Tables:
+    """The tables with only the bills, coupon uses and lines of some materialized carts.
+
+    If those prove few, the other tables are thinned out as they are scanned, and an incremental
+    feed shuffles no more than what changed.
     """
-    some_carts = materialize_selection(some_carts)
     ids = some_carts.select(F.col("id").alias("cart_id"))
 
     def thinned(name: str) -> DataFrame:
@@ -104,7 +109,7 @@ def narrowed_to(tables: Tables, some_carts: DataFrame) -> Tables:
         return splittable(recent.join(ids, "cart_id", "left_semi"))
 
     details = {name: thinned(name) for name in ("shopper_bills", "cart_coupons", "cart_products")}
-    return tables.replacing(carts=some_carts, **details)
+    return tables.replacing(**details)
 
 
 def retailers(tables: Tables) -> DataFrame:

@@ -5,6 +5,7 @@ Carts are reduced by aggregation before they meet anything keyed by user, and "l
 shuffle as a few rows per task.
 """
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,19 @@ MAX_IDLE_DAYS = 100
 LONG_IDLE = 999
 TOP_RATING = 5
 
+Aggregates = Mapping[str, Callable[[str], Column]]
+# Each of these also combines its own partial results.
+_TOTALS: Aggregates = {
+    "ors": total,
+    "first_order_date": F.min,
+    "last_order_date": F.max,
+    "last_deal_date": F.max,
+    "price": money_total,
+    "discount": money_total,
+    "least_retailer": F.min,
+    "greatest_retailer": F.max,
+}
+
 
 def days_without_orders(as_of: datetime) -> Column:
     """Calendar days from ``last_order_date`` to ``as_of``, in the CRM's convention."""
@@ -38,86 +52,116 @@ def lifetime_totals(tables: Tables) -> DataFrame:
 
     As in the order feed, a cart counts once per bill of its shopper, and once if it has none.
     """
-    bills = tables["shopper_bills"].groupBy("cart_id", "shopper_id").count()
-    copies = F.coalesce("count", F.lit(1))
-    retailer = F.when(carts.is_delivered(), F.col("company_id"))
-    return (
-        carts.live_carts(tables)
-        .withColumns({"price": carts.charged_price(), "discount": carts.granted_discount()})
-        .join(bills, ["cart_id", "shopper_id"], "left")
-        .join(carts.retailers(tables), "shop_id", "left")
-        .groupBy("user_id")
-        .agg(
-            total(F.when(carts.is_delivered(), copies)).alias("ors"),
-            midnight_millis(F.min("date_delivered")).alias("first_order_date"),
-            midnight_millis(F.max("date_delivered")).alias("last_order_date"),
-            midnight_millis(F.max("last_update")).alias("last_deal_date"),
-            money_total(F.col("price") * copies).alias("price"),
-            money_total(F.col("discount") * copies).alias("discount"),
-            or_false(F.min(retailer) < F.max(retailer)).alias("multitienda"),
-        )
-        .withColumn("gmv", (F.col("price") - F.col("discount")).cast(MONEY))
-        .withColumn("avg_cart", F.try_divide("gmv", "ors").cast(MONEY))
-    )
+    return _finish_totals(_with_summands(tables).groupBy("user_id").agg(*_combined(_TOTALS)))
 
 
 def last_orders(tables: Tables) -> DataFrame:
     """Per existing user with carts: the facts of their last order, and flags over all carts."""
-    ratings = (
-        tables["shopper_bills"]
-        .dropna(subset="rating")
-        .groupBy("cart_id", "shopper_id")
-        .agg(F.max("rating").alias("last_rating"))
+    last = _last_carts(_cart_facts(tables), tables, carried=(), totals={})
+    return _describe_last_order(_with_bills_and_retailer(last, tables), tables)
+
+
+def order_summaries(tables: Tables) -> DataFrame:
+    """``last_orders`` with the ``lifetime_totals``, from one pass over the carts and bills."""
+    last = _last_carts(_with_summands(tables), tables, ("last_rating", "company_name"), _TOTALS)
+    return _describe_last_order(_finish_totals(last), tables)
+
+
+def _cart_facts(tables: Tables) -> DataFrame:
+    """The live carts, with their arrays and amounts boiled down before anything is shuffled."""
+    return carts.live_carts(tables).withColumns(
+        {
+            "price": carts.charged_price(),
+            "discount": carts.granted_discount(),
+            "express": carts.is_express(),
+            "delayed": or_false(~carts.is_on_time() | carts.was_rescheduled()),
+            "complained": carts.has_complaint(),
+        }
     )
-    delivered = F.col("delivered")
-    incident = F.col("complained") | F.col("has_product_incidence")
-    markup = ~F.col("company_name").isin(*RETAILERS_WITHOUT_MARKUP)
+
+
+def _with_bills_and_retailer(rows: DataFrame, tables: Tables) -> DataFrame:
+    slot = ["cart_id", "shopper_id"]
+    figures = F.count("*").alias("bills"), F.max("rating").alias("last_rating")
+    billed = rows.join(tables["shopper_bills"].groupBy(*slot).agg(*figures), slot, "left")
+    return billed.join(carts.retailers(tables), "shop_id", "left")
+
+
+def _with_summands(tables: Tables) -> DataFrame:
+    """The live carts with what each contributes to the ``_TOTALS``."""
+    copies = F.coalesce("bills", F.lit(1))
+    retailer = F.when(carts.is_delivered(), F.col("company_id"))
+    return _with_bills_and_retailer(_cart_facts(tables), tables).withColumns(
+        {
+            "ors": F.when(carts.is_delivered(), copies),
+            "first_order_date": F.col("date_delivered"),
+            "last_order_date": F.col("date_delivered"),
+            "last_deal_date": F.col("last_update"),
+            "price": F.col("price") * copies,
+            "discount": F.col("discount") * copies,
+            "least_retailer": retailer,
+            "greatest_retailer": retailer,
+        }
+    )
+
+
+def _combined(aggregates: Aggregates) -> list[Column]:
+    return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+
+
+def _finish_totals(totals: DataFrame) -> DataFrame:
+    dates = ("first_order_date", "last_order_date", "last_deal_date")
     return (
-        carts.with_product_incidence(_last_carts(tables), tables)
-        .join(carts.coupon_per_cart(tables), "cart_id", "left")
-        .join(ratings, ["cart_id", "shopper_id"], "left")
-        .join(carts.retailers(tables), "shop_id", "left")
-        .withColumns(
-            {
-                "last_not_otd": delivered & F.col("delayed"),
-                "last_order_incidence": delivered & incident,
-                "last_with_markup": F.when(delivered, markup),
-            }
-        )
+        totals.withColumns({name: midnight_millis(name) for name in dates})
+        .withColumn("multitienda", or_false(F.col("least_retailer") < F.col("greatest_retailer")))
+        .withColumn("gmv", (F.col("price") - F.col("discount")).cast(MONEY))
+        .withColumn("avg_cart", F.try_divide("gmv", "ors").cast(MONEY))
     )
 
 
-def _last_carts(tables: Tables) -> DataFrame:
+def _last_carts(
+    facts: DataFrame, tables: Tables, carried: Sequence[str], totals: Aggregates
+) -> DataFrame:
     """Reduce carts to one row per user and address, locate those, and reduce them per user."""
     cart = F.struct(
         delivery_recency().alias("recency"),
-        "shop_id",
-        "shopper_id",
-        "device_method",
-        or_false(~carts.is_on_time() | carts.was_rescheduled()).alias("delayed"),
-        carts.has_complaint().alias("complained"),
+        *("shop_id", "shopper_id", "device_method", "delayed", "complained", *carried),
     )
     outcome = F.struct(expected_recency(), (F.col("status") == "canceled").alias("canceled"))
+    over_all_carts = _combined({"outcome": F.max, "express": F.bool_or, **totals})
     per_address = (
-        carts.live_carts(tables)
+        facts.withColumn("outcome", outcome)
         .groupBy("user_id", "postalcode_id")
-        .agg(
-            F.max(cart).alias("cart"),
-            F.max(outcome).alias("outcome"),
-            F.bool_or(carts.is_express()).alias("express"),
-        )
+        .agg(F.max(cart).alias("cart"), *over_all_carts)
     )
     return (
         locate(per_address, tables)
         .groupBy("user_id")
         .agg(
             F.max(F.struct("cart.*", "city", "postal_code")).alias("last"),
-            F.max("outcome")["canceled"].alias("last_canceled"),
             F.bool_or("serviceable").alias("service_available"),
-            or_false(F.bool_or("express")).alias("express"),
+            *over_all_carts,
         )
+        .withColumns({"last_canceled": F.col("outcome.canceled"), "express": or_false("express")})
         .select("*", "last.*", "last.recency.cart_id", "last.recency.delivered")
-        .drop("last", "recency")
+        .drop("last", "recency", "outcome")
+    )
+
+
+def _describe_last_order(last: DataFrame, tables: Tables) -> DataFrame:
+    delivered = F.col("delivered")
+    incident = F.col("complained") | F.col("has_product_incidence")
+    markup = ~F.col("company_name").isin(*RETAILERS_WITHOUT_MARKUP)
+    return (
+        carts.with_product_incidence(last, tables)
+        .join(carts.coupon_per_cart(tables), "cart_id", "left")
+        .withColumns(
+            {
+                "last_not_otd": delivered & F.col("delayed"),
+                "last_order_incidence": delivered & incident,
+                "last_with_markup": F.when(delivered, markup),
+            }
+        )
     )
 
 

@@ -1,6 +1,8 @@
 """Writing the feeds as files for the CRM to pick up."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from basketline.plans.crm.abandoned import PICTURE_BASE, abandoned_carts
 from basketline.plans.crm.modes import Mode
 from basketline.plans.crm.orders import delivered_orders, orders_changed_since
 from basketline.plans.crm.profiles import customer_profiles
-from basketline.scratch import new_folder
+from basketline.scratch import materialize, new_folder
 from basketline.session import in_parallel
 from basketline.sources.delimited import read_delimited, write_delimited
 from basketline.sources.tables import Tables
@@ -34,10 +36,17 @@ def export_feeds(
     the records and customers per feed, counted in the written files.
     """
     tables, mode = Tables(spark, data_dir), Mode(mode)
-    target = target or new_folder(spark, "feeds")
+    abandoned = partial(abandoned_carts, tables, as_of, mode, picture_base)
+    return _export(tables, target or new_folder(spark, "feeds"), mode, as_of, abandoned)
+
+
+def _export(
+    tables: Tables, target: str, mode: Mode, as_of: datetime, abandoned: Callable[[], DataFrame]
+) -> DataFrame:
+    spark = tables.spark
     feeds = {
         "carts_data": lambda: delivered_orders(tables, as_of, mode),
-        "abandoned_carts_data": lambda: abandoned_carts(tables, as_of, mode, picture_base),
+        "abandoned_carts_data": abandoned,
         "users_data": lambda: customer_profiles(tables, as_of, mode),
     }
 
@@ -58,10 +67,15 @@ def export_crm_feeds(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Export the three CRM feeds in every mode, each mode to its own folder under ``target``."""
-    target = target or new_folder(spark, "feeds")
+    tables, target = Tables(spark, data_dir), target or new_folder(spark, "feeds")
+    # Only the incremental mode has abandoned carts of its own.
+    shared = materialize(abandoned_carts(tables, as_of, Mode.ALL))
 
     def export(mode: Mode) -> DataFrame:
-        return export_feeds(spark, data_dir, f"{target}/{mode}", mode, as_of)
+        def abandoned() -> DataFrame:
+            return abandoned_carts(tables, as_of, mode) if mode is Mode.INCREMENTAL else shared
+
+        return _export(tables, f"{target}/{mode}", mode, as_of, abandoned)
 
     return union_all(in_parallel(spark, export, Mode))
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from basketline.clock import DAY, DEFAULT_AS_OF, HOUR, cutoff
 from basketline.functions.amounts import MONEY, or_zero
 from basketline.functions.times import midnight_millis
-from basketline.operators.joins import lookup
+from basketline.operators.repeats import repeat_rows
 from basketline.plans import carts
 from basketline.plans.crm.contacts import contactable_users
 from basketline.plans.crm.geography import addresses
-from basketline.plans.crm.history import with_shopper_bills
 from basketline.plans.crm.modes import Mode, changed_since
+from basketline.scratch import materialize
 from basketline.sources.tables import Tables
 
 # Per mode: seconds to look back, and what the cutoff is floored to.
@@ -47,14 +47,28 @@ def with_place_and_retailer(orders: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _once_per_bill(orders: DataFrame, tables: Tables) -> DataFrame:
+    """Repeat each order with the ``rating`` of each bill of its shopper, or keep it once.
+
+    Bills come as counts per rating, so orders are multiplied only after their last shuffle.
+    """
+    counts = tables["shopper_bills"].groupBy("cart_id", "shopper_id", "rating").count()
+    bills = materialize(counts.toDF("billed_cart", "biller", "rating", "bills"))
+    # As a second join key, the shopper would keep this join from sharing the coupon's shuffle.
+    same_shopper = F.col("biller").between(F.col("shopper_id"), F.col("shopper_id"))
+    billed = orders.join(bills, (F.col("cart_id") == F.col("billed_cart")) & same_shopper, "left")
+    (most,) = bills.agg(F.max("bills")).first()
+    return repeat_rows(billed, F.coalesce("bills", F.lit(1)), most or 1)
+
+
 def orders_changed_since(tables: Tables, since: int | None) -> DataFrame:
     """The order feed for carts updated or delivered from an epoch second on, or for all."""
     if since is not None:
         changed = carts.is_delivered() & changed_since(since, "last_update", "date_delivered")
         tables = carts.narrowed_to(tables, tables["carts"].where(changed))
-    orders = priced_orders(with_shopper_bills(carts.delivered_carts(tables), tables), tables)
-    with_coupon = lookup(orders, carts.coupon_per_cart(tables), ["cart_id"])
-    return with_place_and_retailer(with_coupon, tables).select(
+    orders = with_place_and_retailer(priced_orders(carts.delivered_carts(tables), tables), tables)
+    with_coupon = orders.join(carts.coupon_per_cart(tables), "cart_id", "left")
+    return _once_per_bill(with_coupon, tables).select(
         "cart_id",
         "user_id",
         "postal_code",

@@ -10,12 +10,12 @@ from basketline.functions.amounts import or_false, or_zero
 from basketline.functions.contacts import full_name
 from basketline.functions.times import midnight_millis
 from basketline.operators.joins import splittable
-from basketline.plans.carts import live_carts, narrowed_to, personal_coupons
+from basketline.plans.carts import live_carts, personal_coupons, with_details_of
 from basketline.plans.crm import customers
 from basketline.plans.crm.contacts import contactable_users
 from basketline.plans.crm.modes import Mode, changed_since
 from basketline.plans.crm.referrals import latest_referrals
-from basketline.scratch import materialize
+from basketline.scratch import materialize, materialize_selection
 from basketline.sources.tables import Tables
 
 # The columns that the CRM imports, in its order.
@@ -40,13 +40,13 @@ def customer_profiles(tables: Tables, as_of: datetime, mode: Mode) -> DataFrame:
     """The profile feed. A mode selects customers; their figures always span the whole history."""
     referrals = latest_referrals(tables, as_of)
     if mode is not Mode.ALL:
-        tables = _of_changed_customers(tables, referrals, as_of, mode)
+        changed = _changed_customers(tables, referrals, as_of, mode)
+        tables, referrals = _of_customers(tables, changed), changed
 
     users = contactable_users(tables)
     satisfied = customers.satisfied_customers(tables).withColumn("last_rating_5", F.lit(True))
     profiles = (
-        users.join(customers.lifetime_totals(tables), "user_id", "left")
-        .join(customers.last_orders(tables), "user_id", "left")
+        users.join(customers.order_summaries(tables), "user_id", "left")
         .join(referrals, "user_id", "left")
         .join(satisfied, "user_id", "left")
         .withColumns(
@@ -61,10 +61,10 @@ def customer_profiles(tables: Tables, as_of: datetime, mode: Mode) -> DataFrame:
     return _with_wallets(profiles, users, personal_coupons(tables)).select(*PROFILE_COLUMNS)
 
 
-def _of_changed_customers(
+def _changed_customers(
     tables: Tables, referrals: DataFrame, as_of: datetime, mode: Mode
-) -> Tables:
-    """Narrow users and carts to the customers with recent activity, before any summing up."""
+) -> DataFrame:
+    """The ``user_id`` of each customer with recent activity, and their referral date, if any."""
     back, floor = LOOKBACKS[mode]
     since, since_hour = cutoff(as_of, back, floor), cutoff(as_of, back, HOUR)
 
@@ -72,19 +72,24 @@ def _of_changed_customers(
         changed_since(since, "date_registered") | changed_since(since_hour, "last_access")
     )
     shopping = live_carts(tables).where(changed_since(since, "last_update", "date_delivered"))
-    referring = referrals.where(changed_since(since_hour * 1_000, "date_mgm"))
-    changed = materialize(
-        shopping.select("user_id")
-        .union(referring.select("user_id"))
-        .union(seen.select("id"))
-        .distinct()
-    )
-    their_carts = tables["carts"].join(changed, "user_id", "left_semi")
-    return narrowed_to(tables, their_carts).replacing(
-        app_users=tables["app_users"].join(changed.toDF("id"), "id", "left_semi")
+    active = shopping.select("user_id").union(seen.select("id")).withColumn("active", F.lit(True))
+    return materialize(
+        active.unionByName(referrals, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.bool_or("active").alias("active"), F.max("date_mgm").alias("date_mgm"))
+        .where(F.col("active") | changed_since(since_hour * 1_000, "date_mgm"))
+        .drop("active")
     )
 
 
+def _of_customers(tables: Tables, chosen: DataFrame) -> Tables:
+    """Narrow the tables to some customers before any summing up. Only cart ids are written."""
+    their_carts = tables["carts"].join(chosen, "user_id", "left_semi")
+    cart_ids = materialize_selection(their_carts.select("id"))
+    users = tables["app_users"].join(chosen.select(F.col("user_id").alias("id")), "id", "left_semi")
+    return with_details_of(tables, cart_ids).replacing(carts=their_carts, app_users=users)
+
+
 def _with_wallets(profiles: DataFrame, users: DataFrame, coupons: DataFrame) -> DataFrame:
     """Repeat a profile per personal coupon. Customers without a cart or a coupon get a blank one.
 
