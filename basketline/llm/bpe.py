@@ -174,10 +174,11 @@ class Codec:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        spellings: dict[int, bytes] = {
-            number: token.translate(_BYTE_OF_LETTER).encode("latin-1") if decoder else token.encode()
-            for token, number in ids.items()
-        } | {number: token.encode() for token, number in self._added.items()}
+        def spelling(token: str) -> bytes:
+            return token.translate(_BYTE_OF_LETTER).encode("latin-1") if decoder else token.encode()
+
+        spellings = {number: spelling(token) for token, number in ids.items()}
+        spellings |= {number: token.encode() for token, number in self._added.items()}
         self._known_ids = pa.array(spellings.keys(), pa.int32())
         self._spellings = pa.array(spellings.values(), pa.binary())
         self._joiner = b"" if decoder else b" "

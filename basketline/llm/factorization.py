@@ -26,8 +26,8 @@ class FeatureSets:
 
     def sum_by_row(self, per_feature: np.ndarray) -> np.ndarray:
         """For each line of values by feature, their sums over each set."""
-        count = len(self.sizes)
-        return np.stack([np.bincount(self.rows, line[self.features], count) for line in per_feature])
+        entries = (line[self.features] for line in per_feature)
+        return np.stack([np.bincount(self.rows, line, len(self.sizes)) for line in entries])
 
     def sum_by_feature(self, per_row: np.ndarray, count: int) -> np.ndarray:
         """For each line of values by set, their sums over the sets that hold each feature."""
@@ -48,8 +48,8 @@ class FactorizationMachine:
 
     def _forward(self, sets: FeatureSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         squares = (self.factors**2).sum(axis=0)
-        linear, own_pairs, *summed = sets.sum_by_row(np.vstack([self.weights, squares, self.factors]))
-        summed = np.reshape(summed, (len(self.factors), len(linear)))
+        sums = sets.sum_by_row(np.vstack([self.weights, squares, self.factors]))
+        linear, own_pairs, summed = sums[0], sums[1], sums[2:]
         # Pairs grow with the square of a set's size, and would drown the weights of a long text.
         scale = 1 / np.maximum(sets.sizes - 1, 1)
         odds = self.bias + linear + scale * ((summed**2).sum(axis=0) - own_pairs) / 2

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.llm.batches import total_counts
-from basketline.llm.expressions import indexes
-from basketline.scratch import materialize
+from basketline.operators.joins import join_in_tiles
 
 _BITS = 64
 # Exact value counts are kept for pieces of a partition that have at most this many bits.
@@ -27,15 +26,16 @@ _PIECE_BITS = 12
 # Shuffling one probe costs about as much as verifying this many candidates.
 _PROBE_COST = 20
 _PROBES_PER_BATCH = 1 << 18
-# A bucket with more fingerprints is cut into tiles that different tasks verify.
-_TILE_SIZE = 256
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, parts: int | None = None) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, parts: int | None = None
+) -> DataFrame:
     """The pairs ``a`` < ``b`` of distinct ``fingerprint`` values within ``max_distance`` bits.
 
     A pair is listed once per partition that finds it. ``parts``, the number of partitions, is by
-    default the cheapest for the number of fingerprints: fewer and wider as they grow.
+    default the cheapest for the number of fingerprints: fewer and wider as they grow. The
+    candidates of a crowded bucket are verified in tiles, by many tasks.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"The distance must be from 0 to {_BITS - 1} bits.")
@@ -50,14 +50,15 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, parts: int | None
             costs = np.stack([partition.costs(queries, total) for partition in partitions])
             for part, thresholds in enumerate(allocate_thresholds(costs)):
                 for threshold in np.unique(thresholds[thresholds >= 0]):
-                    yield from partitions[part].probes(part, queries[thresholds == threshold], threshold)
+                    probing = queries[thresholds == threshold]
+                    yield from partitions[part].probes(part, probing, threshold)
 
     probes = fingerprints.mapInArrow(probe, "a bigint, part int, key bigint")
-    keys = [F.col("fingerprint").bitwiseAND(int(_mask(bits))) for bits in groups]
-    index = fingerprints.select("fingerprint", F.posexplode(F.array(*keys))).toDF("b", "part", "key")
+    keys = F.array(*(F.col("fingerprint").bitwiseAND(int(_mask(bits))) for bits in groups))
+    index = fingerprints.select("fingerprint", F.posexplode(keys)).toDF("b", "part", "key")
     a, b = F.col("a"), F.col("b")
     verified = (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)
-    return _join_in_tiles(probes, index).where(verified).select(a, b)
+    return join_in_tiles(probes, index, ["part", "key"]).where(verified).select(a, b)
 
 
 def group_correlated_bits(correlation: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -136,7 +137,8 @@ class _Partition:
         """For each query, every key that differs from its own in ``threshold`` bits or fewer."""
         choices = (combinations(self.bits, count) for count in range(threshold + 1))
         flips = np.array([_mask(bits) for chosen in choices for bits in chosen])
-        for some in np.array_split(queries, math.ceil(queries.size * flips.size / _PROBES_PER_BATCH)):
+        batches = math.ceil(queries.size * flips.size / _PROBES_PER_BATCH)
+        for some in np.array_split(queries, batches):
             keys = ((some & _mask(self.bits))[:, None] ^ flips).ravel()
             parts = np.full(len(keys), part, np.int32)
             yield pa.record_batch({"a": some.repeat(len(flips)), "part": parts, "key": keys})
@@ -201,14 +203,3 @@ def _with_value_counts(
     counts = total_counts(fingerprints, len(pieces) * len(values), count_values)
     shares = map(by_distance, counts.reshape(len(pieces), -1))
     return [_Partition(bits, [next(shares) for _ in _pieces(bits)]) for bits in groups]
-
-
-def _join_in_tiles(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Join on ``part`` and ``key``. A probe of a crowded bucket goes to each of its tiles."""
-    bucket = ["part", "key"]
-    sizes = index.groupBy(bucket).agg(F.ceil(F.count("*") / _TILE_SIZE).alias("tiles"))
-    crowded = materialize(sizes.where("tiles > 1"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    index = index.join(crowded, bucket, "left").withColumn("tile", F.pmod(F.xxhash64("b"), tiles))
-    probes = probes.join(crowded, bucket, "left").withColumn("tile", F.explode(indexes(tiles)))
-    return probes.drop("tiles").join(index.drop("tiles"), [*bucket, "tile"])

@@ -79,7 +79,8 @@ SENTENCES = {
     "GnuDetails": "see the gnu .{0,10}general public license for more details",
     "GnuCopy": "you should have received a copy of the gnu",
     "NoLiability": "in no event shall .{1,120} be liable for any",
-    "PublicDomain": r"(?<!\bnot )\b(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
+    "PublicDomain": r"(?<!\bnot )\b(?:released|placed|dedicated|is) (?:in|into|to)"
+    " the public domain",
     "AllRightsReserved": r"\ball rights reserved\b",
     "Copyright": "^(?:copyright )+(?:c )?[0-9]{4}",
 }

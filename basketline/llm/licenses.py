@@ -40,7 +40,7 @@ def scan_licenses(
     """Add ``sentence_ids``, the legal sentences of ``text`` in order, and its sorted ``licenses``.
 
     A sentence with one of the ``legal_words`` is normalized and gets the identifier of the first of
-    the ``sentences`` found in it, or else ``Unknown``, which marks it for review. ``rules`` name the
+    the ``sentences`` found in it, or else ``Unknown``, for a person to look at. ``rules`` name the
     licence of a sequence of identifiers; other sentences in between break the sequence. Case,
     punctuation, comment markers and line wrapping do not matter. Of a sentence that offers several
     licences, the first counts.

@@ -72,9 +72,10 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 1
     runs = materialize(matches.select("doc", F.inline(rule.extend(F.col("around"), F.col("at")))))
     place, same_run = F.struct("doc", "first"), ["run_hash", "run_chars"]
     origins = runs.groupBy(same_run).agg(F.min(place).alias("origin"), F.count("*").alias("seen"))
-    later = lookup(runs, origins.where("seen > 1"), same_run, "inner").where(place > F.col("origin"))
     removals = (
-        later.select("doc", F.explode(F.sequence("first", "last")).alias("number"))
+        lookup(runs, origins.where("seen > 1"), same_run, "inner")
+        .where(place > F.col("origin"))
+        .select("doc", F.explode(F.sequence("first", "last")).alias("number"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("number")).alias("removed"))
     )

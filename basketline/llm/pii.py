@@ -263,11 +263,8 @@ def redact(found: DataFrame) -> DataFrame:
         covered = running(F.array_prepend(spans["end"], 0), F.greatest)
         return F.array_join(F.transform(covered, up_to_span), "")
 
-    by_start = F.transform(
-        "spans", lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")))
-    )
     parts = F.struct(
-        F.sort_array(by_start).alias("spans"),
+        F.sort_array(F.arrays_zip("spans.start", "spans.end", "spans.kind")).alias("spans"),
         F.encode(whole_text(), "UTF-32").alias("wide"),
         F.length(whole_text()).alias("chars"),
     )

@@ -68,11 +68,12 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens`` of ``text`` and ``section_tokens``, the count for each of its ``sections``.
 
-    ``sections`` is an array of structs with ``start`` and exclusive ``end``, in code points. A token
-    that overlaps several sections goes to one: by ``rule``, to that with the ``largest_overlap``
-    (the first on a tie), or the ``first`` or ``last`` listed. ``n_crossing_tokens`` counts those
-    tokens, and ``n_outside_tokens`` those in no section. The latter and ``section_tokens`` add up
-    to ``n_tokens``. No special token is added, and nothing is truncated.
+    ``sections`` is an array of structs with ``start`` and exclusive ``end``, in code points. A
+    token that overlaps several sections goes to one: by ``rule``, to that with the
+    ``largest_overlap`` (the first on a tie), or the ``first`` or ``last`` listed.
+    ``n_crossing_tokens`` counts those tokens, and ``n_outside_tokens`` those in no section. The
+    latter and ``section_tokens`` add up to ``n_tokens``. No special token is added, and nothing is
+    truncated.
 
     Every row is treated on its own, repeated or not. Null and empty texts have no tokens. Null
     ``sections`` are none; a section with a null bound is empty, and all end with the text.

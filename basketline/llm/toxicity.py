@@ -91,7 +91,9 @@ def fit_toxicity(
     return ToxicityModel(terms, FactorizationMachine.fit(features, targets, len(terms), rank))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add the ``score`` of ``text`` and ``predicted``, 1 from ``threshold`` up and else 0.
 
     Every row is treated on its own, repeated or not, and no other column is read. Null and empty
