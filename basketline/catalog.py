@@ -1,28 +1,37 @@
-"""The list of jobs: every public function whose first parameters are ``spark, data_dir``."""
+"""The jobs of this package and the tables that they maintain."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
 from basketline import plans, streaming
+from basketline.plans.sync.reports import DATASETS
+from basketline.sources.store import Table
 
 Job = Callable[..., DataFrame]
 
 
+def _members() -> Iterator[tuple[str, object]]:
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            yield from inspect.getmembers(importlib.import_module(found.name))
+
+
 def jobs() -> dict[str, Job]:
-    """All batch and streaming jobs by name."""
-    modules = [
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
+    """By name, every public function whose first parameters are ``spark, data_dir``."""
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        name: member
+        for name, member in _members()
+        if inspect.isfunction(member)
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def maintained_tables() -> dict[str, Table]:
+    """By name, every table that a job module declares, alone or as that of a report dataset."""
+    declared = [member for _, member in _members() if isinstance(member, Table)]
+    return {table.name: table for table in (*declared, *(dataset.table for dataset in DATASETS))}

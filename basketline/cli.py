@@ -18,11 +18,12 @@ _REQUIRED_OPTIONS = ("as_of", "target")
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         for kind, parse in _OPTION_TYPES.items():
-            if parameter.annotation in (kind, kind | None):
+            if parameter.annotation in (kind, kind | None, Sequence[kind]):
                 required = parameter.name in _REQUIRED_OPTIONS
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
                     type=parse,
+                    nargs="+" if parameter.annotation == Sequence[kind] else None,
                     default=parameter.default,
                     required=required,
                     help=None if required else "default: %(default)s",

@@ -20,16 +20,19 @@ def per_run(rows: DataFrame, aggregate: Column) -> dict:
     return {_EPOCH + timedelta(microseconds=micros): value for micros, value in sorted(values)}
 
 
+def rows_per_run(rows: DataFrame) -> dict[datetime, int]:
+    """The number of rows of each run, oldest run first."""
+    return per_run(rows, F.count("*"))
+
+
 def run_times(rows: DataFrame) -> list[datetime]:
     """The runs that have rows, oldest first."""
-    return list(per_run(rows, F.count("*")))
+    return list(rows_per_run(rows))
 
 
-def after_run(rows: DataFrame, last_applied: str | None) -> DataFrame:
-    """The rows of runs after the ISO time ``last_applied``; all of them if none was applied."""
-    if last_applied is None:
-        return rows
-    return rows.where(F.col(RUN) > datetime.fromisoformat(last_applied))
+def after_run(rows: DataFrame, last_applied: datetime | None) -> DataFrame:
+    """The rows of runs after ``last_applied``; all of them if none was applied."""
+    return rows if last_applied is None else rows.where(F.col(RUN) > last_applied)
 
 
 def as_earliest_run(stored: DataFrame) -> DataFrame:

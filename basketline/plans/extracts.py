@@ -1,6 +1,7 @@
-"""Ad hoc extracts: any SQL over the input tables, and support conversations by filter."""
+"""Ad hoc extracts: SQL over the input and loaded tables, and support conversations by filter."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from threading import Lock
@@ -8,9 +9,12 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketline.operators.columns import flatten
+from basketline.catalog import maintained_tables
+from basketline.operators.columns import flatten, union_all
 from basketline.sources.endpoints import CONVERSATIONS
+from basketline.sources.folders import list_names
 from basketline.sources.pages import latest_records
+from basketline.sources.store import Store, Table
 from basketline.sources.tables import Tables
 
 # View names are shared by a whole session, so a query has to bind them before the next one does.
@@ -26,6 +30,22 @@ CARTS_BY_RETAILER_AND_STATUS = """
     FROM carts LEFT JOIN shops ON shops.id = carts.shop_id
     GROUP BY shops.company_name, carts.status
 """
+DAILY_ACTIVITY = """
+    SELECT
+        activity_date,
+        count_if(kind = 'call') AS calls,
+        count_if(kind = 'conversation') AS conversations,
+        count_if(status IN ('active', 'pending')) AS open_conversations,
+        count_if(kind = 'email') AS email_events,
+        coalesce(sum(sessions), 0) AS web_sessions
+    FROM (
+        SELECT 'call', date(started_at), NULL, NULL FROM calls
+        UNION ALL SELECT 'conversation', date(user_updated_at), status, NULL FROM conversations
+        UNION ALL SELECT 'email', date(created), NULL, NULL FROM events
+        UNION ALL SELECT 'web', event_date, NULL, sessions FROM web_analytics
+    ) AS activity(kind, activity_date, status, sessions)
+    GROUP BY activity_date
+"""
 
 
 @dataclass(frozen=True)
@@ -60,21 +80,64 @@ STANDING_REQUESTS = {
 }
 
 
+def loaded_tables(spark: SparkSession, targets: Sequence[str]) -> dict[str, DataFrame]:
+    """The tables that jobs maintain in ``targets``, by name and as last committed.
+
+    Tables of one name in several targets, such as the quarantines, are put together.
+    """
+    declared, found = maintained_tables(), defaultdict(list)
+    for target in dict.fromkeys(targets):
+        if not list_names(spark, target):
+            raise FileNotFoundError(target)
+        store = Store(spark, target)
+        for name in store.table_names():
+            # Only the files know the columns of a table that was copied from another database.
+            found[name].append(store.read(declared.get(name, Table(name, schema=""))))
+    return {name: union_all(parts) for name, parts in found.items()}
+
+
+def answer(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of Spark SQL text in which ``tables`` go by their names, for this query only."""
+    with _VIEW_NAMES:
+        try:
+            for name, rows in tables.items():
+                rows.createOrReplaceTempView(name)
+            return spark.sql(query)
+        finally:
+            for name in tables:
+                spark.catalog.dropTempView(name)
+
+
 def warehouse_sql_extract(
-    spark: SparkSession, data_dir: str, query: str = CARTS_BY_RETAILER_AND_STATUS
+    spark: SparkSession,
+    data_dir: str,
+    query: str = CARTS_BY_RETAILER_AND_STATUS,
+    targets: Sequence[str] = (),
 ) -> DataFrame:
-    """Answer Spark SQL text over the input tables by name. A faulty query raises its error."""
-    with _VIEW_NAMES:
-        Tables(spark, data_dir).register_views()
-        return spark.sql(query)
+    """Answer Spark SQL text over the input tables, and those loaded into ``targets``, by name.
+
+    A faulty query raises its error.
+    """
+    return answer(spark, query, Tables(spark, data_dir).present() | loaded_tables(spark, targets))
 
 
 def conversations_by_filter(
     spark: SparkSession,
     data_dir: str,
     requests: Mapping[str, ConversationFilter] = STANDING_REQUESTS,
+    *,
+    month: int | None = None,
+    year: int | None = None,
+    mailbox: int | None = None,
+    status: str | None = None,
+    date_field: str = ConversationFilter.date_field,
 ) -> DataFrame:
-    """Answer named requests for support conversations, in their latest state, in one pass."""
+    """Answer named requests for support conversations, in their latest state, in one pass.
+
+    Any of ``month``, ``year``, ``mailbox`` and ``status`` replaces them by one request, ``ad_hoc``.
+    """
+    if any(option is not None for option in (month, year, mailbox, status)):
+        requests = {"ad_hoc": ConversationFilter(month, year, mailbox, status, date_field)}
     endpoint = CONVERSATIONS.only("mailboxId", "status", "subject", "userUpdatedAt", "modifiedAt")
     matched = F.array(*(F.when(request.matches(), name) for name, request in requests.items()))
     answers = latest_records(Tables(spark, data_dir)["api_pages"], endpoint).select(

@@ -1,13 +1,17 @@
-"""A check of whether the email polls overlap enough."""
+"""Checks of whether the email polls catch all events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketline.functions.amounts import or_false
+from basketline.functions.amounts import or_false, or_zero
 from basketline.operators.runs import RUN
-from basketline.plans.sync.emails import POLLED_EVENT_KEY, poll_cursor
+from basketline.plans.sync.campaign_details import load_campaign_details
+from basketline.plans.sync.emails import POLLED_EVENT_KEY, poll_cursor, sync_email_marketing
 from basketline.sources.tables import Tables
 
+# The events that the email service tallies, each under its name in lower case.
+TALLIED_EVENTS = ("SENT", "DELIVERED", "BOUNCE", "OPEN", "CLICK", "UNSUBSCRIBE", "SPAMREPORT")
+
 
 def email_poll_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: its cursor, and how many of its events were known, too late for it, or new."""
@@ -29,3 +33,37 @@ def email_poll_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     polls = polled.groupBy(RUN).agg(cursor.alias("cursor_millis"), F.count("*").alias("row_count"))
     return polls.join(events, RUN, "left").fillna(0, events.drop(RUN).columns)
+
+
+def campaign_counter_reconciliation(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Per campaign and event type, where the service's own tally and the stored events disagree.
+
+    The email tables in ``target`` are brought up to date first. ``stored`` counts distinct times
+    and recipients up to the lookup that ``reported`` the tally. ``missing`` is the difference, and
+    is negative if more events are stored than reported.
+    """
+    details = load_campaign_details(spark, data_dir, target).dropna(subset="counters")
+    key = ["email_campaign_id", "type"]
+    stored = (
+        sync_email_marketing(spark, data_dir, target)
+        .where(F.col("type").isin(*TALLIED_EVENTS))
+        .join(details.select("email_campaign_id", "details_at"), "email_campaign_id")
+        .where(F.col("created") <= F.col("details_at"))
+        .groupBy(*key)
+        .agg(F.count_distinct("created", "recipient").alias("stored"))
+    )
+
+    def tally(kind: str) -> Column:
+        reported = or_zero(F.col("tallies")[kind.lower()])
+        return F.struct(F.lit(kind).alias("type"), reported.alias("reported"))
+
+    return (
+        details.withColumn("tallies", F.from_json("counters", "map<string, bigint>"))
+        .select("email_campaign_id", F.inline(F.array(*map(tally, TALLIED_EVENTS))))
+        .join(stored, key, "left")
+        .withColumn("stored", or_zero("stored"))
+        .withColumn("missing", F.col("reported") - F.col("stored"))
+        .where(F.col("missing") != 0)
+    )

@@ -1,4 +1,4 @@
-"""The state of the support desk's backlog."""
+"""The state of the support desk's backlog, and how its conversations came to it."""
 
 from datetime import datetime
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.clock import DAY, DEFAULT_AS_OF, epoch_seconds
+from basketline.operators.ranking import latest_per_key, rank_within
 from basketline.plans.sync import support
+from basketline.scratch import materialize
 from basketline.sources import endpoints
-from basketline.sources.pages import Extract
+from basketline.sources.pages import FETCH_ORDER, Extract, all_records
 from basketline.sources.tables import Tables
 
 
@@ -47,3 +49,42 @@ def support_backlog_age(
         "over_7_days",
         "oldest_waiting_since",
     )
+
+
+def conversation_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that each support conversation spent in one status, as all polls reported it.
+
+    The sync keeps only the latest status. A period lasts until the next begins; the last has no
+    end. A null status is a status of its own.
+    """
+    endpoint = endpoints.CONVERSATIONS.only("status", "modifiedAt")
+    records = all_records(Tables(spark, data_dir)["api_pages"], endpoint)
+    moment = ["id", "modifiedAt"]
+    reported = latest_per_key(records.dropna(subset=moment), moment, FETCH_ORDER).select(
+        "id", "status", F.col("modifiedAt").alias("valid_from")
+    )
+    changed = F.isnull("other") | ~F.col("status").eqNullSafe(F.col("other.status"))
+    starts = _with_neighbour(reported, -1).where(changed).select(*reported.columns)
+    valid_to = F.col("other.valid_from")
+    return _with_neighbour(starts, 1).select(
+        "id",
+        F.col("position").cast("int").alias("period_no"),
+        "status",
+        "valid_from",
+        valid_to.alias("valid_to"),
+        (F.unix_seconds(valid_to) - F.unix_seconds("valid_from")).alias("seconds"),
+    )
+
+
+def _with_neighbour(states: DataFrame, step: int) -> DataFrame:
+    """Add each state's ``position`` in time, and the ``other`` state that is ``step`` further on.
+
+    Unlike a window, joining on positions spreads a conversation with very many states.
+    """
+    numbered = rank_within(materialize(states), ["id"], F.col("valid_from"), "position")
+    others = numbered.select(
+        "id",
+        (F.col("position") - step).alias("position"),
+        F.struct("status", "valid_from").alias("other"),
+    )
+    return numbered.join(others, ["id", "position"], "left")

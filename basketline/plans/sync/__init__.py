@@ -2,4 +2,5 @@
 
 Each job takes a ``target`` folder, loads whatever that folder has not seen yet and commits its
 tables together with its progress. Starting a job again, also after a failure, is always safe.
+Input may land late or in pieces: the tables end up as if it had all been there at the first start.
 """

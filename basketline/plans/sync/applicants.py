@@ -7,7 +7,8 @@ from basketline.functions.cells import cell_text, first_record, split_cells, spl
 from basketline.functions.json_text import parse_document
 from basketline.functions.text import translate_value
 from basketline.operators.columns import snake_case
-from basketline.scratch import cached
+from basketline.operators.joins import semi_match
+from basketline.scratch import cached, materialize
 from basketline.sources.landed import FILE_KEY, files_under
 from basketline.sources.store import Store, Table
 from basketline.sources.tables import Tables
@@ -44,30 +45,33 @@ def chosen_exports(landed: DataFrame) -> DataFrame:
 
     The manifest lists exports newest first. While the newest is unfinished, the next one counts.
     """
-    manifest = F.when(F.col("file_path") == MANIFEST_PATH, parse_document("file_text", _MANIFEST))
+    manifests = landed.where(F.col("file_path") == MANIFEST_PATH).select(
+        "account_id", parse_document("file_text", _MANIFEST)["timestamped_exports"].alias("exports")
+    )
     newest, previous = F.get("exports", 0), F.get("exports", 1)
     choice = F.when(newest["state"] == "finished", newest).otherwise(previous)["file_url"]
-    choices = (
-        landed.withColumn("exports", manifest["timestamped_exports"])
+    choices = materialize(
+        manifests.unionByName(landed.select("account_id"), allowMissingColumns=True)
         .groupBy("account_id")
         .agg(F.count("exports").alias("manifests"), F.max(choice).alias("file_path"))
     )
 
+    # A manifest may name any file. The range of the chosen paths reaches the scan of the texts.
+    least, greatest = choices.agg(F.min("file_path"), F.max("file_path")).first()
+    candidates = files_under(landed).where(F.col("file_path").between(least, greatest))
+    exports = _with_header_positions(semi_match(candidates, choices, FILE_KEY))
     reason = (
         F.when(F.col("manifests") == 0, "no_readable_manifest")
         .when(F.isnull("file_path"), "no_manifest_entry")
         .when(F.isnull("positions"), "missing_file")
         .when(F.isnull("file_text"), "incomplete_header")
     )
-    chosen = choices.join(_with_header_positions(files_under(landed)), list(FILE_KEY), "left")
+    chosen = choices.join(exports, list(FILE_KEY), "left")
     return chosen.select(*FILE_KEY, "file_text", "positions", reason.alias("reason"))
 
 
 def _with_header_positions(files: DataFrame) -> DataFrame:
-    """Add the ``positions`` of the ``HEADER_NAMES``. Only files that have them all keep their text.
-
-    A manifest may name any file, and this spares the join the text of all other reports.
-    """
+    """Add the ``positions`` of the ``HEADER_NAMES``. Only files with them all keep their text."""
     positions = F.array(*(F.array_position("header", name) for name in HEADER_NAMES))
     return (
         files.withColumn("header", F.transform(split_cells(first_record("file_text")), cell_text))
@@ -99,14 +103,19 @@ def clean_applicants(exports: DataFrame) -> DataFrame:
     )
 
 
+def replace_applicants(store: Store, landed: DataFrame) -> None:
+    """Write the applicants and the rejected accounts anew. The caller commits."""
+    with cached(chosen_exports(landed)) as exports:
+        store.replace(REJECTED_ACCOUNTS, exports.where(F.col("reason").isNotNull()))
+        store.replace(APPLICANTS, clean_applicants(exports))
+
+
 def sync_applicants(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the applicants table with every account's latest export, cleaned.
 
     Accounts without a usable export are listed, with the reason, in ``rejected_accounts``.
     """
     store = Store(spark, target)
-    with cached(chosen_exports(Tables(spark, data_dir)["landed_files"])) as exports:
-        store.replace(REJECTED_ACCOUNTS, exports.where(F.col("reason").isNotNull()))
-        store.replace(APPLICANTS, clean_applicants(exports))
+    replace_applicants(store, Tables(spark, data_dir)["landed_files"])
     store.commit()
     return store.read(APPLICANTS)

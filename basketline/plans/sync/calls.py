@@ -37,7 +37,7 @@ def merge_calls(store: Store, extract: Extract) -> None:
     store.rewrite(CALLS, outdated, lambda stored: upsert(stored, batch, ["id"]))
 
 
-CALL_SYNC = Sync(CALLS.name, endpoints.CALLS, merge_calls)
+CALL_SYNC = Sync(endpoints.CALLS, merge_calls, (CALLS,))
 
 
 def sync_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,42 +1,54 @@
 """Email marketing: campaigns and their events."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.clock import HOUR
 from basketline.functions.times import from_millis
 from basketline.operators.columns import flatten
-from basketline.operators.joins import from_least_key, lookup, semi_match
+from basketline.operators.joins import lookup, semi_match
 from basketline.operators.merge import missing_rows
 from basketline.operators.ranking import nulls_greatest, rank_within
-from basketline.operators.runs import RUN, after_run, high_water_mark, run_times
+from basketline.operators.runs import RUN, after_run, high_water_mark, rows_per_run
 from basketline.plans.sync.loading import (
+    BAD_LINES,
     HANDLED_FILES,
     Sync,
+    clear,
+    create,
     load_lines,
+    read_since,
     run_syncs,
     unhandled_files,
 )
-from basketline.scratch import materialize
+from basketline.plans.sync.progress import Progress
+from basketline.scratch import cached, materialize
 from basketline.sources.endpoints import MARKETING_EMAILS
-from basketline.sources.landed import FILE_KEY, Layout, files_under, read_report
-from basketline.sources.pages import FETCH_ORDER, Extract, all_records
+from basketline.sources.landed import (
+    FILE_KEY,
+    Layout,
+    bad_lines,
+    files_under,
+    good_lines,
+    read_report,
+)
+from basketline.sources.pages import Extract, all_records
 from basketline.sources.store import Store, Table
 from basketline.sources.tables import Tables
 
-_EMAIL_COLUMNS = """ab boolean, analytics_page_type string, created timestamp, from_name string,
-    name string, id bigint, campaign string, campaign_name string"""
-
-CAMPAIGNS = Table("campaigns", f"{_EMAIL_COLUMNS}, email_campaign_id bigint, run_at timestamp")
-CAMPAIGN_DETAILS = Table(
-    "campaign_details",
-    f"email_campaign_id bigint, {_EMAIL_COLUMNS}, first_seen timestamp, last_seen timestamp",
+CAMPAIGNS = Table(
+    "campaigns",
+    """ab boolean, analytics_page_type string, created timestamp, from_name string, name string,
+    id bigint, campaign string, campaign_name string, email_campaign_id bigint, run_at timestamp""",
 )
 EVENTS = Table(
     "events",
     "created timestamp, id string, recipient string, type string, email_campaign_id bigint",
-    partition="trunc(created, 'month')",
+    partition="trunc(created, 'week')",
 )
+RECOVERED_EVENTS = Table("recovered_events", EVENTS.schema)
 
 # What makes two events the same. The service may hand out one event under several ids.
 EVENT_KEY = ("created", "recipient", "type", "email_campaign_id")
@@ -97,46 +109,89 @@ def add_campaigns(store: Store, extract: Extract) -> None:
     store.append(CAMPAIGNS, missing_rows(store.read(CAMPAIGNS), batch, ["email_campaign_id"]))
 
 
-def add_events(store: Store, polled: DataFrame) -> None:
-    """Append what the pending polls bring for the campaigns that were stored by their time."""
-    pending = after_run(polled, store.progress.get(EVENTS.name))
-    runs = run_times(pending)
-    if not runs:
-        return
-    known = store.read(CAMPAIGNS).groupBy("email_campaign_id").agg(F.min(RUN).alias("known_since"))
-    requested = lookup(pending, known, ["email_campaign_id"], "inner").where(
-        F.col(RUN) >= F.col("known_since")
-    )
+CAMPAIGN_SYNC = Sync(MARKETING_EMAILS, add_campaigns, (CAMPAIGNS,))
+
+
+def leftover_files(landed: DataFrame) -> DataFrame:
+    """The event files that a stopped email sync left in the landing folders."""
+    return files_under(landed, LEFTOVER_FOLDER).where(F.col("file_path") != LEFTOVER_CAMPAIGN_FILE)
 
-    newest_month = store.read(EVENTS, store.periods(EVENTS)[-1:])
-    cursor = poll_cursor(requested, newest_month.agg(F.unix_millis(F.max("created"))).first()[0])
-    batch = as_stored_events(requested.where(cursor.isNull() | (F.col("created") >= cursor)))
-    # The overlap can reach into the month before the newest, but no further.
-    overlapped = store.read(EVENTS, store.periods(EVENTS)[-2:])
-    store.append(EVENTS, missing_rows(overlapped, batch, EVENT_KEY))
-    store.progress[EVENTS.name] = runs[-1].isoformat()
-
-
-def merge_campaign_details(store: Store, extract: Extract) -> None:
-    """Give every campaign the details of the record that listed it last."""
-    seen = {"first_seen": F.col(RUN), "last_seen": F.col(RUN)}
-    batch = explode_campaigns(extract.records()).dropna(subset="email_campaign_id")
-    stored = store.read(CAMPAIGN_DETAILS)
-    details = F.struct(*stored.drop("email_campaign_id", "first_seen").columns)
-    merged = (
-        stored.withColumn(RUN, F.col("last_seen"))
-        .unionByName(batch.withColumns(seen), allowMissingColumns=True)
-        .groupBy("email_campaign_id")
-        .agg(
-            F.max_by(details, F.struct(*FETCH_ORDER)).alias("details"),
-            F.min("first_seen").alias("first_seen"),
-        )
-    )
-    store.replace(CAMPAIGN_DETAILS, merged.select("*", "details.*"))
 
+def load_emails(store: Store, tables: Tables, with_leftovers: bool) -> None:
+    """Store the pending runs' campaigns, then their events. The caller commits.
+
+    The events are built anew after late events, files or campaigns, since each run's cursor and
+    the campaigns that it asks for depend on all runs before it.
+    """
+    CAMPAIGN_SYNC.apply(store, tables["api_pages"])
+    polled, files = tables["email_events"], leftover_files(tables["landed_files"])
+    polls, deliveries = rows_per_run(polled), rows_per_run(files) if with_leftovers else {}
+    if not polls and not deliveries:
+        create(store, EVENTS)
+        return
+    listings = tables["api_pages"].where(
+        (F.col("endpoint") == MARKETING_EMAILS.name) & (F.col(RUN) <= max(polls | deliveries))
+    )
+    landed = {"events": polls, "files": deliveries, "pages": rows_per_run(listings)}
+    progress = Progress(store, EVENTS.name, **landed)
+    if not progress.pending:
+        return
 
-CAMPAIGN_SYNC = Sync(CAMPAIGNS.name, MARKETING_EMAILS, add_campaigns)
-DETAIL_SYNC = Sync(CAMPAIGN_DETAILS.name, MARKETING_EMAILS, merge_campaign_details)
+    last_applied = progress.after()
+    if last_applied is None:
+        clear(store, EVENTS)
+    offered = _requested(store, after_run(polled, last_applied))
+    if deliveries:
+        leftovers = _leftover_lines(store, files, anew=last_applied is None)
+        offered = offered.unionByName(leftovers.select(*polled.columns), allowMissingColumns=True)
+    _add_events(store, offered)
+    if last_applied is None and not deliveries and store.periods(RECOVERED_EVENTS):
+        store.append(EVENTS, _missing_events(store, store.read(RECOVERED_EVENTS)))
+    progress.record()
+
+
+def _requested(store: Store, polled: DataFrame) -> DataFrame:
+    """The polled events whose campaign was ``known_since`` their run or earlier."""
+    known = store.read(CAMPAIGNS).groupBy("email_campaign_id").agg(F.min(RUN).alias("known_since"))
+    dated = lookup(polled, known, ["email_campaign_id"], "inner")
+    return dated.where(F.col(RUN) >= F.col("known_since"))
+
+
+def _leftover_lines(store: Store, files: DataFrame, anew: bool) -> DataFrame:
+    """The good lines of all files or of the unhandled ones, which are recorded as handled."""
+    unhandled = materialize(unhandled_files(store, files))
+    chosen = files if anew else semi_match(files, unhandled, FILE_KEY)
+    lines = materialize(read_report(chosen, LEFTOVER_LAYOUT))
+    store.append(BAD_LINES, semi_match(bad_lines(lines), unhandled, FILE_KEY))
+    store.append(HANDLED_FILES, unhandled)
+    return good_lines(lines)
+
+
+def _add_events(store: Store, offered: DataFrame) -> None:
+    """Append the new events. Only polled ones, which have a ``known_since``, face the cursor."""
+    newest_week = store.read(EVENTS, store.periods(EVENTS)[-1:])
+    cursor = poll_cursor(offered, newest_week.agg(F.unix_millis(F.max("created"))).first()[0])
+    taken = F.isnull("known_since") | cursor.isNull() | (F.col("created") >= cursor)
+    with cached(as_stored_events(offered.where(taken)).drop("known_since")) as batch:
+        store.append(EVENTS, _missing_events(store, batch))
+
+
+def _missing_events(store: Store, batch: DataFrame) -> DataFrame:
+    """The batch rows to append. Stored events are read only from the batch's earliest on."""
+    stored = EVENTS.empty(store.spark)
+    if store.periods(EVENTS):
+        earliest = batch.agg(F.unix_millis(F.min("created"))).first()[0]
+        if earliest is not None:
+            start = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=earliest)
+            stored = semi_match(read_since(store, EVENTS, "created", start), batch, EVENT_KEY)
+    return missing_rows(stored, batch, EVENT_KEY)
+
+
+def _synced(spark: SparkSession, data_dir: str, target: str | None, with_leftovers: bool) -> Store:
+    store = Store(spark, target)
+    load_emails(store, Tables(spark, data_dir), with_leftovers)
+    store.commit()
+    return store
 
 
 def sync_email_campaigns(
@@ -148,21 +203,18 @@ def sync_email_campaigns(
 
 def sync_email_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sync the campaigns, then append their new events, re-reading four hours of overlap."""
-    tables, store = Tables(spark, data_dir), Store(spark, target)
-    CAMPAIGN_SYNC.apply(store, tables["api_pages"])
-    add_events(store, tables["email_events"])
-    store.commit()
-    return store.read(EVENTS)
+    return _synced(spark, data_dir, target, with_leftovers=False).read(EVENTS)
 
 
-def load_campaign_details(
+def sync_email_marketing(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Keep one row per campaign with its current details and when it was first and last listed.
+    """The whole email job: campaigns, then polled events and leftover files into one table.
 
-    The campaigns table keeps the first version of each; this one follows renamings.
+    The lines of leftover files are taken whatever their campaign and age, and move the cursor of
+    later polls like any stored event.
     """
-    return run_syncs(Store(spark, target), data_dir, DETAIL_SYNC).read(CAMPAIGN_DETAILS)
+    return _synced(spark, data_dir, target, with_leftovers=True).read(EVENTS)
 
 
 def campaigns_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,25 +230,23 @@ def recover_leftover_event_files(
 ) -> DataFrame:
     """Load the event files that a stopped email sync left behind, without repeating any event.
 
-    Every polled event counts as stored. Instead of copying that history, the events table under
-    ``target`` receives only what the files add to it, and is returned.
+    They go to the events table of ``target``, usually that of ``sync_email_events``. If there is
+    none, it starts with every polled event. Returns the rows that recoveries have added to it.
     """
     tables, store = Tables(spark, data_dir), Store(spark, target)
-    files = files_under(tables["landed_files"], LEFTOVER_FOLDER).where(
-        F.col("file_path") != LEFTOVER_CAMPAIGN_FILE
-    )
-    pending = materialize(unhandled_files(store, files))
+    if EVENTS.name not in store.table_names():
+        store.append(EVENTS, as_stored_events(tables["email_events"]))
 
     def append_missing(lines: DataFrame) -> None:
-        batch = as_stored_events(lines).drop(RUN)
-        polled = as_stored_events(from_least_key(tables["email_events"], lines, "created"))
-        stored = EVENTS.conform(polled).unionByName(store.read(EVENTS))
-        # The history dwarfs the batch, so it is narrowed to the batch's keys before anything else.
-        store.append(EVENTS, missing_rows(semi_match(stored, batch, EVENT_KEY), batch, EVENT_KEY))
+        with cached(_missing_events(store, EVENTS.conform(as_stored_events(lines)))) as added:
+            store.append(EVENTS, added)
+            store.append(RECOVERED_EVENTS, added)
 
+    files = leftover_files(tables["landed_files"])
+    pending = materialize(unhandled_files(store, files))
     if not pending.isEmpty():
         lines = read_report(semi_match(files, pending, FILE_KEY), LEFTOVER_LAYOUT)
         load_lines(store, lines, append_missing)
         store.append(HANDLED_FILES, pending)
-        store.commit()
-    return store.read(EVENTS)
+    store.commit()
+    return store.read(RECOVERED_EVENTS)

@@ -1,6 +1,5 @@
 """What all sync jobs share: finding pending input, noting progress and setting rejects aside."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,16 +9,15 @@ from pyspark.sql import functions as F
 
 from basketline.operators.columns import union_all
 from basketline.operators.joins import anti_match
-from basketline.operators.runs import RUN
+from basketline.operators.runs import after_run, rows_per_run
+from basketline.plans.sync.progress import Progress
 from basketline.scratch import cached
 from basketline.sources.endpoints import Endpoint
 from basketline.sources.landed import FILE_KEY, bad_lines, good_lines
-from basketline.sources.pages import Extract
+from basketline.sources.pages import Extract, parse_pages
 from basketline.sources.store import Store, Table
 from basketline.sources.tables import SCHEMAS, Tables
 
-log = logging.getLogger(__name__)
-
 UNREADABLE_PAGES = Table("unreadable_pages", SCHEMAS["api_pages"])
 BAD_LINES = Table(
     "bad_lines", "account_id bigint, file_path string, line_no int, line_text string, reason string"
@@ -31,36 +29,64 @@ HANDLED_FILES = Table(
 
 @dataclass(frozen=True)
 class Sync:
-    """How an endpoint's runs are loaded. ``name`` labels the progress, the last run applied."""
+    """How an endpoint's runs are merged into ``tables``. The first of those names the progress."""
 
-    name: str
     endpoint: Endpoint
     merge: Callable[[Store, Extract], None]
+    tables: tuple[Table, ...]
+
+    @property
+    def name(self) -> str:
+        return self.tables[0].name
 
     def apply(self, store: Store, pages: DataFrame) -> None:
         """Merge the pending runs and quarantine their unreadable pages. The caller commits.
 
-        A run has to be landed in full before this starts.
+        After late pages, the tables are built anew from all runs.
         """
-        self._warn_of_late_pages(store, pages)
-        extract = Extract.of(pages, self.endpoint, store.progress.get(self.name))
-        if not extract.pages_per_run:
-            return
-        with cached(extract.pages) as parsed:
-            store.append(UNREADABLE_PAGES, parsed.where(F.isnull("records")))
-            self.merge(store, extract)
-        last_run, last_pages = max(extract.pages_per_run.items())
-        store.progress |= {self.name: last_run.isoformat(), f"{self.name}_pages": last_pages}
-
-    def _warn_of_late_pages(self, store: Store, pages: DataFrame) -> None:
-        """Notice a previous start that came too early and merged only part of its last run."""
-        if self.name not in store.progress:
-            return
-        last_run = datetime.fromisoformat(store.progress[self.name])
-        landed = pages.where((F.col("endpoint") == self.endpoint.name) & (F.col(RUN) == last_run))
-        late = landed.count() - store.progress[f"{self.name}_pages"]
-        if late > 0:
-            log.warning("%s lacks %d late pages of the run at %s", self.name, late, last_run)
+        pages = pages.where(F.col("endpoint") == self.endpoint.name)
+        landed = rows_per_run(pages)
+        progress = Progress(store, self.name, pages=landed)
+        if progress.pending:
+            self._merge_pending(store, pages, progress, first_run=min(landed))
+            progress.record()
+        create(store, *self.tables)
+
+    def _merge_pending(
+        self, store: Store, pages: DataFrame, progress: Progress, first_run: datetime
+    ) -> None:
+        last_applied = progress.after()
+        if last_applied is None:
+            clear(store, *self.tables)
+        with cached(parse_pages(after_run(pages, last_applied), self.endpoint)) as parsed:
+            unreadable = parsed.where(F.isnull("records"))
+            if progress.late:
+                known = store.read(UNREADABLE_PAGES)
+                unreadable = anti_match(unreadable, known, ["endpoint", "page_id"])
+            store.append(UNREADABLE_PAGES, unreadable)
+            self.merge(store, Extract(self.endpoint, parsed, None if last_applied else first_run))
+
+
+def create(store: Store, *tables: Table) -> None:
+    """Write the ``tables`` that have had no input yet without rows, so that SQL can name them."""
+    for table in tables:
+        if table.name not in store.table_names():
+            store.append(table, table.empty(store.spark))
+
+
+def clear(store: Store, *tables: Table) -> None:
+    """Empty the ``tables``. Readers see their old rows until the next commit."""
+    for table in tables:
+        if store.periods(table):
+            store.replace(table, table.empty(store.spark))
+
+
+def read_since(store: Store, table: Table, column: str, start: datetime) -> DataFrame:
+    """Read only from ``start`` on in the ``column`` that a table is split by."""
+    periods, day = store.periods(table), int(f"{start:%Y%m%d}")
+    first = max((period for period in periods if period <= day), default=day)
+    recent = store.read(table, [period for period in periods if period >= first])
+    return recent.where(F.col(column) >= start)
 
 
 def run_syncs(store: Store, data_dir: str, *syncs: Sync) -> Store:

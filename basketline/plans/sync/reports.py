@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from basketline.functions.amounts import MONEY, or_false, or_zero, total
 from basketline.operators.columns import union_all
-from basketline.operators.joins import lookup, semi_match
+from basketline.operators.joins import anti_match, lookup, semi_match
 from basketline.operators.merge import latest_month_rows, upsert
 from basketline.operators.runs import RUN, per_run
-from basketline.plans.sync.loading import HANDLED_FILES, load_lines, unhandled_files
+from basketline.plans.sync.loading import (
+    BAD_LINES,
+    HANDLED_FILES,
+    create,
+    load_lines,
+    unhandled_files,
+)
+from basketline.plans.sync.progress import MissingHistoryError
 from basketline.scratch import materialize
 from basketline.session import in_parallel
 from basketline.sources.landed import (
@@ -107,15 +114,18 @@ APP_DATASETS = (
 DATASETS = (*AD_DATASETS, *APP_DATASETS, WEB_ANALYTICS)
 
 
-def route_files(files: DataFrame) -> DataFrame:
-    """Each file's name and run with its ``dataset``, ``selected`` and ``archive_path``."""
+def _with_dataset(files: DataFrame) -> DataFrame:
     path = F.col("file_path")
     matches = [
         F.when(path.startswith(dataset.prefix) & path.contains(dataset.path_contains), dataset.name)
         for dataset in DATASETS
     ]
-    routed = files.select(*FILE_KEY, RUN, F.coalesce(*matches).alias("dataset"))
+    return files.select(*FILE_KEY, RUN, F.coalesce(*matches).alias("dataset"))
 
+
+def route_files(files: DataFrame) -> DataFrame:
+    """Each file's name and run with its ``dataset``, ``selected`` and ``archive_path``."""
+    path, routed = F.col("file_path"), _with_dataset(files)
     delivery = ["account_id", RUN, "dataset"]
     last_files = routed.groupBy(*delivery).agg(F.max(path).alias("last_path"))
     reads_all = F.col("dataset").isin([d.name for d in DATASETS if d.reads_all_files])
@@ -139,26 +149,57 @@ def selected_lines(files: DataFrame, routed: DataFrame, dataset: Dataset) -> Dat
 
 
 def load_reports(store: Store, landed: DataFrame, datasets: Sequence[Dataset]) -> None:
-    """Load the datasets' unhandled files and commit. The landed files are never changed.
+    """Load the datasets' unhandled files. The caller commits; landed files are never changed.
 
     Per account, a run replaces the days that it reports in the month of its newest date. Only the
-    partitions of those days are rewritten, and a dataset without new files is left untouched.
+    partitions of those days are rewritten, and a dataset without new files is left untouched. If a
+    file lands late, its account's rows in its dataset are built anew from all their files.
     """
     routed = route_files(unhandled_files(store, files_under(landed)))
-    pending = materialize(routed.where(F.col("dataset").isin([d.name for d in datasets])))
+    new = materialize(routed.where(F.col("dataset").isin([d.name for d in datasets])))
+    redone = _take_back_overtaken_files(store, landed, new)
+    pending = materialize(route_files(union_all([new, redone]))) if redone else new
     names_by_run = per_run(pending, F.collect_set("dataset"))
-    if not names_by_run:
+    delivered = set().union(*names_by_run.values())
+    create(store, *(dataset.table for dataset in datasets if dataset.name not in delivered))
+    if not delivered:
         return
     recent_files = landed.where(F.col(RUN) >= min(names_by_run))
-    delivered = set().union(*names_by_run.values())
 
     def load(dataset: Dataset) -> None:
+        if redone:
+            _drop_accounts(store, dataset.table, redone.where(F.col("dataset") == dataset.name))
         lines = selected_lines(recent_files, pending, dataset)
         load_lines(store, lines, partial(_refresh_days, store, dataset))
 
     in_parallel(store.spark, load, [dataset for dataset in datasets if dataset.name in delivered])
-    store.append(HANDLED_FILES, pending)
-    store.commit()
+    store.append(HANDLED_FILES, new)
+
+
+def _take_back_overtaken_files(store: Store, landed: DataFrame, new: DataFrame) -> DataFrame | None:
+    """The handled files to load again, if any, whose bad lines leave the quarantine.
+
+    They are all those of an account and dataset with a ``new`` file that is not newer than them.
+    """
+    if not store.periods(HANDLED_FILES):
+        return None
+    scope, handled = ["account_id", "dataset"], _with_dataset(store.read(HANDLED_FILES))
+    last_runs = handled.groupBy(*scope).agg(F.max(RUN).alias("last_run"))
+    late = lookup(new, last_runs, scope, "inner").where(F.col(RUN) <= F.col("last_run"))
+    redone = materialize(semi_match(handled, late, scope))
+    if redone.isEmpty():
+        return None
+    if gone := anti_match(redone, landed, FILE_KEY).first():
+        raise MissingHistoryError(
+            f"Account {gone.account_id} has a late report; restore its file {gone.file_path}."
+        )
+    store.replace(BAD_LINES, anti_match(store.read(BAD_LINES), redone, FILE_KEY))
+    return redone
+
+
+def _drop_accounts(store: Store, table: Table, accounts: DataFrame) -> None:
+    theirs = store.read_matching(table, accounts, "account_id")
+    store.rewrite(table, theirs, lambda stored: anti_match(stored, accounts, ["account_id"]))
 
 
 def _refresh_days(store: Store, dataset: Dataset, lines: DataFrame) -> None:
@@ -172,6 +213,7 @@ def _loaded(
 ) -> Store:
     store = Store(spark, target)
     load_reports(store, Tables(spark, data_dir)["landed_files"], datasets)
+    store.commit()
     return store
 
 

@@ -1,6 +1,6 @@
 """The support desk: mailboxes, conversations and a daily record of the open backlog."""
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from basketline.operators.columns import flatten
 from basketline.operators.joins import lookup
 from basketline.operators.merge import missing_rows, upsert
 from basketline.operators.runs import RUN, as_earliest_run, next_run, run_array, run_times
-from basketline.plans.sync.loading import Sync, run_syncs, table_sizes
+from basketline.plans.sync.loading import Sync, read_since, run_syncs, table_sizes
 from basketline.scratch import materialize
 from basketline.sources import endpoints
 from basketline.sources.pages import Extract
@@ -78,6 +78,13 @@ def open_after_each_run(stored: DataFrame, batch: DataFrame, runs: list[datetime
     )
 
 
+def closable(store: Store, run: datetime) -> DataFrame:
+    """The stored conversations that ``run`` closes unless it returns them."""
+    window_start = datetime.combine(run - timedelta(days=LOOKBACK_DAYS), time.min, run.tzinfo)
+    waiting = read_since(store, CONVERSATIONS, "customer_waiting_since_time", window_start)
+    return waiting.where(F.col("status") == "active")
+
+
 def _conversation_batch(extract: Extract) -> DataFrame:
     return flatten(extract.recent_records("modifiedAt", LOOKBACK_DAYS))
 
@@ -93,8 +100,7 @@ def merge_conversations(store: Store, extract: Extract) -> None:
     if not runs:
         return
     before = store.read(CONVERSATIONS)
-    closable = as_earliest_run(before).where(_closing_run(runs).isNotNull()).drop(RUN)
-    touched = store.read_matching(CONVERSATIONS, batch, "id").unionByName(closable)
+    touched = store.read_matching(CONVERSATIONS, batch, "id").unionByName(closable(store, runs[0]))
     store.rewrite(CONVERSATIONS, touched, lambda stored: upsert_and_close(stored, batch, runs))
 
     # Days only move on, so no earlier day than the last recorded one can come again.
@@ -123,8 +129,8 @@ def replace_mailboxes(store: Store, extract: Extract) -> None:
     store.replace(MAILBOXES, latest_mailboxes(store.read(MAILBOXES), extract))
 
 
-MAILBOX_SYNC = Sync(MAILBOXES.name, endpoints.MAILBOXES, replace_mailboxes)
-CONVERSATION_SYNC = Sync(CONVERSATIONS.name, endpoints.CONVERSATIONS, merge_conversations)
+MAILBOX_SYNC = Sync(endpoints.MAILBOXES, replace_mailboxes, (MAILBOXES,))
+CONVERSATION_SYNC = Sync(endpoints.CONVERSATIONS, merge_conversations, (CONVERSATIONS, BACKLOG))
 
 
 def sync_support_desk(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

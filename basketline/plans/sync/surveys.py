@@ -84,8 +84,8 @@ def add_people(store: Store, extract: Extract) -> None:
     store.append(PEOPLE, missing_rows(store.read(PEOPLE), extract.records(), ["id"]))
 
 
-RESPONSE_SYNC = Sync(RESPONSES.name, SURVEY_RESPONSES, merge_responses)
-PEOPLE_SYNC = Sync(PEOPLE.name, SURVEY_PEOPLE, add_people)
+RESPONSE_SYNC = Sync(SURVEY_RESPONSES, merge_responses, (RESPONSES, CHANGES))
+PEOPLE_SYNC = Sync(SURVEY_PEOPLE, add_people, (PEOPLE,))
 SURVEY_JOB = (RESPONSE_SYNC, PEOPLE_SYNC)
 
 

@@ -11,6 +11,7 @@ JSON = "json"
 class Endpoint:
     """``array_field`` holds a page's records; if it is ``None``, the body itself is the array.
 
+    With ``lone_record`` the body is instead one record, which must have an id.
     ``fields`` maps names to Spark types. A ``timestamp`` may come as epoch seconds or ISO text.
     """
 
@@ -18,6 +19,7 @@ class Endpoint:
     array_field: str | None
     fields: Mapping[str, str]
     key: tuple[str, ...] = ("id",)
+    lone_record: bool = False
 
     def only(self, *names: str) -> "Endpoint":
         """The endpoint narrowed to its key and some fields, so that the parser skips the rest."""
@@ -133,6 +135,26 @@ MARKETING_EMAILS = Endpoint(
     },
 )
 
+# The pages of the next two endpoints are kept in the campaign_pages table.
+CAMPAIGN_LIST = Endpoint(
+    "campaign_list", "campaigns", {"id": "bigint", "appName": "string", "lastUpdatedTime": "bigint"}
+)
+
+CAMPAIGN_LOOKUPS = Endpoint(
+    "campaign_details",
+    None,
+    {
+        "id": "bigint",
+        "contentId": "bigint",
+        "name": "string",
+        "subject": "string",
+        "type": "string",
+        "numIncluded": "bigint",
+        "counters": JSON,
+    },
+    lone_record=True,
+)
+
 # Event pages are flattened into the email_events table on arrival.
 EMAIL_EVENTS = Endpoint(
     "email_events",

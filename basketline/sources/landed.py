@@ -39,7 +39,8 @@ class Layout:
 def files_under(landed: DataFrame, prefix: str = "") -> DataFrame:
     """The files whose path starts with ``prefix``, without folder markers."""
     path = F.col("file_path")
-    return landed.where(path.startswith(prefix) & ~path.endswith("/"))
+    files = landed.where(~path.endswith("/"))
+    return files.where(path.startswith(prefix)) if prefix else files
 
 
 def read_report(files: DataFrame, layout: Layout) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketline.functions.json_text import parse_document, unescape_emoji
 from basketline.functions.times import midnight_before
 from basketline.operators.ranking import latest_per_key
-from basketline.operators.runs import RUN, after_run, per_run
+from basketline.operators.runs import RUN, run_times
 from basketline.sources.endpoints import JSON, Endpoint
 
 # The order in which records were fetched.
@@ -21,6 +21,9 @@ def record_array(endpoint: Endpoint) -> Column:
     fields = ", ".join(
         f"`{name}`: {'string' if kind == JSON else kind}" for name, kind in endpoint.fields.items()
     )
+    if endpoint.lone_record:
+        lone = F.array(parse_document("body", f"struct<{fields}>"))
+        return F.nullif(F.filter(lone, lambda record: record["id"].isNotNull()), F.array())
     records = f"array<struct<{fields}>>"
     if endpoint.array_field is None:
         return parse_document("body", records)
@@ -64,20 +67,17 @@ def latest_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 @dataclass(frozen=True)
 class Extract:
-    """The parsed pages of those runs of an endpoint that are still to be loaded."""
+    """The parsed pages of some runs of an endpoint. Its very first run brings its history."""
 
     endpoint: Endpoint
     pages: DataFrame
-    pages_per_run: dict[datetime, int]
     history_run: datetime | None
 
     @classmethod
-    def of(cls, pages: DataFrame, endpoint: Endpoint, last_applied: str | None = None) -> "Extract":
-        """The runs after ``last_applied``. An endpoint's very first run brings its history."""
-        pending = after_run(pages.where(F.col("endpoint") == endpoint.name), last_applied)
-        pages_per_run = per_run(pending, F.count("*"))
-        history_run = min(pages_per_run, default=None) if last_applied is None else None
-        return cls(endpoint, parse_pages(pending, endpoint), pages_per_run, history_run)
+    def of(cls, pages: DataFrame, endpoint: Endpoint) -> "Extract":
+        """All runs of an endpoint."""
+        runs = run_times(pages.where(F.col("endpoint") == endpoint.name))
+        return cls(endpoint, parse_pages(pages, endpoint), min(runs, default=None))
 
     def records(self) -> DataFrame:
         """All records of the readable pages."""

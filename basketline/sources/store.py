@@ -16,6 +16,7 @@ import logging
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,10 +77,14 @@ class Store:
         commits = [n for n in list_names(spark, f"{self.root}/_commits") if n.endswith(".json")]
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
         state = json.loads(read_text(spark, self._commit_path())) if commits else {}
-        self.progress: dict[str, str | int] = state.get("progress", {})
+        self.progress: dict[str, Any] = state.get("progress", {})
         self._folders: dict[str, dict[str, int]] = state.get("folders", {})
         self._committed = self._state()
 
+    def table_names(self) -> list[str]:
+        """The names of all tables that were ever written here."""
+        return sorted(self._folders)
+
     def periods(self, table: Table) -> list[int]:
         """The table's partitions, oldest first."""
         return sorted(set(self._folders.get(table.name, {}).values()))
@@ -97,7 +102,7 @@ class Store:
         paths = [f"{self.root}/{table.name}/{name}" for name in self._folders_of(table, periods)]
         if not paths:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.load(paths, "parquet", table.schema or None)
 
     def read_matching(self, table: Table, batch: DataFrame, key: str) -> DataFrame:
         """The stored rows whose ``key`` occurs in a batch."""
@@ -171,7 +176,7 @@ class Store:
         }
 
     def _folders_of(self, table: Table, periods: Collection[int] | None) -> list[str]:
-        folders = self._folders.get(table.name, {})
+        folders = self._folders.get(table.name, {}).copy()
         return [name for name, period in folders.items() if periods is None or period in periods]
 
     def _state(self) -> str:

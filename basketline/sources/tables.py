@@ -39,20 +39,11 @@ SCHEMAS = {
         id string, created bigint, recipient string, event_type string, email_campaign_id bigint,
         run_at timestamp""",
     "api_pages": "page_id bigint, endpoint string, run_at timestamp, body string",
+    "campaign_pages": "page_id bigint, endpoint string, run_at timestamp, body string",
     "landed_files": "account_id bigint, file_path string, run_at timestamp, file_text string",
 }
 
 
-def _on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out pages that are too few to keep all cores busy. A larger table is not shuffled.
-
-    JSON compresses about tenfold and costs far more to parse than to read, so splitting by file
-    size alone would leave a modest extract to one task. Filters still apply before the shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
-
-
 class Tables:
     """The input tables in one folder, opened on first use: ``Tables(spark, folder)["carts"]``."""
 
@@ -63,8 +54,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            scan = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-            self._opened[name] = _on_all_cores(scan) if name == "api_pages" else scan
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._opened[name]
 
     def keyed(self, name: str, key: str) -> DataFrame:
@@ -86,12 +76,10 @@ class Tables:
         single_file = is_file(self.spark, self._path(name))
         return reader.parquet(self._path(f"{{{name}}}" if single_file else name))
 
-    def register_views(self) -> None:
-        """Make every table present in the folder available to SQL under its name."""
-        present = list_names(self.spark, str(self._data_dir))
-        for name in SCHEMAS:
-            if f"{name}.parquet" in present:
-                self[name].createOrReplaceTempView(name)
+    def present(self) -> dict[str, DataFrame]:
+        """Every table that the folder has, by name."""
+        entries = list_names(self.spark, str(self._data_dir))
+        return {name: self[name] for name in SCHEMAS if f"{name}.parquet" in entries}
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

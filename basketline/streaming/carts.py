@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from basketline.functions.amounts import money_total, or_zero
 from basketline.operators.joins import anti_match
-from basketline.operators.merge import upsert
+from basketline.operators.ranking import latest_per_key
 from basketline.operators.sessions import merge_sessions
 from basketline.plans.carts import charged_price, granted_discount, is_delivered
 from basketline.sources.store import Store, Table
 from basketline.sources.tables import Tables
 from basketline.streaming.runner import drain
 
-CUSTOMER_SPEND = Table(
-    "customer_spend",
+# Every change of a customer's totals. The row with the most orders is the current one.
+SPEND_LOG = Table(
+    "customer_spend_log",
     """user_id bigint, ors bigint, gmv decimal(18,2), first_delivered timestamp,
     last_delivered timestamp""",
-    partition="trunc(last_delivered, 'quarter')",
 )
 CART_SESSIONS = Table(
     "cart_sessions",
@@ -28,9 +28,20 @@ CART_SESSIONS = Table(
 SESSION_GAP = 1_800
 
 
+def current_spend(store: Store) -> DataFrame:
+    """Each customer's current totals."""
+    return latest_per_key(store.read(SPEND_LOG), ["user_id"], ["ors"])
+
+
 def _update_spend(store: Store, totals: DataFrame) -> None:
-    outdated = store.read_matching(CUSTOMER_SPEND, totals, "user_id")
-    store.rewrite(CUSTOMER_SPEND, outdated, lambda stored: upsert(stored, totals, ["user_id"]))
+    """Append the changed totals. Compacting only once the log has doubled keeps a batch's share of
+    the cost in proportion to its own size."""
+    store.append(SPEND_LOG, totals)
+    rows = store.progress.get("log_rows", 0) + totals.count()
+    if rows > 2 * store.progress.setdefault("compacted_rows", rows):
+        store.replace(SPEND_LOG, current_spend(store))
+        rows = store.progress["compacted_rows"] = store.read(SPEND_LOG).count()
+    store.progress["log_rows"] = rows
 
 
 def stream_customer_spend(
@@ -56,7 +67,7 @@ def stream_customer_spend(
         )
     )
     store = drain("customer_spend", totals, target, _update_spend, output_mode="update")
-    return store.read(CUSTOMER_SPEND)
+    return current_spend(store)
 
 
 def _extend_sessions(store: Store, changes: DataFrame) -> None:

@@ -7,7 +7,7 @@ from basketline.clock import DAY
 from basketline.operators.joins import anti_match, semi_match
 from basketline.operators.merge import upsert
 from basketline.operators.nearest import first_time_within
-from basketline.operators.runs import after_run, run_times
+from basketline.operators.runs import after_run, rows_per_run
 from basketline.plans.sync.emails import (
     EVENT_KEY,
     OVERLAP_HOURS,
@@ -15,6 +15,8 @@ from basketline.plans.sync.emails import (
     as_stored_events,
     poll_cursor,
 )
+from basketline.plans.sync.loading import clear
+from basketline.plans.sync.progress import Progress
 from basketline.scratch import materialize
 from basketline.sources.store import Store, Table
 from basketline.sources.tables import Tables
@@ -42,8 +44,6 @@ SENDS = Table(
 COUNTED_EVENTS = {"opens": "OPEN", "clicks": "CLICK", "bounces": "BOUNCE"}
 OPEN_WINDOW = DAY
 
-_LAST_POLL = "last_poll"
-
 
 def _events(polled: DataFrame) -> DataFrame:
     """The identifying columns of the polled rows that have them all."""
@@ -62,10 +62,6 @@ def _record_new_events(store: Store, batch: DataFrame) -> DataFrame:
     return new
 
 
-def _append_events(store: Store, batch: DataFrame) -> None:
-    store.append(DISTINCT_EVENTS, batch)
-
-
 def stream_dedup_email_events(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -73,10 +69,17 @@ def stream_dedup_email_events(
 
     The watermark drops what is late by the polls of earlier starts and evicts older state. It
     stands still within a batch, so polls that piled up since the last start are also held to the
-    cursors that they would have met one by one.
+    cursors that they would have met one by one. Rows that land for a poll which the watermark has
+    already passed make the stream start over.
     """
     tables, store = Tables(spark, data_dir), Store(spark, target)
-    piled_up = after_run(tables["email_events"], store.progress.get(_LAST_POLL))
+    polls = rows_per_run(tables["email_events"])
+    # A stopped batch is replayed on the files it had, so rows are late for its polls as well.
+    attempts = Store(spark, f"{store.root}/_attempts")
+    applied, attempted = (Progress(log, "polls", events=polls) for log in (store, attempts))
+    progress = attempted if attempted.late else applied
+
+    piled_up = after_run(tables["email_events"], progress.after())
     cursor = poll_cursor(piled_up.dropna(subset=POLLED_EVENT_KEY))
     in_time = tables.stream("email_events").where(cursor.isNull() | (F.col("created") > cursor))
     distinct = (
@@ -86,11 +89,19 @@ def stream_dedup_email_events(
         .withWatermark("event_time", f"{OVERLAP_HOURS} hours")
         .dropDuplicates()
     )
-
-    store = drain("dedup_events", distinct, store.root, _append_events)
-    if polls := run_times(piled_up):
-        store.progress[_LAST_POLL] = polls[-1].isoformat()
-        store.commit()
+    outdated = [DISTINCT_EVENTS] if progress.late else []
+
+    def append_events(current: Store, batch: DataFrame) -> None:
+        clear(current, *outdated)
+        outdated.clear()
+        current.append(DISTINCT_EVENTS, batch)
+        Progress(current, "polls", events=polls).record()
+
+    attempted.record()
+    if not progress.late:
+        attempts.commit()
+    store = drain("dedup_events", distinct, store.root, append_events, from_start=progress.late)
+    attempts.commit()
     return store.read(DISTINCT_EVENTS)
 
 
@@ -134,7 +145,7 @@ def _pair_sends(store: Store, batch: DataFrame) -> None:
     new_opens = new.where(is_open)
     reached_back = F.explode(F.array("created", F.col("created") - window)).alias("sent_at")
     stored_sends = store.read(SENDS, store.periods_of(SENDS, new_opens.select(reached_back)))
-    sends = (
+    sends = materialize(
         semi_match(stored_sends, new_opens, mail)
         .select(*mail, "sent_at")
         .union(new.where(~is_open).select(*mail, "created"))
@@ -142,7 +153,7 @@ def _pair_sends(store: Store, batch: DataFrame) -> None:
 
     reached_ahead = F.explode(F.array("sent_at", F.col("sent_at") + window)).alias("created")
     weeks = store.periods_of(DISTINCT_EVENTS, sends.select(reached_ahead))
-    opens = store.read(DISTINCT_EVENTS, weeks).where(is_open)
+    opens = semi_match(store.read(DISTINCT_EVENTS, weeks).where(is_open), sends, mail)
     paired = first_time_within(
         sends.withColumn("millis", F.unix_millis("sent_at")),
         opens.withColumn("millis", F.unix_millis("created")),

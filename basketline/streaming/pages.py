@@ -1,20 +1,19 @@
 """Streams over landed API pages."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import or_zero
 from basketline.operators.joins import anti_match
 from basketline.operators.ranking import latest_per_key
-from basketline.operators.runs import RUN
+from basketline.operators.runs import run_times
 from basketline.plans.sync import support, surveys
 from basketline.plans.sync.loading import UNREADABLE_PAGES, Sync
+from basketline.plans.sync.progress import Progress
 from basketline.sources.endpoints import CALLS, SURVEY_RESPONSES
 from basketline.sources.pages import FETCH_ORDER, parse_pages, records_of
 from basketline.sources.store import Store, Table
-from basketline.sources.tables import SCHEMAS, Tables
+from basketline.sources.tables import Tables
 from basketline.streaming.runner import drain
 
 _CALL_STATE = CALLS.only(
@@ -26,7 +25,6 @@ _CALL_COLUMNS = """id bigint, direction string, status string, started_at timest
 
 CURRENT_CALLS = Table("current_calls", _CALL_COLUMNS, partition="trunc(started_at, 'month')")
 CALLS_WITHOUT_ID = Table("calls_without_id", _CALL_COLUMNS)
-LATE_PAGES = Table("late_pages", SCHEMAS["api_pages"])
 
 
 def _upsert_calls(store: Store, parsed: DataFrame) -> None:
@@ -58,13 +56,12 @@ def _drain_runs(tables: Tables, target: str | None, sync: Sync) -> Store:
     """Apply a batch job's merge to an endpoint's runs as they arrive.
 
     These merges are defined on whole runs in order, so a batch takes everything that has landed.
-    Pages that turn up after their run was applied are set aside in ``LATE_PAGES``.
+    If it brings pages of a run that is applied or passed, all landed pages are merged anew.
     """
 
     def apply_runs(store: Store, pages: DataFrame) -> None:
-        if applied := store.progress.get(sync.name):
-            store.append(LATE_PAGES, pages.where(F.col(RUN) <= datetime.fromisoformat(applied)))
-        sync.apply(store, pages)
+        overtaken = Progress(store, sync.name).has_passed(run_times(pages))
+        sync.apply(store, tables["api_pages"] if overtaken else pages)
 
     arriving = tables.stream("api_pages").where(F.col("endpoint") == sync.endpoint.name)
     return drain(f"merge_{sync.name}", arriving, target, apply_runs)

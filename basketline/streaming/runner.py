@@ -1,5 +1,6 @@
 """Running a stream into maintained tables, exactly once."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,18 +18,24 @@ def drain(
     target: str | None,
     apply_batch: Callable[[Store, DataFrame], None],
     output_mode: str = "append",
+    from_start: bool = False,
 ) -> Store:
     """Pass all available micro-batches to ``apply_batch`` and return the resulting tables.
 
     A batch's writes are committed together with its id. Spark replays the batch that was in
-    progress at a stop; it is then applied anew or, if its commit got through, skipped.
+    progress at a stop; it is then applied anew or, if its commit got through, skipped. With
+    ``from_start`` the stream reads all its input again, under a new checkpoint that takes the place
+    of the old one when its first batch is committed.
     """
     spark = stream.sparkSession
     before = Store(spark, target)
     root = before.root
     if before.progress and name not in before.progress:
         raise ValueError(f"{root} belongs to another job; stream {name} needs a folder of its own.")
-    if before.progress and _CHECKPOINT not in list_names(spark, root):
+    checkpoint, done = before.progress.get(_CHECKPOINT, _CHECKPOINT), before.progress.get(name, -1)
+    if from_start:
+        checkpoint, done = f"{_CHECKPOINT}-{uuid.uuid4().hex}", -1
+    elif before.progress and checkpoint not in list_names(spark, root):
         raise ValueError(f"{root} has lost its checkpoint; rebuild stream {name} in a new folder.")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -36,15 +43,15 @@ def drain(
         # A stateful stream saves its state only as the batch is computed, so that comes first.
         # It also brings the rows back from the stream's session, which may not split skewed joins.
         rows = materialize(batch, spark)
-        if batch_id > store.progress.get(name, -1):
+        if batch_id > done:
             apply_batch(store, rows)
-            store.progress[name] = batch_id
+            store.progress |= {name: batch_id, _CHECKPOINT: checkpoint}
             store.commit()
 
     (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{root}/{_CHECKPOINT}")
+        .option("checkpointLocation", f"{root}/{checkpoint}")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()

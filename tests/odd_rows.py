@@ -41,6 +41,8 @@ class OddRows:
                 inputs.add_files(run, self._reports(number), account_id)
         for account_id in range(12):
             inputs.add_files(RUNS[-1], self._applicant_exports(), account_id)
+        for run in RUNS:
+            self._add_campaign_pages(inputs, run)
 
     def _pick(self, choices):
         return None if self._random.random() < 0.1 else self._random.choice(choices)
@@ -197,6 +199,13 @@ class OddRows:
             allEmailCampaignIds=[[], [1, 1, None], *([1, n] for n in range(11))],
         )
 
+    def _add_campaign_pages(self, inputs: Inputs, run: str) -> None:
+        listed = self._records(6, id=range(14), appName=TEXTS, lastUpdatedTime=[0, 1_001])
+        inputs.add_run("campaign_list", run, {"campaigns": listed}, {"campaigns": {}}, None)
+        counters = [{}, {"sent": 3, "Open": 1}, {"open": None, "click": 0, "bounce": 2, "x": 1}]
+        lookups = self._records(6, id=range(14), name=TEXTS, counters=counters)
+        inputs.add_run("campaign_details", run, *lookups, lookups, '{"id": 1}]', "")
+
     def _lines(self, *columns: list[str], separator: str = ",") -> str:
         """Lines with one cell from each column, of which some have a cell too many or too few."""
         lines = [[self._pick(cells) or "" for cells in columns] for _ in range(14)]

@@ -89,6 +89,18 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
         )
 
 
+def event(run_at: str, created: str | None, **fields) -> dict:
+    """A polled email event; by default a made-up address opening campaign 1."""
+    return {
+        "run_at": moment(run_at),
+        "created": created and epoch(created) * 1_000,
+        "recipient": "a@test.example",
+        "event_type": "OPEN",
+        "email_campaign_id": 1,
+        **fields,
+    }
+
+
 class Inputs:
     """A folder of input tables that starts empty. Every call adds one file to a table."""
 
@@ -123,7 +135,7 @@ class Inputs:
             }
             for body in bodies
         ]
-        self.add("api_pages", *pages)
+        self.add("campaign_pages" if endpoint.startswith("campaign_") else "api_pages", *pages)
 
     def add_files(self, run_at: str, files: dict[str, str | None], account_id: int = 1) -> None:
         """Add the files that one run finds in an account's landing folder."""

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from basketline.catalog import jobs
 from basketline.cli import build_parser, main
@@ -16,6 +17,36 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, inputs, target
     assert rows(spark.read.parquet(target), "user_id", "days_without_ors") == [(1, 2)]
 
 
+def test_conversations_are_filtered_by_plain_options(spark, inputs, target):
+    def conversation(number: int, mailbox: int, day: str) -> dict:
+        return {"id": number, "mailboxId": mailbox, "modifiedAt": f"{day}T00:00:00Z"}
+
+    records = [(1, 7, "2023-12-31"), (2, 7, "2024-01-01"), (3, 8, "2023-12-01")]
+    inputs.add_run("conversations", "2024-01-02", [conversation(*record) for record in records])
+    options = "--month 12 --year 2023 --mailbox 7 --date-field modifiedAt".split()
+    main(["conversations_by_filter", inputs.dir, *options, "--output", target])
+    assert rows(spark.read.parquet(target), "request", "id") == [("ad_hoc", 1)]
+
+
+def test_sql_sees_loaded_tables_by_name_and_without_replaced_rows(spark, inputs, tmp_path):
+    phone, people, output = (str(tmp_path / name) for name in ("phone", "people", "output"))
+    for run_at, status in [("2024-01-01", "ringing"), ("2024-01-02", "done")]:
+        call = {"id": 1, "started_at": epoch("2024-01-01"), "status": status}
+        inputs.add_run("calls", run_at, {"calls": [call]}, "<html>")
+        main(["sync_calls", inputs.dir, "--target", phone])
+    inputs.add_run("survey_people", "2024-01-01", "<html>")
+    main(["sync_survey_people", inputs.dir, "--target", people])
+
+    query = "SELECT status, (SELECT count(*) FROM unreadable_pages) AS pages FROM calls"
+    extract = ["warehouse_sql_extract", inputs.dir, "--query", query]
+    main([*extract, "--targets", phone, people, "--output", output])
+    assert rows(spark.read.parquet(output)) == [("done", 3)]
+    with pytest.raises(AnalysisException, match="cannot be found"):
+        main(extract)
+    with pytest.raises(FileNotFoundError):
+        main([*extract, "--targets", str(tmp_path / "mistyped")])
+
+
 @pytest.mark.parametrize("job", ["customer_totals", "sync_calls"])
 def test_the_instant_and_the_target_have_to_be_named(job, capsys):
     with pytest.raises(SystemExit):

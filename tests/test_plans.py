@@ -1,27 +1,30 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketline.catalog import jobs
-from basketline.operators.joins import anti_match, left_join_many, lookup
+from basketline.operators.joins import anti_match, join_in_tiles, left_join_many, lookup
 from basketline.operators.merge import missing_rows, upsert
 from basketline.operators.nearest import next_within
 from basketline.operators.ranking import rank_within
-from basketline.operators.versions import trace_versions
-from basketline.plans import carts
-from basketline.plans.crm.orders import delivered_orders_incremental
+from basketline.operators.repeats import repeat_rows
+from basketline.operators.versions import trace_versions, version_changes
+from basketline.plans.crm.orders import delivered_orders_feed, delivered_orders_incremental
 from basketline.plans.crm.profiles import customer_profile_feed
 from basketline.plans.crm.referrals import recent_referrals
+from basketline.plans.sync import applicants, emails, support
 from basketline.plans.sync.reports import WEB_ANALYTICS
 from basketline.sources.endpoints import CALLS
 from basketline.sources.landed import good_lines
 from basketline.sources.pages import latest_records
+from basketline.sources.store import Store
 from basketline.sources.tables import Tables
-from tests.support import epoch
+from tests.support import epoch, event
 
 ROWS = 120_000
 
@@ -43,6 +46,24 @@ def unabridged_plans(with_settings):
     )
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the plan of every intermediate result and table that is written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def scans(plans: list[str], pattern: str) -> list[str]:
+    """The lines of ``plans`` that match a pattern, such as the folder that they scan."""
+    return [line for plan in plans for line in plan.splitlines() if re.search(pattern, line)]
+
+
 @pytest.fixture
 def skewed(spark, with_settings) -> DataFrame:
     """Rows of which a third share one key, in a session that treats them as a large table."""
@@ -87,6 +108,30 @@ def test_ranking_spreads_a_large_group(skewed, keys):
     assert largest_task_share(rank_within(skewed, keys, F.col("second"), "rank")) < 0.15
 
 
+def test_a_join_of_many_rows_to_many_spreads_its_output(spark, skewed, with_settings):
+    with_settings({"spark.sql.adaptive.enabled": "false"})
+    one = spark.range(20).select(F.lit(0).alias("key"), F.col("id").alias("first"))
+    joined = join_in_tiles(one, skewed, ["key"])
+    assert joined.distinct().count() == joined.count() == 20 * ROWS // 3
+    assert largest_task_share(joined) < 0.1
+
+
+def test_the_change_log_of_one_key_is_spread(spark, skewed, with_settings):
+    with_settings({"spark.sql.adaptive.enabled": "false"})
+    stored = spark.range(20).selectExpr("0L AS key", "id AS second", "1 AS version")
+    batch = skewed.withColumns({"version": F.lit(2), "run_at": F.timestamp_seconds(F.lit(0))})
+    traced = trace_versions(stored, batch, ["key"], "version")
+    changes = version_changes(traced, ["key"], "version", {"second": F.col("second")})
+    assert largest_task_share(changes) < 0.1
+
+
+def test_the_copies_of_one_row_are_spread(spark, skewed):
+    counts = spark.range(3).withColumn("times", F.when(F.col("id") == 0, ROWS).otherwise(1))
+    copies = repeat_rows(counts, F.col("times"), ROWS)
+    assert copies.count() == ROWS + 2
+    assert largest_task_share(copies) < 0.1
+
+
 def test_an_as_of_join_spreads_the_hot_key(skewed):
     matched = next_within(skewed, skewed.withColumn("match", F.col("second")), ["key"], 600)
     assert largest_task_share(matched) < 0.1
@@ -103,10 +148,12 @@ def test_an_as_of_join_spreads_the_hot_key(skewed):
         "email_order_attribution",
         "products_bought_together",
         "applicant_sources_by_city",
+        "customer_contact_timeline",
+        "refresh_warehouse",
     ],
 )
-def test_jobs_use_equi_joins_and_stay_in_the_jvm(spark, sample_dir, name):
-    plan = plan_of(jobs()[name](spark, sample_dir("sf0.01")))
+def test_jobs_use_equi_joins_and_stay_in_the_jvm(spark, sample_dir, written_plans, name):
+    plan = plan_of(jobs()[name](spark, sample_dir("sf0.01"))) + "".join(written_plans)
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan)
 
 
@@ -115,10 +162,9 @@ def test_the_referral_cutoff_reaches_the_carts_scan(spark, sample_dir):
     assert f"GreaterThanOrEqual(date_delivered,{epoch('2024-01-24')})" in plan
 
 
-def test_the_incremental_cutoff_reaches_the_carts_scan(spark, sample_dir, monkeypatch):
-    # Left unwritten, the selection of changed carts stays visible in the feed's plan.
-    monkeypatch.setattr(carts, "materialize_selection", lambda rows: rows)
-    plan = plan_of(delivered_orders_incremental(spark, sample_dir("sf0.001")))
+def test_the_incremental_cutoff_reaches_the_carts_scan(spark, sample_dir, written_plans):
+    delivered_orders_incremental(spark, sample_dir("sf0.001"))
+    (plan,) = scans(written_plans, "/carts.parquet")
     assert f"GreaterThanOrEqual(last_update,{epoch('2024-01-31 11:00')})" in plan
     assert "EqualTo(status,delivered)" in plan
 
@@ -129,14 +175,55 @@ def test_the_profile_reads_two_columns_of_the_largest_table_once(spark, sample_d
     assert "GreaterThan(incidents,0)" in scan and "struct<cart_id:bigint,incidents:int>" in scan
 
 
-def test_few_pages_are_dealt_out_to_all_cores(spark, inputs):
-    assert "RoundRobinPartitioning" in plan_of(Tables(spark, inputs.dir)["api_pages"])
+def test_totals_and_last_order_share_one_scan_of_the_carts(spark, sample_dir):
+    plan = plan_of(customer_profile_feed(spark, sample_dir("sf0.001")))
+    (scan,) = scans([plan], "/carts.parquet.*(shopper_total_price|device_method)")
+    assert "shopper_total_price" in scan and "device_method" in scan
 
 
-def test_many_pages_are_parsed_once_and_reduced_before_their_only_shuffle(
-    spark, inputs, with_settings
+def test_the_order_feed_scans_carts_and_bills_once_and_moves_orders_twice(
+    spark, sample_dir, written_plans, with_settings
 ):
-    with_settings({"spark.sql.files.maxPartitionBytes": "1"})
+    # Only the two fixed lists, of shops and of postal codes, stay below this size.
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    plan = plan_of(delivered_orders_feed(spark, sample_dir("sf0.1")))
+    for table in ("carts", "shopper_bills"):
+        assert len(scans([plan, *written_plans], f"/{table}.parquet")) == 1
+    assert plan.partition("/carts.parquet")[0].count("Exchange") <= 2
+
+
+def test_applicant_texts_are_scanned_only_by_path(spark, sample_dir, written_plans):
+    applicants.sync_applicants(spark, sample_dir("sf0.01"))
+    texts = scans(written_plans, "landed_files.parquet.*ReadSchema.*file_text")
+    assert texts == scans(texts, r"(EqualTo|LessThanOrEqual)\(file_path,exports/") != []
+
+
+def test_a_poll_reads_stored_events_only_from_its_own_on(spark, inputs, target, written_plans):
+    inputs.add_run("marketing_emails", "2024-01-01", {"objects": [{"allEmailCampaignIds": [1]}]})
+    inputs.add("email_events", *(event("2024-01-20", f"2024-01-{day:02}") for day in (2, 10, 19)))
+    emails.sync_email_events(spark, inputs.dir, target)
+    inputs.add("email_events", *(event("2024-01-21", f"2024-01-18 {hour}:00") for hour in (19, 20)))
+    emails.sync_email_events(spark, inputs.dir, target)
+
+    stored = scans(written_plans, "/events/")
+    assert stored and all("GreaterThanOrEqual(created,2024-01-18 20:00" in scan for scan in stored)
+    assert {week for scan in stored for week in re.findall(r"period=(\d+)", scan)} == {"20240115"}
+
+
+def test_only_recent_months_are_searched_for_conversations_to_close(spark, inputs, target):
+    days = ["2020-05-01", "2022-01-01", "2023-12-31", "2024-01-28", "2024-01-29", "2024-02-01"]
+    waiting = ({"time": f"{day}T00:00:00Z"} for day in days)
+    history = [{"status": "active", "customerWaitingSince": since} for since in waiting]
+    inputs.add_run("conversations", "2024-02-01", history)
+    support.sync_support_conversations(spark, inputs.dir, target)
+
+    closable = support.closable(Store(spark, target), datetime(2024, 2, 2, 12, tzinfo=UTC))
+    months = {re.search(r"period=(\d+)", file)[1] for file in closable.inputFiles()}
+    assert (closable.count(), months) == (2, {"20240101", "20240201"})
+    assert "EqualTo(status,active)" in plan_of(closable)
+
+
+def test_pages_are_parsed_once_and_reduced_before_their_only_shuffle(spark, inputs):
     plan = plan_of(latest_records(Tables(spark, inputs.dir)["api_pages"], CALLS))
     assert plan.count("from_json(") == plan.count("Exchange") == 1
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

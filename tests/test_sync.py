@@ -6,23 +6,13 @@ from datetime import date
 import pytest
 
 from basketline.plans.sync import applicants, calls, emails, reports, support, surveys
+from basketline.plans.sync.campaign_details import load_campaign_details
 from basketline.plans.sync.loading import BAD_LINES, HANDLED_FILES, UNREADABLE_PAGES
 from basketline.sources.store import Store
 from basketline.streaming import pages as page_streams
 from basketline.streaming.carts import stream_customer_spend
 from basketline.streaming.emails import stream_dedup_email_events
-from tests.support import epoch, moment, rows
-
-
-def event(run_at: str, created: str | None, **fields) -> dict:
-    return {
-        "run_at": moment(run_at),
-        "created": created and epoch(created) * 1_000,
-        "recipient": "a@test.example",
-        "event_type": "OPEN",
-        "email_campaign_id": 1,
-        **fields,
-    }
+from tests.support import epoch, event, moment, rows
 
 
 def test_a_poll_replaces_recent_calls_and_quarantines_broken_pages(spark, inputs, target):
@@ -46,19 +36,6 @@ def test_a_poll_replaces_recent_calls_and_quarantines_broken_pages(spark, inputs
     assert rows(quarantine, "body") == [('{"calls": [{"id": 2',)]
 
 
-def test_a_load_warns_of_pages_that_landed_after_their_run_was_merged(
-    spark, inputs, target, caplog
-):
-    inputs.add_run("survey_people", "2024-01-02", [{"id": "1"}])
-    for _ in range(2):
-        surveys.sync_survey_people(spark, inputs.dir, target)
-    assert "late pages" not in caplog.text
-
-    inputs.add_run("survey_people", "2024-01-02", [{"id": "2"}], [{"id": "3"}])
-    assert rows(surveys.sync_survey_people(spark, inputs.dir, target), "id") == [("1",)]
-    assert "people lacks 2 late pages" in caplog.text
-
-
 def test_backfill_slices_are_half_open_and_replaced_by_a_rerun(spark, inputs, target):
     start, week = epoch("2021-02-01"), 7 * 86_400
     offsets = [-1, 0, week - 1, week, 2 * week - 1, 2 * week]
@@ -128,7 +105,7 @@ def test_mailboxes_survive_an_unreadable_extract_but_not_an_empty_one(spark, inp
     assert refresh("2024-01-03", {"mailboxes": []}) == []
 
 
-def test_campaigns_keep_their_first_name_and_their_details_the_last(spark, inputs, target):
+def test_campaigns_keep_their_first_name(spark, inputs, target):
     first = [{"name": "✈️ Go ✈", "allEmailCampaignIds": [1, 2]}, {"allEmailCampaignIds": []}]
     renamed = [{"name": "Stay", "allEmailCampaignIds": [2]}]
     inputs.add_run("marketing_emails", "2024-01-01", {"objects": first})
@@ -137,8 +114,28 @@ def test_campaigns_keep_their_first_name_and_their_details_the_last(spark, input
     columns, plain = ("email_campaign_id", "name"), "\N{VARIATION SELECTOR-16} Go "
     campaigns = emails.sync_email_campaigns(spark, inputs.dir, target)
     assert rows(campaigns, *columns) == [(1, plain), (2, plain)]
-    details = emails.load_campaign_details(spark, inputs.dir, target)
-    assert rows(details, *columns) == [(1, plain), (2, "Stay")]
+
+
+def test_a_campaign_has_its_latest_list_entry_and_its_latest_details(spark, inputs, target):
+    listed = [{"id": 1, "appName": "old"}, {"id": 2, "appName": "left"}, {"appName": "no id"}]
+    inputs.add_run("campaign_list", "2024-01-01", {"campaigns": listed})
+    inputs.add_run("campaign_details", "2024-01-01", {"id": 1, "counters": {"sent": 5}})
+    load_campaign_details(spark, inputs.dir, target)
+    inputs.add_run("campaign_list", "2024-01-02", {"campaigns": [{"id": 1, "appName": "new"}]})
+    unreadable = ['{"error": "busy"}', '{"id": 1} x', '[{"id": 1}]']
+    lookups = [{"id": 1}, {"id": 3, "counters": {"open": 1}}, {"id": 3, "counters": {}}]
+    inputs.add_run("campaign_details", "2024-01-02", *lookups, *unreadable)
+
+    details = load_campaign_details(spark, inputs.dir, target)
+    first, second = moment("2024-01-01"), moment("2024-01-02")
+    columns = "email_campaign_id", "app_name", "listed_at", "counters", "details_at"
+    assert rows(details, *columns) == [
+        (1, "new", second, None, second),
+        (2, "left", first, None, None),
+        (3, None, None, "{}", second),
+    ]
+    quarantine = Store(spark, target).read(UNREADABLE_PAGES)
+    assert [body for (body,) in rows(quarantine, "body")] == sorted(unreadable)
 
 
 def test_a_poll_reads_four_hours_back_even_across_a_month_end(spark, inputs, target):
@@ -174,6 +171,44 @@ def test_leftover_files_are_loaded_once_and_without_known_events(spark, inputs,
     recovered = emails.recover_leftover_event_files(spark, inputs.dir, target)
     assert rows(recovered, "id") == [("new",), ("no key",)]
     assert rows(Store(spark, target).read(BAD_LINES), "line_no", "reason") == [(5, "bad_number")]
+    assert rows(Store(spark, target).read(emails.EVENTS), "id") == [(None,), ("new",), ("no key",)]
+
+
+def test_recovered_events_join_the_synced_table_and_outlast_its_rebuilding(spark, inputs, target):
+    def synced() -> list[str]:
+        return [name for (name,) in rows(emails.sync_email_events(spark, inputs.dir, target), "id")]
+
+    inputs.add_run("marketing_emails", "2024-01-01", {"objects": [{"allEmailCampaignIds": [1]}]})
+    inputs.add("email_events", event("2024-01-02", "2024-01-01 12:00", id="polled"))
+    inputs.add_files("2024-01-02", {"email/1.csv": "head\n1000|left|a@test.example|OPEN|1"})
+    assert synced() == ["polled"]
+    assert rows(emails.recover_leftover_event_files(spark, inputs.dir, target), "id") == [("left",)]
+    assert synced() == ["left", "polled"]
+    inputs.add("email_events", event("2024-01-02", "2024-01-01 01:00", id="late"))
+    assert synced() == ["late", "left", "polled"]
+
+
+def test_leftovers_face_no_test_but_move_the_cursor_of_later_polls(spark, inputs, target):
+    def line(created: str, name: str, campaign: int) -> str:
+        return f"{epoch(created)}000|{name}|a@test.example|OPEN|{campaign}\n"
+
+    inputs.add_run("marketing_emails", "2024-01-01", {"objects": [{"allEmailCampaignIds": [1]}]})
+    inputs.add("email_events", event("2024-01-02", "2024-01-01 06:00", id="polled"))
+    first = line("2024-01-01 06:00", "same run", 1) + line("2024-01-01 20:00", "unknown", 9)
+    inputs.add_files("2024-01-02", {"email/1.csv": f"head\n{first}bad"})
+    emails.sync_email_marketing(spark, inputs.dir, target)
+    inputs.add(
+        "email_events",
+        event("2024-01-03", "2024-01-01 15:59", id="behind the cursor"),
+        event("2024-01-03", "2024-01-01 16:00", id="at the cursor"),
+    )
+    second = line("2024-01-01 06:00", "stored before", 1) + line("2020-01-01", "old", 1)
+    inputs.add_files("2024-01-04", {"email/2.csv": f"head\n{second}"})
+
+    for _ in range(2):
+        stored = rows(emails.sync_email_marketing(spark, inputs.dir, target), "id")
+        assert stored == [("at the cursor",), ("old",), ("polled",), ("same run",), ("unknown",)]
+        assert rows(Store(spark, target).read(BAD_LINES), "line_text") == [("bad",)]
 
 
 def test_a_report_replaces_only_its_own_days_of_its_own_account(spark, inputs, target):
@@ -278,13 +313,3 @@ def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, inputs, target)
     store.commit()
     with pytest.raises(ValueError, match="lost its checkpoint"):
         stream_customer_spend(spark, inputs.dir, target)
-
-
-def test_a_page_that_misses_its_run_is_set_aside(spark, inputs, target):
-    inputs.add_run("conversations", "2024-01-02", [{"id": 1, "status": "active"}])
-    page_streams.stream_support_backlog(spark, inputs.dir, target)
-    inputs.add_run("conversations", "2024-01-02", [{"id": 2, "status": "active"}])
-
-    movement = page_streams.stream_support_backlog(spark, inputs.dir, target)
-    assert rows(movement) == [(date(2024, 1, 1), 1, 1, 0)]
-    assert rows(Store(spark, target).read(page_streams.LATE_PAGES), "page_id") == [(2,)]
