@@ -4,8 +4,8 @@
 # without a trailing ".0" and without "version" or "v" before a number.
 _GRANT = (
     r"(?:(?<!\bnot |\bnever |\bno longer )"
-    r"\b(?:licensed|released|distributed|available|published|provided|covered|governed|modify it)"
-    r"(?: to you)? (?:under|by)(?: the terms(?: and conditions)? of)?(?: either)?"
+    r"\b(?:(?:licensed|released|distributed|available|published|provided|modify it)(?: to you)?"
+    r" under|(?:covered|governed) by)(?: the terms(?: and conditions)? of)?(?: either)?"
     r"|^license|\bspdx license identifier)(?: the| an?)?"
 )
 _GNU = r"(?:gnu )?{}(?: license)?(?: as published by the free software foundation)?(?: either)? ?"
@@ -13,6 +13,8 @@ _GPL = _GNU.format("(?:general public|gpl)")
 _LGPL = _GNU.format("(?:(?:lesser|library) general public|lgpl)")
 _AGPL = _GNU.format("(?:affero general public|agpl)")
 _LATER = r"(?: of the license)? or(?: at your option)?(?: any)? later"
+# Keeps an abbreviation from being taken for a licence where it names an institution or a library.
+_AS_LICENSE = "(?= license| or | and | see |$)"
 _CC_BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)"
 
@@ -20,11 +22,11 @@ _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?d
 _NAMES = {
     "Apache-2.0": "apache(?: software)?(?: license)? 2",
     "MIT-0": "mit (?:0|no attribution)",
-    "MIT": "(?:mit|expat)",
+    "MIT": f"(?:mit|expat){_AS_LICENSE}",
     "BSD-2-Clause": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD-3-Clause": "(?:bsd 3 clause|3 clause bsd|(?:new|revised|modified) bsd)",
-    "ISC": "isc",
-    "Zlib": "zlib",
+    "ISC": f"isc{_AS_LICENSE}",
+    "Zlib": f"zlib{_AS_LICENSE}",
     "BSL-1.0": "(?:boost software license|bsl) 1",
     "MPL-1.1": r"(?:mozilla public license|mpl) 1\.1",
     "MPL-2.0": "(?:mozilla public license|mpl) 2",
@@ -105,20 +107,15 @@ RULES = (
 # Sentences that open a notice. They belong to the licence that follows them, if one does.
 PREAMBLE = ("Copyright", "AllRightsReserved")
 
-# Beginnings of words, of which every known sentence has at least one.
-LEGAL_WORDS = (
-    "licen",
-    "copyright",
-    "©",
+# Beginnings of words that make a sentence a legal one, even if it is not known.
+LEGAL_WORDS = ("licen", "copyright", "©", "permission", "warrant", "liable", "redistribut")
+# Beginnings of everyday words. Every known sentence has one of these or a legal word.
+CUE_WORDS = (
     "rights",
-    "permission",
-    "warrant",
-    "liable",
-    "distribut",
-    "redistribut",
     "software",
     "domain",
     "released",
+    "distributed",
     "available",
     "published",
     "provided",

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from basketline.llm.documents import whole_text
 from basketline.llm.expressions import bind
-from basketline.llm.license_catalog import LEGAL_WORDS, PREAMBLE, RULES, SENTENCES
+from basketline.llm.license_catalog import CUE_WORDS, LEGAL_WORDS, PREAMBLE, RULES, SENTENCES
 
 # The identifiers of a legal sentence that is not in the catalogue, and of any other prose.
 UNKNOWN, _PROSE = "Unknown", "-"
 
 _COMMENT_MARKERS = r"(?m)^[ \t/*#;%>!-]++"
+# A line that only tags a licence is a sentence of its own.
+_TAG_LINE = r"(?im)^(?:spdx-license-identifier|licen[sc]e):.*"
 # A sentence ends at a stop, but not that of "v. 2" or "Inc."; where conditions begin; at a blank
 # line; and before a line that opens a notice. Other line breaks only wrap it.
 _SENTENCE_END = (
     r"(?i)[.!?](?<!\bv\.|\binc\.|\bltd\.)\s|:(?<=conditions:|met:)|\n\r?\n"
-    r"|\n(?=copyright [(©0-9]|©|spdx|licen[sc]ed under|licen[sc]e:|released under|all rights)"
+    r"|\n(?=copyright [(©0-9]|©|licen[sc]ed under|released under|all rights)"
     r"|\n(?=permission (?:is|to)|redistributions? |this (?:work|file|program|library) is)"
 )
 _NORMALIZATIONS = (
@@ -35,36 +37,40 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[tuple[str, Sequence[str]]] = RULES,
-    legal_words: Sequence[str] = LEGAL_WORDS,
+    cue_words: Sequence[str] = CUE_WORDS,
 ) -> DataFrame:
     """Add ``sentence_ids``, the legal sentences of ``text`` in order, and its sorted ``licenses``.
 
-    A sentence with one of the ``legal_words`` is normalized and gets the identifier of the first of
-    the ``sentences`` found in it, or else ``Unknown``, for a person to look at. ``rules`` name the
-    licence of a sequence of identifiers; other sentences in between break the sequence. Case,
-    punctuation, comment markers and line wrapping do not matter. Of a sentence that offers several
-    licences, the first counts.
+    A sentence with a legal word or one of the ``cue_words`` is normalized and gets the identifier
+    of the first of the ``sentences`` found in it. A legal one without any is ``Unknown``, for a
+    person to look at. ``rules`` name the licence of a sequence of identifiers; other sentences in
+    between break the sequence. Case, punctuation, comment markers and line wrapping do not matter.
+    Of a sentence that offers several licences, the first counts.
 
     Every row is treated on its own, repeated or not, and no other column is read. Null and empty
     texts give empty lists. Texts of any length are scanned whole.
     """
 
-    def is_legal(text: Column) -> Column:
-        return text.rlike(f"(?i)(?<![a-z])(?:{'|'.join(map(re.escape, legal_words))})")
+    def has_word(text: Column, beginnings: Sequence[str]) -> Column:
+        return text.rlike(f"(?i)(?<![a-z])(?:{'|'.join(map(re.escape, beginnings))})")
+
+    def has_cue(text: Column) -> Column:
+        return has_word(text, [*LEGAL_WORDS, *cue_words])
 
     def identify(normal: Column) -> Column:
         known = (F.when(normal.rlike(pattern), name) for name, pattern in sentences.items())
-        return F.coalesce(*known, F.lit(UNKNOWN))
+        return F.coalesce(*known, F.when(has_word(normal, LEGAL_WORDS), UNKNOWN), F.lit(_PROSE))
 
     def identifier(sentence: Column) -> Column:
         # What has no word, such as the number of a clause, is no sentence.
-        return F.when(is_legal(sentence), bind(_normalized(sentence), identify)).when(
+        return F.when(has_cue(sentence), bind(_normalized(sentence), identify)).when(
             sentence.rlike(r"\p{L}{2}"), _PROSE
         )
 
     def identifiers(text: Column) -> Column:
-        found = F.split(F.regexp_replace(text, _COMMENT_MARKERS, ""), _SENTENCE_END)
-        return F.when(is_legal(text), F.array_compact(F.transform(found, identifier)))
+        uncommented = F.regexp_replace(text, _COMMENT_MARKERS, "")
+        found = F.split(F.regexp_replace(uncommented, _TAG_LINE, "\n$0\n\n"), _SENTENCE_END)
+        return F.when(has_cue(text), F.array_compact(F.transform(found, identifier)))
 
     scanned = docs.withColumn("sentence_ids", bind(whole_text(), identifiers))
     sequence = F.col("sentence_ids")

@@ -54,6 +54,9 @@ CASES = {
     "© 2021 Example\nAll rights reserved\nReleased under the MIT License": ["MIT"],
     "This is not licensed under the MIT License.": [],
     "The book was published by the MIT Press.": [],
+    "The school is governed by the MIT Corporation.": [],
+    "// SPDX-License-Identifier: MIT\npragma solidity ^0.8.0;": ["MIT"],
+    "Name: example\nLicense: ISC\nVersion: 1": ["ISC"],
     "She studied at MIT and has a driving licence.": [],
     prose(1, 100_000) + ".\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved"],
     "All rights reserved. " * 3_000: ["LicenseRef-All-Rights-Reserved"],
@@ -67,7 +70,7 @@ def test_licences_are_told_by_their_sentences_and_the_order_of_those(spark):
 
 
 def test_legal_sentences_are_listed_in_order_with_unknown_ones(spark):
-    text = f"Hello there. {BSD_GRANT}{SOURCE}No licence is granted on Sundays."
+    text = f"The software is available now. {BSD_GRANT}{SOURCE}No licence is granted on Sundays."
     assert column(scan_licenses(numbered(spark, [text, None])), "sentence_ids") == [
         ["Copyright", "AllRightsReserved", "BsdGrant", "BsdSource", "Unknown"],
         [],
