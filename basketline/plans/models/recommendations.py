@@ -17,11 +17,12 @@ from basketline.sources.tables import Tables
 
 DEFAULT_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
+# These five settings had the most hits in backtests on the two months before the default cutoff.
 # A rule "who buys this also buys that" needs this many shared baskets, this many times more than
 # chance would give, and this share of the first product's baskets beyond chance.
 MIN_SHARED_BASKETS = 3
 MIN_LIFT = 1.5
-MIN_STRENGTH = 0.02
+MIN_STRENGTH = 0.05
 # Baskets added to the divisor of a strength, to tone down rules about rare products.
 SHRINKAGE = 10
 # The weight of general popularity beside a customer's own rules.

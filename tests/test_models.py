@@ -14,9 +14,10 @@ from basketline.plans.models.recommendations import product_recommendations
 from basketline.plans.models.repeat_purchase import repeat_purchase_model
 from basketline.plans.models.segments import MEASURES, customer_segments
 from basketline.sql_specs import sql_spec
-from tests.support import epoch, rows, run_sql
+from tests.support import epoch, moment, rows, run_sql
 
 SCALES = ["sf0.01", "sf0.1"]
+BACKTEST = ("2023-12-01", "2024-01-01")
 NOVEMBER, JANUARY = epoch("2023-11-01"), epoch("2024-01-01")
 ORDERS = "FROM carts WHERE status = 'delivered' AND user_id IS NOT NULL AND date_delivered NOT NULL"
 
@@ -142,13 +143,18 @@ def test_segments_are_compact_and_tighter_than_spend_quintiles(spark, sample_dir
     assert spread(buyers.segment) <= spread(buyers.index * 5 // len(buyers))
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_recommendations_are_new_and_beat_the_bestsellers(spark, sample_dir, scale):
+# The last case is a backtest that ends at the default cutoff, like those behind the settings.
+@pytest.mark.parametrize(
+    ("scale", "cutoff", "end"),
+    [*((scale, "2024-01-01", "2100-01-01") for scale in SCALES), ("sf0.1", *BACKTEST)],
+)
+def test_recommendations_are_new_and_beat_the_bestsellers(spark, sample_dir, scale, cutoff, end):
     before, after = defaultdict(set), defaultdict(set)
     for user, product, is_history in rows(
         run_sql(
-            f"""SELECT DISTINCT user_id, product_id, delivered_at < '2024-01-01' AS is_history
-            FROM ({sql_spec("delivered_lines")}) WHERE user_id NOT NULL AND is_history NOT NULL""",
+            f"""SELECT DISTINCT user_id, product_id, delivered_at < '{cutoff}' AS is_history
+            FROM ({sql_spec("delivered_lines")})
+            WHERE user_id NOT NULL AND delivered_at < '{end}'""",
             sample_dir(scale),
         )
     ):
@@ -157,7 +163,8 @@ def test_recommendations_are_new_and_beat_the_bestsellers(spark, sample_dir, sca
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
     recommended = defaultdict(dict)
-    for user, position, product in rows(product_recommendations(spark, sample_dir(scale))):
+    result = product_recommendations(spark, sample_dir(scale), moment(cutoff))
+    for user, position, product in rows(result):
         recommended[user][position] = product
 
     assert recommended.keys() <= before.keys()
