@@ -1,6 +1,6 @@
 """Email marketing: campaigns and their events."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,8 @@ POLLED_EVENT_KEY = ("created", "recipient", "event_type", "email_campaign_id")
 OVERLAP_HOURS = 4
 # A symbol that marketing puts in email names and the warehouse does not want.
 NAME_DECORATION = "✈"
+# In epoch seconds. A faulty event time may lie beyond what a datetime can hold.
+_YEAR_9999 = 253_370_764_800
 
 LEFTOVER_FOLDER = "email/"
 LEFTOVER_CAMPAIGN_FILE = "email/campaigns.csv"
@@ -145,8 +147,9 @@ def load_emails(store: Store, tables: Tables, with_leftovers: bool) -> None:
         leftovers = _leftover_lines(store, files, anew=last_applied is None)
         offered = offered.unionByName(leftovers.select(*polled.columns), allowMissingColumns=True)
     _add_events(store, offered)
-    if last_applied is None and not deliveries and store.periods(RECOVERED_EVENTS):
-        store.append(EVENTS, _missing_events(store, store.read(RECOVERED_EVENTS)))
+    if last_applied is None and store.periods(RECOVERED_EVENTS):
+        recovered = store.read(RECOVERED_EVENTS).exceptAll(store.read(EVENTS))
+        store.append(EVENTS, _missing_events(store, materialize(recovered)))
     progress.record()
 
 
@@ -178,13 +181,14 @@ def _add_events(store: Store, offered: DataFrame) -> None:
 
 def _missing_events(store: Store, batch: DataFrame) -> DataFrame:
     """The batch rows to append. Stored events are read only from the batch's earliest on."""
-    stored = EVENTS.empty(store.spark)
-    if store.periods(EVENTS):
-        earliest = batch.agg(F.unix_millis(F.min("created"))).first()[0]
-        if earliest is not None:
-            start = datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=earliest)
-            stored = semi_match(read_since(store, EVENTS, "created", start), batch, EVENT_KEY)
-    return missing_rows(stored, batch, EVENT_KEY)
+    if not store.periods(EVENTS):
+        return missing_rows(EVENTS.empty(store.spark), batch, EVENT_KEY)
+    (earliest,) = batch.agg(F.least(F.unix_seconds(F.min("created")), F.lit(_YEAR_9999))).first()
+    if earliest < 0:
+        stored = store.read(EVENTS)
+    else:
+        stored = read_since(store, EVENTS, "created", datetime.fromtimestamp(earliest, UTC))
+    return missing_rows(semi_match(stored, batch, EVENT_KEY), batch, EVENT_KEY)
 
 
 def _synced(spark: SparkSession, data_dir: str, target: str | None, with_leftovers: bool) -> Store:
