@@ -37,9 +37,9 @@ def mix_sources(
 
     Adds ``rate``, ``copy`` (from 1) and ``position``, a fraction by which the result is sorted.
 
-    A null source is a source of its own. A null or negative size is 0, and a source of size 0 is
-    left out. Empty and very long texts are drawn like any other. A document with a null id is drawn
-    by its text. Rows that repeat an id each count, and share their draw and positions.
+    A null source is a source of its own. Null, empty and very long texts are drawn like any other;
+    a size that is null or below 1 counts as 1, so that no copy is free. A document with a null id
+    is drawn by its text. Rows that repeat an id each count, and share their draw and positions.
     """
     if weights is not None and not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
@@ -49,7 +49,7 @@ def mix_sources(
     rows = packed(
         docs,
         source=F.col("source").cast("string"),
-        size=F.greatest(F.length("text") if size is None else size, F.lit(0)),
+        size=F.greatest(F.length("text") if size is None else size, F.lit(1)),
         lot=F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))),
     )
     # Written out, the rates have a known size, and Spark broadcasts them only if that is small.
