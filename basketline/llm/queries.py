@@ -79,7 +79,7 @@ def tokens_per_line(
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of the four base kinds."""
+    """Each document's scored spans of personal data, with counts and a digest of the base kinds."""
     base = [recognizer.kind for recognizer in pii.BASE_RECOGNIZERS]
 
     def of_kinds(*kinds: str) -> Column:
@@ -94,6 +94,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.array_join(F.col("spans.score").cast("array<string>"), ",").alias("scores"),
     )
 
 
