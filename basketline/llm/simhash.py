@@ -1,6 +1,6 @@
 """Near-duplicate detection with SimHash fingerprints (Charikar, 2002)."""
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from basketline.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+_HASHES_AT_ONCE = 4_096
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -33,9 +34,11 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
         words = content.lower().split()
         shifted = (words[start:] for start in range(min(shingle_words, len(words))))
         shingles = map(b" ".join, zip(*shifted))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-        return np.packbits(votes > len(hashes) // 2).view(np.int64)[0]
+        hashes, lead = map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.zeros(64, np.int64)
+        while len(block := np.fromiter(islice(hashes, _HASHES_AT_ONCE), np.uint64)):
+            bits = np.unpackbits(block.view(np.uint8)).reshape(-1, 64)
+            lead += 2 * bits.sum(axis=0, dtype=np.int32) - len(block)
+        return np.packbits(lead > 0).view(np.int64)[0]
 
     @F.arrow_udf("bigint")
     def fingerprints(contents: pa.Array) -> pa.Array:
@@ -70,11 +73,16 @@ def drop_near_duplicates(
     It is the one with the smallest id, null last. Ties go to the least hash of the text, and then
     of the whole row.
     """
-    firsts = _grouped(docs, shingle_words, max_distance).where("doc = first").groupBy("doc").count()
-    firsts, rows = materialize(firsts), packed(docs, doc=identity())
-    single = rows.join(firsts.where("count = 1"), "doc", "left_semi")
-    # Only repeated rows, which are rare, need a choice among whole rows.
-    repeated = rows.join(materialize(firsts.where("count > 1")), "doc", "left_semi")
+    # Only the exceptions are listed. If they are few, the texts are filtered without a shuffle.
+    exceptions = materialize(
+        _grouped(docs, shingle_words, max_distance)
+        .groupBy("doc", (F.col("doc") == F.col("first")).alias("stays"))
+        .count()
+        .where("NOT stays OR count > 1")
+    )
+    rows = packed(docs, doc=identity())
+    single = rows.join(exceptions, "doc", "left_anti")
+    repeated = rows.join(materialize(exceptions.where("stays")), "doc", "left_semi")
     chosen = repeated.groupBy("doc").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return unpacked(single.unionByName(chosen))
 

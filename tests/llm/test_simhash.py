@@ -40,6 +40,7 @@ def test_groups_equal_those_from_comparing_all_pairs(spark):
     # Each text extends the one before, so that links form chains.
     growing = [prose(1, 400 + step) for step in range(60)]
     texts = [*ODD_TEXTS, *growing, growing[0].upper().replace("É", "é"), *[prose(2, 30)] * 40]
+    texts.append(prose(3, 9_000))
     fingerprints = dict(enumerate(map(plain_simhash, texts)))
     groups = plain_groups(fingerprints)
     assert any((fingerprints[a] ^ fingerprints[b]).bit_count() > 2 for a, b in groups.items())
