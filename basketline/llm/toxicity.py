@@ -18,6 +18,7 @@ from basketline.llm.batches import as_lists, in_small_batches, portions
 from basketline.llm.documents import whole_text
 from basketline.llm.factorization import FactorizationMachine, FeatureSets
 from basketline.llm.terms import Words, buckets
+from basketline.operators.ranking import latest_per_key
 from basketline.scratch import materialize
 
 THRESHOLD = 0.3
@@ -77,7 +78,7 @@ def fit_toxicity(
     examples = texts.join(F.broadcast(sample), "doc_id").select(
         "doc_id", "label", F.xxhash64("text").alias("text_hash"), terms_of("text").alias("terms")
     )
-    examples = materialize(_first_by(_first_by(examples, "doc_id"), "text_hash"))
+    examples = _without_repeats(examples)
     terms = _telling_terms(examples, max_terms)
 
     @F.arrow_udf("array<int>")
@@ -131,9 +132,13 @@ def _known_terms(
     return _distinct_per_text(owners[places >= 0], places[places >= 0], count)
 
 
-def _first_by(examples: DataFrame, key: str) -> DataFrame:
-    best = F.max(F.struct("label", "text_hash", "terms"))
-    return examples.groupBy(key).agg(best.alias("example")).select("example.*")
+def _without_repeats(examples: DataFrame) -> DataFrame:
+    """One example per id and per text. Only row numbers are shuffled, not the terms."""
+    examples = materialize(examples.withColumn("number", F.monotonically_increasing_id()))
+    chosen = latest_per_key(examples, ["doc_id"], ["label", "text_hash", "number"])
+    chosen = latest_per_key(chosen, ["text_hash"], ["label", "number"])
+    # At most one number is left per sampled id.
+    return examples.join(F.broadcast(materialize(chosen.select("number"))), "number")
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
