@@ -9,7 +9,9 @@ around those positions are updated.
 import heapq
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +110,7 @@ class PairIndex:
     def __init__(self, symbols: np.ndarray, table: MergeTable):
         self._symbols, self._table = symbols, table
         self._next, self._previous = np.arange(len(symbols)) + 1, np.arange(len(symbols)) - 1
-        self._positions: dict[int, list[int]] = {}
+        self._positions: dict[int, list[np.ndarray]] = defaultdict(list)
         self._active_ranks: list[int] = []
         self._enter(np.arange(len(symbols) - 1))
 
@@ -116,18 +118,19 @@ class PairIndex:
         """The symbols after all merges, each at the position of its first byte."""
         while self._active_ranks:
             rank = heapq.heappop(self._active_ranks)
-            self._merge(np.array(self._positions.pop(rank)), *self._table.rules[rank])
+            self._merge(np.concatenate(self._positions.pop(rank)), *self._table.rules[rank])
         return self._symbols
 
     def _enter(self, at: np.ndarray) -> None:
         has_rule, ranks = self._table.find(self._symbols[at], self._symbols[self._next[at]])
-        positions = self._positions
-        for rank, position in zip(ranks.tolist(), at[has_rule].tolist(), strict=True):
-            if rank in positions:
-                positions[rank].append(position)
-            else:
-                positions[rank] = [position]
+        order = ranks.argsort()
+        ranks, at = ranks[order], at[has_rule][order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        stretches = pairwise([*starts.tolist(), len(at)])
+        for rank, (start, end) in zip(ranks[starts].tolist(), stretches, strict=True):
+            if rank not in self._positions:
                 heapq.heappush(self._active_ranks, rank)
+            self._positions[rank].append(at[start:end])
 
     def _merge(self, at: np.ndarray, left: int, right: int, merged: int) -> None:
         symbols, following = self._symbols, self._next
