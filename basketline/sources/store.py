@@ -46,7 +46,7 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets the optimizer drop joins with it."""
-        return self.conform(spark.range(0).select().limit(0))
+        return self.conform(spark.range(1).select().where(F.lit(False)))
 
     def period(self) -> Column:
         """A row's partition as the number ``yyyyMMdd``."""
