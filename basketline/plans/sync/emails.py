@@ -126,7 +126,8 @@ def load_emails(store: Store, tables: Tables, with_leftovers: bool) -> None:
     the campaigns that it asks for depend on all runs before it.
     """
     CAMPAIGN_SYNC.apply(store, tables["api_pages"])
-    polled, files = tables["email_events"], leftover_files(tables["landed_files"])
+    polled = tables["email_events"]
+    files = leftover_files(tables["landed_files"]) if with_leftovers else None
     polls, deliveries = rows_per_run(polled), rows_per_run(files) if with_leftovers else {}
     if not polls and not deliveries:
         create(store, EVENTS)

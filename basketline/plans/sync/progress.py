@@ -18,7 +18,7 @@ class Progress:
 
     Merges depend on the order of runs. So new rows for the last run applied, or for any before it,
     are ``late``, and the load has to start over. Otherwise it goes on with the runs ``after`` that
-    one, and input that it has applied may have been archived.
+    one, and runs that it has applied may have been archived, each as a whole.
     """
 
     def __init__(self, store: Store, name: str, **landed: Mapping[datetime, int]):
@@ -30,10 +30,11 @@ class Progress:
         self._landed = {
             (run, source): rows for source, runs in landed.items() for run, rows in runs.items()
         }
-        grown = [key[0] for key, rows in self._landed.items() if rows > self._applied.get(key, 0)]
+        # Fewer rows count as a change too: they may be late ones of a run that was archived.
+        changed = [key[0] for key, rows in self._landed.items() if rows != self._applied.get(key)]
         self._last = max((run for run, _ in self._applied), default=None)
-        self.pending = bool(grown)
-        self.late = self.has_passed(grown)
+        self.pending = bool(changed)
+        self.late = self.has_passed(changed)
 
     def has_passed(self, runs: Iterable[datetime]) -> bool:
         """Whether the load has already applied one of ``runs``, or a later one."""

@@ -34,8 +34,10 @@ def current_spend(store: Store) -> DataFrame:
 
 
 def _update_spend(store: Store, totals: DataFrame) -> None:
-    """Append the changed totals. Compacting only once the log has doubled keeps a batch's share of
-    the cost in proportion to its own size."""
+    """Append the changed totals, and compact the log whenever it has doubled.
+
+    A batch's share of the work thus follows its own size and not that of the table.
+    """
     store.append(SPEND_LOG, totals)
     rows = store.progress.get("log_rows", 0) + totals.count()
     if rows > 2 * store.progress.setdefault("compacted_rows", rows):

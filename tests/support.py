@@ -60,11 +60,10 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             scan = f"read_parquet('{files}', union_by_name = true)"
-            connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
         return connection.sql(sql).to_arrow_table()
 
 

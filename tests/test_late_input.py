@@ -15,7 +15,7 @@ from basketline.plans.sync.warehouse import PARTS, refresh_warehouse
 from basketline.sources.store import Store
 from basketline.streaming.emails import stream_dedup_email_events
 from basketline.streaming.pages import stream_support_backlog
-from tests.support import Inputs, epoch, event, moment, rows
+from tests.support import Inputs, epoch, event, rows
 
 
 def ad_report(*lines: str) -> str:
@@ -108,10 +108,10 @@ def test_a_streamed_page_that_misses_its_run_is_merged_all_the_same(spark, input
 
 
 def test_archived_input_is_needed_again_only_after_late_input(spark, inputs, target, tmp_path):
-    def land(folder: Inputs, day: int) -> None:
-        folder.add_run("survey_people", f"2024-01-0{day}", [{"id": str(day)}])
+    def land(folder: Inputs, day: int, empty_pages: int = 1) -> None:
+        folder.add_run("survey_people", f"2024-01-0{day}", [{"id": str(day)}], *[[]] * empty_pages)
         report = ad_report(f"2024-01-0{day},a,1,1,1")
-        folder.add_files(f"2024-01-0{day}", {f"facebook/{day}.csv": report})
+        folder.add_files(f"2024-01-0{day}", {f"facebook/{day}-{empty_pages}.csv": report})
 
     jobs = surveys.sync_survey_people, reports.load_ad_costs
     emptied = Inputs(tmp_path / "emptied")
@@ -119,7 +119,7 @@ def test_archived_input_is_needed_again_only_after_late_input(spark, inputs, tar
         land(folder, day)
         assert [job(spark, folder.dir, target).count() for job in jobs] == [day - 1] * 2
 
-    land(emptied, 1)
+    land(emptied, 2, empty_pages=0)
     commits = set(Path(target, "_commits").iterdir())
     for job in jobs:
         with pytest.raises(MissingHistoryError, match="restore"):

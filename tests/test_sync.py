@@ -10,7 +10,7 @@ from basketline.plans.sync.campaign_details import load_campaign_details
 from basketline.plans.sync.loading import BAD_LINES, HANDLED_FILES, UNREADABLE_PAGES
 from basketline.sources.store import Store
 from basketline.streaming import pages as page_streams
-from basketline.streaming.carts import stream_customer_spend
+from basketline.streaming.carts import SPEND_LOG, stream_customer_spend
 from basketline.streaming.emails import stream_dedup_email_events
 from tests.support import epoch, event, moment, rows
 
@@ -307,6 +307,17 @@ def test_an_older_call_record_that_arrives_later_replaces_nothing(spark, inputs,
         stream_customer_spend(spark, inputs.dir, target)
 
 
+def test_changed_totals_are_appended_until_the_log_has_doubled(spark, inputs, target):
+    def log_rows_after(*buyers: int) -> int:
+        inputs.add("carts", *({"user_id": user, "status": "delivered"} for user in buyers))
+        stream_customer_spend(spark, inputs.dir, target)
+        return Store(spark, target).read(SPEND_LOG).count()
+
+    assert [log_rows_after(1, 2, 3), log_rows_after(1), log_rows_after(1, 2, 4)] == [3, 4, 4]
+    totals = stream_customer_spend(spark, inputs.dir, target)
+    assert rows(totals, "user_id", "ors") == [(1, 3), (2, 2), (3, 1), (4, 1)]
+
+
 def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, inputs, target):
     store = Store(spark, target)
     store.progress["customer_spend"] = 4
