@@ -1,15 +1,13 @@
 """Deleting repeated runs of lines."""
 
 import random
-from pathlib import Path
 
-import duckdb
 import pytest
 
 from basketline.llm.lines import TEXTS_WITHOUT_REPEATED_RUNS_SQL, remove_repeated_runs
 from basketline.llm.queries import texts_without_repeated_runs
 from tests.llm.corpus import ODD_TEXTS, column, numbered, prose, records
-from tests.support import frame, rows
+from tests.support import assert_matches_sql, frame, rows
 
 
 def plainly_cleaned(texts: list[str | None], min_lines: int, min_chars: int) -> list[str | None]:
@@ -68,9 +66,6 @@ def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
 
 
 def test_the_sample_corpus_is_cleaned_as_the_sql_states(spark, sample_dir):
-    with duckdb.connect() as connection:
-        scan = connection.read_parquet(str(Path(sample_dir("sf0.01"), "documents.parquet")))
-        scan.create_view("documents")
-        expected = rows(connection.sql(TEXTS_WITHOUT_REPEATED_RUNS_SQL).to_arrow_table())
-    assert rows(texts_without_repeated_runs(spark, sample_dir("sf0.01"))) == expected
-    assert any(removed for _, _, removed in expected)
+    cleaned = texts_without_repeated_runs(spark, sample_dir("sf0.01")).toArrow()
+    assert_matches_sql(cleaned, TEXTS_WITHOUT_REPEATED_RUNS_SQL, sample_dir("sf0.01"))
+    assert any(cleaned["n_removed_lines"].to_pylist())
