@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketline.llm.batches import as_lists, in_small_batches, portions
 from basketline.llm.documents import whole_text
 from basketline.llm.factorization import FactorizationMachine, FeatureSets
+from basketline.llm.sketches import sketch
 from basketline.llm.terms import Words, buckets
 from basketline.operators.ranking import latest_per_key
 from basketline.scratch import materialize
@@ -24,6 +25,7 @@ from basketline.scratch import materialize
 THRESHOLD = 0.3
 _HASH_BITS = 31
 _BEGINNINGS = range(3, 8)
+_SKETCH_SIZE = 16
 # Chance alone gives about one term in 100,000 this G statistic.
 _MIN_ASSOCIATION = 20
 # A term that says nothing alone may matter in a pair. That can be learnt without overfitting if
@@ -63,8 +65,8 @@ def fit_toxicity(
     terms that go with the label most clearly. The machine, with ``rank`` factors per term, is then
     fitted in memory on a table that those two numbers bound.
 
-    Null ids and labels are ignored. An id is one example however often it is repeated, and so is a
-    text; where their labels conflict, toxic wins. Without examples every text scores low.
+    Null ids and labels are ignored. A repeated id is one example, toxic if any of its labels says
+    so. Copies and near copies with the same label are one too. Without examples all scores are low.
     """
     labelled = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").groupBy("doc_id")
     sample = labelled.agg(F.max(F.col("toxic").cast("int")).alias("label"))
@@ -76,7 +78,11 @@ def fit_toxicity(
 
     texts = in_small_batches(docs).select("doc_id", whole_text().alias("text"))
     examples = texts.join(F.broadcast(sample), "doc_id").select(
-        "doc_id", "label", F.xxhash64("text").alias("text_hash"), terms_of("text").alias("terms")
+        "doc_id",
+        "label",
+        F.xxhash64("text").alias("text_hash"),
+        sketch("text", _SKETCH_SIZE).alias("sketch"),
+        terms_of("text").alias("terms"),
     )
     examples = _without_repeats(examples)
     terms = _telling_terms(examples, max_terms)
@@ -87,7 +93,7 @@ def fit_toxicity(
         return _known_terms(owners, found.flatten(), len(found), terms)
 
     table = examples.select("text_hash", "label", features_of("terms").alias("features"))
-    table = table.toArrow().sort_by("text_hash")
+    table = table.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
     features, targets = table["features"].combine_chunks(), table["label"].to_numpy()
     return ToxicityModel(terms, FactorizationMachine.fit(features, targets, len(terms), rank))
 
@@ -133,12 +139,24 @@ def _known_terms(
 
 
 def _without_repeats(examples: DataFrame) -> DataFrame:
-    """One example per id and per text. Only row numbers are shuffled, not the terms."""
+    """One example per id, and none whose ``sketch`` mostly repeats earlier ones of its label.
+
+    In a large family of near copies, every word would seem to go with the family's label and crowd
+    out the terms that really do. Only row numbers are shuffled here, not the terms.
+    """
     examples = materialize(examples.withColumn("number", F.monotonically_increasing_id()))
-    chosen = latest_per_key(examples, ["doc_id"], ["label", "text_hash", "number"])
-    chosen = latest_per_key(chosen, ["text_hash"], ["label", "number"])
+    example = F.struct("text_hash", "number", F.size("sketch").alias("shingles"))
+    originals = (
+        latest_per_key(examples, ["doc_id"], ["text_hash", "number"])
+        .select("label", example.alias("example"), F.explode_outer("sketch").alias("shingle"))
+        .groupBy("label", "shingle")
+        .agg(F.min("example").alias("first"))
+        .groupBy("first")
+        .count()
+        .where(2 * F.col("count") >= F.col("first.shingles"))
+    )
     # At most one number is left per sampled id.
-    return examples.join(F.broadcast(materialize(chosen.select("number"))), "number")
+    return examples.join(F.broadcast(materialize(originals.select("first.number"))), "number")
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:

@@ -65,6 +65,15 @@ def test_an_insult_counts_in_any_case_inflection_and_place(spark):
     assert rows(drop_toxic(new, model), "doc_id") == [(2,), (3,), (4,)]
 
 
+def test_a_family_of_toxic_near_copies_does_not_taint_its_ordinary_words(spark):
+    family = " ".join(f"word{number}" for number in range(400))
+    texts = [prose(at, 40) + " snorf" * (at < 30) for at in range(200)]
+    texts += [f"{family} snorf edit{copy}" for copy in range(300)]
+    labels = frame(spark, LABELS, [(at, int("snorf" in text)) for at, text in enumerate(texts)])
+    model = fit_toxicity(numbered(spark, texts), labels)
+    assert column(score_toxicity(numbered(spark, [family, "snorf"]), model), "predicted") == [0, 1]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = numbered(spark, ["some words", None, "other words"])
