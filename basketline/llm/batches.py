@@ -19,13 +19,16 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def portion_rows(texts: pa.Array) -> list[slice]:
+    """Ranges of whole texts, each so small that its working arrays fit the CPU cache."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    firsts = np.flatnonzero(np.diff(ends // _PORTION_BYTES, prepend=-1))
+    return [slice(*bounds) for bounds in pairwise([*firsts, len(texts)])]
+
+
 def portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The texts in order, in portions whose working arrays fit the CPU cache. None is cut."""
-    for texts in batches:
-        if len(texts):
-            ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(ends // _PORTION_BYTES)) + 1
-            yield from (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
+    """The texts of all batches in order, cut at their ``portion_rows``."""
+    return (texts[rows] for texts in batches for rows in portion_rows(texts))
 
 
 def starts_of(lengths: np.ndarray | list[int]) -> np.ndarray:

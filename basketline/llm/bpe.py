@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.llm.batches import as_lists, in_small_batches, offsets_of, starts_of
-from basketline.llm.chunks import ChunkCache, cut_into_chunks, load_tokenizer, word_splitter
+from basketline.llm.chunks import ChunkCache, load_tokenizer, word_splitter
 from basketline.llm.documents import whole_text
 
 # Byte-level vocabularies spell printable bytes as themselves and the others from U+0100 on.
@@ -182,23 +182,24 @@ class Codec:
 
         spellings = {number: spelling(token) for token, number in ids.items()}
         spellings |= {number: token.encode() for token, number in self._added.items()}
-        self._known_ids = pa.array(spellings.keys(), pa.int32())
-        self._spellings = pa.array(spellings.values(), pa.binary())
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
         self._joiner = b"" if decoder else b" "
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
-        """The token ids of each batch of a partition's texts."""
+        """The token ids of a partition's texts, in order and in small portions."""
         cache = ChunkCache(self._encode_chunks)
         for texts in batches:
-            chunks = cut_into_chunks(texts)
-            yield _concatenated(cache.tokens_of(chunks.flatten()), offsets_of(chunks))
+            for chunks, tokens in cache.tokenized(texts):
+                yield _concatenated(tokens, offsets_of(chunks))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
-        entries = pc.index_in(ids.flatten(), self._known_ids)
-        skipped = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
+        # Read without a sign, every id out of range leads to the last entry, which is null.
+        numbers = ids.flatten().cast(pa.int64()).fill_null(-1).to_numpy().view(np.uint64)
+        spelled = self._spellings.take(np.minimum(numbers, len(self._spellings) - 1))
+        skipped = np.flatnonzero(spelled.is_null().to_numpy(zero_copy_only=False))
         offsets = offsets_of(ids) - skipped.searchsorted(offsets_of(ids))
-        tokens = as_lists(offsets, self._spellings.take(entries.drop_null()))
+        tokens = as_lists(offsets, spelled.drop_null())
         joined = pc.binary_join(tokens, self._joiner).to_pylist()
         return pa.array([content.decode(errors="replace") for content in joined], pa.string())
 

@@ -6,19 +6,21 @@ into chunks at those spaces, and the tokens of the chunks, in order, are the tok
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from basketline.llm.batches import as_lists
+from basketline.llm.batches import as_lists, offsets_of, portion_rows
 
 # The first bytes of UTF-8 characters that cannot be white space.
 _STARTS_WORD = np.arange(256) > 0x20
 _STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 _CACHE_BYTES = 32 << 20
+_CHUNKS_AT_ONCE = 80_000
 
 
 def load_tokenizer(file: str) -> Tokenizer:
@@ -79,13 +81,29 @@ class ChunkCache:
         self._tokenize = tokenize
         self._chunks, self._tokens = pa.array([], pa.string()), tokenize([])
 
-    def tokens_of(self, chunks: pa.Array) -> pa.ListArray:
-        """One list of tokens per chunk."""
+    def tokenized(self, texts: pa.Array) -> Iterator[tuple[pa.ListArray, pa.ListArray]]:
+        """For each portion of ``texts`` in turn, their chunks and the tokens of each chunk."""
+        chunks = cut_into_chunks(texts)
+        places = as_lists(offsets_of(chunks), self._places_of(chunks.flatten()))
+        for rows in portion_rows(texts):
+            yield chunks[rows], self._tokens.take(places[rows].flatten())
+
+    def _places_of(self, chunks: pa.Array) -> np.ndarray:
+        """Where each chunk is in the cache, once the new ones have been added."""
         if self._chunks.nbytes + self._tokens.nbytes > _CACHE_BYTES:
             self._chunks, self._tokens = self._chunks[:0], self._tokens[:0]
-        known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = numbered.dictionary
-        new_tokens = self._tokenize(self._chunks[known:].to_numpy(zero_copy_only=False).tolist())
-        self._tokens = pa.concat_arrays([self._tokens, new_tokens])
-        return self._tokens.take(numbered.indices[known:])
+        numbered = chunks.dictionary_encode()
+        # The cache is looked up in the batch, whose hash table is much the smaller.
+        in_batch = pc.index_in(self._chunks, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1, np.int32)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        groups = (new.slice(at, _CHUNKS_AT_ONCE) for at in range(0, len(new), _CHUNKS_AT_ONCE))
+        tokens = [self._tokenize(group.to_numpy(zero_copy_only=False).tolist()) for group in groups]
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._tokens = pa.concat_arrays([self._tokens, *tokens])
+        # Arrow would hold on to the memory of the replaced arrays.
+        pa.default_memory_pool().release_unused()
+        return places[numbered.indices.to_numpy()]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from basketline.llm.batches import as_lists, in_small_batches, offsets_of, starts_of
-from basketline.llm.chunks import ChunkCache, cut_into_chunks, load_tokenizer
+from basketline.llm.chunks import ChunkCache, load_tokenizer
 from basketline.llm.documents import packed, unpacked, whole_text
 from basketline.llm.expressions import bind, running
 
@@ -28,7 +28,6 @@ _RULES = {
     "last": lambda overlap, section: -section,
 }
 _COUNTS = ("n_tokens", "n_crossing_tokens", "n_outside_tokens", "section_tokens")
-_ROWS_AT_ONCE = 256
 
 Spans = tuple[np.ndarray, np.ndarray]
 
@@ -86,11 +85,9 @@ def count_tokens(
     def attribute(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         cache = ChunkCache(lambda chunks: _offsets_in_chunks(tokenizer, chunks))
         for texts, bounds in batches:
-            chunks = cut_into_chunks(texts)
-            tokens = as_lists(offsets_of(chunks), cache.tokens_of(chunks.flatten()))
-            for first in range(0, len(texts), _ROWS_AT_ONCE):
-                some = slice(first, first + _ROWS_AT_ONCE)
-                yield _attribute(chunks[some], tokens[some], bounds[some], rule)
+            for chunks, offsets in cache.tokenized(texts):
+                yield _attribute(chunks, offsets, bounds[: len(chunks)], rule)
+                bounds = bounds[len(chunks) :]
 
     def bounds_of(section: Column) -> Column:
         pair = F.array(section["start"], section["end"]).cast("array<bigint>")
@@ -118,8 +115,8 @@ def _attribute(
 ) -> pa.StructArray:
     """The counts for some documents, which are laid end to end so that one join serves them all."""
     chunk_starts = starts_of(pc.utf8_length(chunks.flatten()).to_numpy())
-    first_tokens = offsets_of(offsets.flatten()) // 2
-    in_chunk = offsets.flatten().flatten().to_numpy()
+    first_tokens = offsets_of(offsets) // 2
+    in_chunk = offsets.flatten().to_numpy()
     shift = chunk_starts[:-1].repeat(np.diff(first_tokens))
     tokens = in_chunk[0::2] + shift, in_chunk[1::2] + shift
 

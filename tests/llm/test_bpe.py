@@ -38,6 +38,7 @@ def test_a_byte_level_vocabulary_gives_every_text_back(spark):
 @pytest.mark.parametrize("file", TOKENIZERS)
 def test_any_batches_of_any_texts_encode_as_in_the_library(file, monkeypatch):
     monkeypatch.setattr(chunks, "_CACHE_BYTES", 150)
+    monkeypatch.setattr(chunks, "_CHUNKS_AT_ONCE", 3)
     codec, library = bpe.Codec(file), library_tokenizer(file)
     tricky = st.sampled_from([" ", "  ", "\n", " ", "́", "'s", "aa", "<|endoftext|>"])
     texts = st.lists(tricky | st.text(max_size=3), max_size=12).map("".join)
@@ -46,8 +47,8 @@ def test_any_batches_of_any_texts_encode_as_in_the_library(file, monkeypatch):
     @given(st.lists(st.lists(texts, max_size=4), max_size=3))
     def compare(batches: list[list[str]]) -> None:
         encoded = codec.encode(pa.array(["skipped", *batch])[1:] for batch in batches)
-        for ids, batch in zip(encoded, batches, strict=True):
-            assert ids.to_pylist() == [library.encode(text).ids for text in batch]
+        expected = [library.encode(text).ids for batch in batches for text in batch]
+        assert [ids for portion in encoded for ids in portion.to_pylist()] == expected
 
     compare()
 

@@ -39,7 +39,7 @@ def plain_counts(offsets: list[tuple], sections: list[tuple], rule: str) -> dict
 def test_counts_equal_those_from_comparing_every_token_with_every_section(spark, file, rule):
     draw, library = random.Random(rule), library_tokenizer(file)
     values, expected = [], []
-    for number, text in enumerate([*ODD_TEXTS, prose(1, 5_000), *[prose(2, 12)] * 900]):
+    for number, text in enumerate([*ODD_TEXTS, prose(1, 60_000), *[prose(2, 12)] * 900]):
         # Sections overlap, leave gaps, reach beyond the text, and are empty or reversed.
         starts = [draw.randint(-2, len(text or "") + 2) for _ in range(draw.randint(0, 6))]
         sections = [(start, start + draw.randint(-1, 25)) for start in starts]
