@@ -28,7 +28,7 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat and thin out documents until each ``source`` has its share, and shuffle them.
 
-    Shares are in proportion to ``weights``, over the sources that have any text; a source without
+    Shares are in proportion to ``weights``, over the sources that are present; a source without
     a weight is left out. By default a source weighs its size to the power 1 / ``temperature``,
     which lifts small sources. A document's ``size`` defaults to its characters, and the mixture is
     expected to be ``epochs`` times as large as the corpus. That fixes each source's ``rate`` of
@@ -108,7 +108,7 @@ def _repetition_rates(
         weight = F.when(source.isNull(), float(weights.get(None, 0))).otherwise(
             F.try_element_at(table.cast("map<string, double>"), source)
         )
-    sizes = rows.groupBy(source).agg(F.sum(size.cast("double")).alias("size")).where(size > 0)
+    sizes = rows.groupBy(source).agg(F.sum(size.cast("double")).alias("size"))
     sizes = materialize(sizes.withColumn("weight", weight))
     size_per_weight = sizes.agg(F.try_divide(F.sum(size), F.sum("weight"))).scalar()
     rate = epochs * size_per_weight * F.col("weight") / size
