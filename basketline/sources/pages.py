@@ -1,12 +1,17 @@
 """Turning landed API pages into records."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketline.functions.json_text import parse_document, unescape_emoji
+from basketline.functions.json_text import (
+    parse_document,
+    quote_decimals,
+    unescape_emoji,
+    unquote_decimals,
+)
 from basketline.functions.times import midnight_before
 from basketline.operators.ranking import latest_per_key
 from basketline.operators.runs import RUN, run_times
@@ -18,19 +23,43 @@ FETCH_ORDER = (RUN, "page_id", "record_no")
 
 def record_array(endpoint: Endpoint) -> Column:
     """The records in a page's ``body``; null unless it is valid JSON with the endpoint's array."""
+    records = _with_exact_decimals(_parse(F.col("body"), endpoint), endpoint)
+    if endpoint.lone_record:
+        return F.nullif(F.filter(records, lambda record: record["id"].isNotNull()), F.array())
+    return records
+
+
+def _parse(body: Column, endpoint: Endpoint) -> Column:
     fields = ", ".join(
         f"`{name}`: {'string' if kind == JSON else kind}" for name, kind in endpoint.fields.items()
     )
     if endpoint.lone_record:
-        lone = F.array(parse_document("body", f"struct<{fields}>"))
-        return F.nullif(F.filter(lone, lambda record: record["id"].isNotNull()), F.array())
+        return F.array(parse_document(body, f"struct<{fields}>"))
     records = f"array<struct<{fields}>>"
     if endpoint.array_field is None:
-        return parse_document("body", records)
-    page = parse_document("body", f"struct<{endpoint.array_field}: {records}>")
+        return parse_document(body, records)
+    page = parse_document(body, f"struct<{endpoint.array_field}: {records}>")
     return page[endpoint.array_field]
 
 
+def _with_exact_decimals(records: Column, endpoint: Endpoint) -> Column:
+    """Give numbers in nested values their source digits. Only pages with decimals are reparsed."""
+    nested = {name: kind for name, kind in endpoint.fields.items() if kind == JSON}
+    if not nested:
+        return records
+
+    def restore(record: Column, quoted: Column) -> Column:
+        fields = (
+            (unquote_decimals(quoted[name], "body") if name in nested else record[name]).alias(name)
+            for name in endpoint.fields
+        )
+        return F.when(quoted.isNull(), record).otherwise(F.struct(*fields))
+
+    bodies = F.filter(F.array(quote_decimals("body")), F.isnotnull)
+    reparsed = F.transform(bodies, lambda body: _parse(body, replace(endpoint, fields=nested)))
+    return F.zip_with(records, F.flatten(reparsed), restore)
+
+
 def parse_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """An endpoint's pages with their ``records``. Only unreadable ones keep their ``body``."""
     return (

@@ -112,15 +112,29 @@ def test_nested_values_become_compact_json_without_needless_escapes(spark, input
     ]
 
 
-def test_nested_integers_stay_whole_and_fractions_have_the_precision_of_a_double(spark, inputs):
-    numbers = "[12345678901234567890123, 1.10, 12345678.90, 0.12345678901234567890123]"
-    inputs.add_run("calls", "2024-01-01", f'{{"calls": [{{"tags": {numbers}}}]}}')
+def test_nested_numbers_keep_their_source_digits(spark, inputs):
+    values = [
+        "[12345678901234567890123,1.10,12345678.90,0.12345678901234567890123]",
+        '{"a":-0,"b":-0.0,"c":1e400,"d":-2.50E-3,"1.5":[-7,"x\\":1.50","\\\\",2.0]}',
+        "1.10",
+        '["no number:1.50"]',
+        f'["{"long " * 50_000}",{"1," * 50_000}1.0]',
+    ]
+    calls = [f'{{"id": {at}, "tags": {tags}, "cost": "0.50"}}' for at, tags in enumerate(values)]
+    inputs.add_run("calls", "2024-01-01", *(f'{{"calls": [{call}], "ms": 0.5}}' for call in calls))
     records = all_records(Tables(spark, inputs.dir)["api_pages"], endpoints.CALLS)
-    assert rows(records, "tags") == [
-        ("[12345678901234567890123,1.1,1.23456789E7,0.12345678901234568]",)
+    assert rows(records, "id", "tags", "cost", "user") == [
+        (at, tags, "0.50", None) for at, tags in enumerate(values)
     ]
 
 
+def test_a_malformed_decimal_makes_its_page_unreadable(spark, inputs):
+    bodies = [f'{{"calls": [{{"tags": [{number}]}}]}}' for number in ("1.2.3", "1.", "1e", "01.5")]
+    inputs.add_run("calls", "2024-01-01", *bodies)
+    parsed = parse_pages(Tables(spark, inputs.dir)["api_pages"], endpoints.CALLS)
+    assert parsed.where(F.isnull("records")).count() == len(bodies)
+
+
 def test_the_latest_record_is_that_of_the_last_run_page_and_position(spark, inputs):
     def people(*names: str) -> list[dict]:
         return [{"id": "1", "name": name} for name in names]
