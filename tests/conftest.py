@@ -33,7 +33,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """Gives the folder of the sample tables at a scale, such as ``sf0.01``."""
-    return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return lambda scale: str(Path(folder, scale))
 
 
 @pytest.fixture
