@@ -58,6 +58,13 @@ _NAMES = {
     },
 }
 
+# Captures each licence that a sentence grants: the one after the grant, and those listed behind it.
+_AND_ANOTHER = (
+    r"\G(?!^)(?: only)?(?: licenses?)?(?: and)?(?: or)?(?: at your option)?"
+    "(?: under)?(?: the terms of)?(?: the| an?)?"
+)
+OFFERED = rf"(?:{_GRANT}|{_AND_ANOTHER}) ({'|'.join(_NAMES.values())})(?!\S)"
+
 # A sentence gets the identifier of the first pattern found in it. Sentences of licence texts are
 # known by their distinctive wording.
 SENTENCES = {

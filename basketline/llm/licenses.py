@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from basketline.llm.documents import whole_text
 from basketline.llm.expressions import bind
-from basketline.llm.license_catalog import CUE_WORDS, LEGAL_WORDS, PREAMBLE, RULES, SENTENCES
+from basketline.llm.license_catalog import (
+    CUE_WORDS,
+    LEGAL_WORDS,
+    OFFERED,
+    PREAMBLE,
+    RULES,
+    SENTENCES,
+)
 
 # The identifiers of a legal sentence that is not in the catalogue, and of any other prose.
 UNKNOWN, _PROSE = "Unknown", "-"
@@ -45,7 +52,7 @@ def scan_licenses(
     of the first of the ``sentences`` found in it. A legal one without any is ``Unknown``, for a
     person to look at. ``rules`` name the licence of a sequence of identifiers; other sentences in
     between break the sequence. Case, punctuation, comment markers and line wrapping do not matter.
-    Of a sentence that offers several licences, the first counts.
+    A sentence that grants several licences, as in "MIT OR Apache-2.0", is one sentence for each.
 
     Every row is treated on its own, repeated or not, and no other column is read. Null and empty
     texts give empty lists. Texts of any length are scanned whole.
@@ -61,16 +68,16 @@ def scan_licenses(
         known = (F.when(normal.rlike(pattern), name) for name, pattern in sentences.items())
         return F.coalesce(*known, F.when(has_word(normal, LEGAL_WORDS), UNKNOWN), F.lit(_PROSE))
 
-    def identifier(sentence: Column) -> Column:
+    def of_sentence(sentence: Column) -> Column:
+        known = F.transform(bind(_normalized(sentence), _one_per_license), identify)
         # What has no word, such as the number of a clause, is no sentence.
-        return F.when(has_cue(sentence), bind(_normalized(sentence), identify)).when(
-            sentence.rlike(r"\p{L}{2}"), _PROSE
-        )
+        other = F.when(sentence.rlike(r"\p{L}{2}"), F.lit([_PROSE])).otherwise(F.array())
+        return F.when(has_cue(sentence), known).otherwise(other)
 
     def identifiers(text: Column) -> Column:
         uncommented = F.regexp_replace(text, _COMMENT_MARKERS, "")
         found = F.split(F.regexp_replace(uncommented, _TAG_LINE, "\n$0\n\n"), _SENTENCE_END)
-        return F.when(has_cue(text), F.array_compact(F.transform(found, identifier)))
+        return F.when(has_cue(text), F.flatten(F.transform(found, of_sentence)))
 
     scanned = docs.withColumn("sentence_ids", bind(whole_text(), identifiers))
     sequence = F.col("sentence_ids")
@@ -86,6 +93,13 @@ def _normalized(sentence: Column) -> Column:
     return F.trim(sentence)
 
 
+def _one_per_license(normal: Column) -> Column:
+    """A normalized sentence as an array: of itself, or of a tag for each licence that it lists."""
+    offered = F.regexp_extract_all(normal, F.lit(OFFERED))
+    tags = F.transform(offered, lambda name: F.concat(F.lit("license "), name))
+    return bind(tags, lambda found: F.when(F.size(found) > 1, found).otherwise(F.array(normal)))
+
+
 def _match_rules(identifiers: Column, rules: Sequence[tuple[str, Sequence[str]]]) -> Column:
     """Write the identifiers as ``<a><b>``, and let each rule turn its matches into ``{name}``."""
 

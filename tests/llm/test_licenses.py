@@ -57,6 +57,14 @@ CASES = {
     "The school is governed by the MIT Corporation.": [],
     "// SPDX-License-Identifier: MIT\npragma solidity ^0.8.0;": ["MIT"],
     "Name: example\nLicense: ISC\nVersion: 1": ["ISC"],
+    "// SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
+    "SPDX-License-Identifier: GPL-2.0-only AND BSD-3-Clause": ["BSD-3-Clause", "GPL-2.0-only"],
+    "SPDX-License-Identifier: GPL-2.0-or-later OR MIT": ["GPL-2.0-or-later", "MIT"],
+    "Licensed under the ISC licence or, at your option, under the MPL 2.0.": ["ISC", "MPL-2.0"],
+    "License: MPL 1.1, GPL 2.0 and/or LGPL 2.1.": ["GPL-2.0-only", "LGPL-2.1-only", "MPL-1.1"],
+    "Code is released under CC0, and art is available under CC BY 4.0.": ["CC-BY-4.0", "CC0-1.0"],
+    "Licensed under the MIT License and not under the GPL 3.": ["MIT"],
+    "Licensed under Apache 2.0 and the MIT Press has a copy.": ["Apache-2.0"],
     "She studied at MIT and has a driving licence.": [],
     prose(1, 100_000) + ".\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved"],
     "All rights reserved. " * 3_000: ["LicenseRef-All-Rights-Reserved"],
