@@ -31,6 +31,10 @@ _MIN_ASSOCIATION = 20
 # A term that says nothing alone may matter in a pair. That can be learnt without overfitting if
 # this many examples, and this share of all, have the term and as many lack it.
 _COMMON_EXAMPLES, _COMMON_SHARE = 150, 0.25
+# A term of few examples needs less association if they insist on it: its uses lie mostly in toxic
+# texts, and have this G statistic of their own. A repeated line must not decide that, so the
+# evidence of one text saturates.
+_MIN_RARE_ASSOCIATION, _MIN_USE_ASSOCIATION, _SATURATING_USES = 8, 25, 4
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,7 @@ def fit_toxicity(
     sample = labelled.agg(F.max(F.col("toxic").cast("int")).alias("label"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("term array<int>, uses array<tinyint>")
     def terms_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_distinct_per_text(*_terms(texts), len(texts)) for texts in portions(batches))
 
@@ -92,7 +96,7 @@ def fit_toxicity(
         owners = pc.list_parent_indices(found).to_numpy()
         return _known_terms(owners, found.flatten(), len(found), terms)
 
-    table = examples.select("text_hash", "label", features_of("terms").alias("features"))
+    table = examples.select("text_hash", "label", features_of("terms.term").alias("features"))
     table = table.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
     features, targets = table["features"].combine_chunks(), table["label"].to_numpy()
     return ToxicityModel(terms, FactorizationMachine.fit(features, targets, len(terms), rank))
@@ -123,11 +127,13 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners, buckets(hashes, _HASH_BITS)
 
 
-def _distinct_per_text(owners: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
-    keys = np.sort(owners << _HASH_BITS | values)
-    keys = keys[np.diff(keys, prepend=-1) != 0]
+def _distinct_per_text(owners: np.ndarray, found: np.ndarray, count: int) -> pa.StructArray:
+    """For each of ``count`` texts, lists of each ``term`` found in it and of their ``uses``."""
+    keys, uses = np.unique(owners << _HASH_BITS | found, return_counts=True)
     offsets = keys.searchsorted(np.arange(count + 1) << _HASH_BITS)
-    return as_lists(offsets, (keys % (1 << _HASH_BITS)).astype(np.int32))
+    terms = as_lists(offsets, (keys % (1 << _HASH_BITS)).astype(np.int32))
+    uses = as_lists(offsets, np.minimum(uses, _SATURATING_USES).astype(np.int8))
+    return pa.StructArray.from_arrays([terms, uses], ["term", "uses"])
 
 
 def _known_terms(
@@ -135,7 +141,7 @@ def _known_terms(
 ) -> pa.ListArray:
     """For each of ``count`` texts, the places in ``terms`` of the terms found in it."""
     places = pc.index_in(found, terms).fill_null(-1).to_numpy()
-    return _distinct_per_text(owners[places >= 0], places[places >= 0], count)
+    return _distinct_per_text(owners[places >= 0], places[places >= 0], count).field("term")
 
 
 def _without_repeats(examples: DataFrame) -> DataFrame:
@@ -160,8 +166,41 @@ def _without_repeats(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
-    """The terms that go most with a label, by a likelihood-ratio test, and then common ones."""
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    """The terms that go most with a label, then common ones, then rare ones used insistently."""
+    label = F.col("label")
+    all_uses = F.aggregate("terms.uses", F.lit(0), lambda total, uses: total + uses)
+    total, toxic, total_uses, toxic_uses = (
+        examples.select("label", all_uses.alias("uses"))
+        .agg(F.count("*"), F.sum(label), F.sum("uses"), F.sum(label * F.col("uses")))
+        .fillna(0)
+        .first()
+    )
+
+    seen, uses, uses_if_toxic = F.count("*"), F.sum("uses"), F.sum(label * F.col("uses"))
+    association = _association(F.sum(label), seen, toxic, total)
+    common = F.least(seen, total - seen) >= max(_COMMON_EXAMPLES, _COMMON_SHARE * total)
+    insistent = (
+        (association >= _MIN_RARE_ASSOCIATION)
+        & (2 * uses_if_toxic >= uses)
+        & (_association(uses_if_toxic, uses, toxic_uses, total_uses) >= _MIN_USE_ASSOCIATION)
+    )
+    best = (
+        examples.select("label", F.inline(F.arrays_zip("terms.term", "terms.uses")))
+        .groupBy("term")
+        .agg(
+            association.alias("association"),
+            ((association >= _MIN_ASSOCIATION) | common).alias("proven"),
+            insistent.alias("insistent"),
+        )
+        .where("proven OR insistent")
+        .orderBy(F.desc("proven"), F.desc("association"), "term")
+        .limit(limit)
+    )
+    return pa.array([row.term for row in best.collect()], pa.int32())
+
+
+def _association(toxic_seen: Column, seen: Column, toxic: int, total: int) -> Column:
+    """The G statistic of ``toxic_seen`` in ``seen`` cases, against ``toxic`` in ``total``."""
 
     def entropy(toxic_count: Column, count: Column) -> Column:
         whole, *parts = (
@@ -169,19 +208,8 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
         )
         return whole - sum(parts)
 
-    seen, seen_toxic = F.count("*"), F.sum("label")
-    association = 2 * (
+    return 2 * (
         entropy(F.lit(toxic), F.lit(total))
-        - entropy(seen_toxic, seen)
-        - entropy(toxic - seen_toxic, total - seen)
+        - entropy(toxic_seen, seen)
+        - entropy(toxic - toxic_seen, total - seen)
     )
-    common = F.least(seen, total - seen) >= max(_COMMON_EXAMPLES, _COMMON_SHARE * total)
-    best = (
-        examples.select(F.explode("terms").alias("term"), "label")
-        .groupBy("term")
-        .agg(association.alias("association"), common.alias("common"))
-        .where((F.col("association") >= _MIN_ASSOCIATION) | F.col("common"))
-        .orderBy(F.desc("association"), "term")
-        .limit(limit)
-    )
-    return pa.array([row.term for row in best.collect()], pa.int32())

@@ -65,6 +65,15 @@ def test_an_insult_counts_in_any_case_inflection_and_place(spark):
     assert rows(drop_toxic(new, model), "doc_id") == [(2,), (3,), (4,)]
 
 
+def test_an_insult_of_few_examples_is_learnt_if_they_repeat_it(spark):
+    insults = [" snorf"] * 27 + [" blargo blargish blargen"] * 3 + [" snorf" + " teapot" * 200]
+    texts = [prose(at, 40) + "".join(insults[at : at + 1]) for at in range(300)]
+    labels = frame(spark, LABELS, [(at, int(at < len(insults))) for at in range(300)])
+    model = fit_toxicity(numbered(spark, texts), labels)
+    new = numbered(spark, [prose(1_000, 40) + word for word in (" blargest", " teapot")])
+    assert column(score_toxicity(new, model), "predicted") == [1, 0]
+
+
 def test_a_family_of_toxic_near_copies_does_not_taint_its_ordinary_words(spark):
     family = " ".join(f"word{number}" for number in range(400))
     texts = [prose(at, 40) + " snorf" * (at < 30) for at in range(200)]
