@@ -3,6 +3,7 @@
 The number of runs follows the schedule and not the data volume, so lists of them stay short.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -50,10 +51,16 @@ def next_run(runs: Column | str) -> Column:
     return F.array_min(F.filter(runs, lambda run: run > F.col(RUN)))
 
 
-def high_water_mark(rows: DataFrame, column: str, stored: int | None = None) -> Column:
-    """For a row's run, the greatest number in ``column`` that was ``stored`` or came before it."""
-    earlier_peaks = [
-        F.when(F.col(RUN) > run, F.lit(peak)) for run, peak in per_run(rows, F.max(column)).items()
-    ]
-    start = F.lit(stored).cast("bigint")
-    return F.greatest(start, *earlier_peaks) if earlier_peaks else start
+def high_water_marks(rows: DataFrame, column: str, stored: int | None = None) -> DataFrame:
+    """Per run, as ``mark``, the greatest number in ``column`` that was ``stored`` or came before.
+
+    One more row, with a null run, has the mark for a run that is yet to come. The marks enter the
+    plan as one constant, however many runs there are.
+    """
+    marks, mark = [], stored
+    for run, peak in per_run(rows, F.max(column)).items():
+        marks.append({RUN: run.isoformat(), "mark": mark})
+        mark = max((number for number in (mark, peak) if number is not None), default=None)
+    marks.append({RUN: None, "mark": mark})
+    table = F.from_json(F.lit(json.dumps(marks)), f"array<struct<{RUN}: timestamp, mark: bigint>>")
+    return rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(table))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketline.functions.amounts import or_false, or_zero
 from basketline.operators.runs import RUN
 from basketline.plans.sync.campaign_details import load_campaign_details
-from basketline.plans.sync.emails import POLLED_EVENT_KEY, poll_cursor, sync_email_marketing
+from basketline.plans.sync.emails import POLLED_EVENT_KEY, poll_cursors, sync_email_marketing
 from basketline.sources.tables import Tables
 
 # The events that the email service tallies, each under its name in lower case.
@@ -16,14 +16,15 @@ TALLIED_EVENTS = ("SENT", "DELIVERED", "BOUNCE", "OPEN", "CLICK", "UNSUBSCRIBE",
 def email_poll_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: its cursor, and how many of its events were known, too late for it, or new."""
     polled = Tables(spark, data_dir)["email_events"]
-    cursor = poll_cursor(polled)
+    cursors = poll_cursors(polled)
     known = F.col(RUN) > F.array_min("runs")
-    too_late = or_false(F.col("created") < cursor)
+    too_late = or_false(F.col("created") < F.col("cursor_millis"))
     events = (
         polled.dropna(subset=POLLED_EVENT_KEY)
         .groupBy(*POLLED_EVENT_KEY)
         .agg(F.collect_set(RUN).alias("runs"))
         .withColumn(RUN, F.explode("runs"))
+        .join(cursors, RUN)
         .groupBy(RUN)
         .agg(
             F.count_if(known).alias("known_events"),
@@ -31,7 +32,7 @@ def email_poll_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~known & ~too_late).alias("new_events"),
         )
     )
-    polls = polled.groupBy(RUN).agg(cursor.alias("cursor_millis"), F.count("*").alias("row_count"))
+    polls = cursors.join(polled.groupBy(RUN).agg(F.count("*").alias("row_count")), RUN)
     return polls.join(events, RUN, "left").fillna(0, events.drop(RUN).columns)
 
 

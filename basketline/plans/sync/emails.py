@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.clock import HOUR
@@ -11,7 +11,7 @@ from basketline.operators.columns import flatten
 from basketline.operators.joins import lookup, semi_match
 from basketline.operators.merge import missing_rows
 from basketline.operators.ranking import nulls_greatest, rank_within
-from basketline.operators.runs import RUN, after_run, high_water_mark, rows_per_run
+from basketline.operators.runs import RUN, after_run, high_water_marks, rows_per_run
 from basketline.plans.sync.loading import (
     BAD_LINES,
     HANDLED_FILES,
@@ -100,9 +100,11 @@ def as_stored_events(polled: DataFrame) -> DataFrame:
     )
 
 
-def poll_cursor(polled: DataFrame, newest_stored: int | None = None) -> Column:
-    """The epoch millisecond from which a row's poll reads; null while no event time is known."""
-    return high_water_mark(polled, "created", newest_stored) - OVERLAP_HOURS * HOUR * 1_000
+def poll_cursors(polled: DataFrame, newest_stored: int | None = None) -> DataFrame:
+    """Per poll, the ``cursor_millis`` from which it reads; null while no event time is known."""
+    cursor = F.col("mark") - OVERLAP_HOURS * HOUR * 1_000
+    marks = high_water_marks(polled, "created", newest_stored)
+    return marks.select(RUN, cursor.alias("cursor_millis"))
 
 
 def add_campaigns(store: Store, extract: Extract) -> None:
@@ -174,9 +176,11 @@ def _leftover_lines(store: Store, files: DataFrame, anew: bool) -> DataFrame:
 def _add_events(store: Store, offered: DataFrame) -> None:
     """Append the new events. Only polled ones, which have a ``known_since``, face the cursor."""
     newest_week = store.read(EVENTS, store.periods(EVENTS)[-1:])
-    cursor = poll_cursor(offered, newest_week.agg(F.unix_millis(F.max("created"))).first()[0])
-    taken = F.isnull("known_since") | cursor.isNull() | (F.col("created") >= cursor)
-    with cached(as_stored_events(offered.where(taken)).drop("known_since")) as batch:
+    cursors = poll_cursors(offered, newest_week.agg(F.unix_millis(F.max("created"))).first()[0])
+    taken = offered.join(cursors, RUN).where(
+        "known_since IS NULL OR cursor_millis IS NULL OR created >= cursor_millis"
+    )
+    with cached(as_stored_events(taken).drop("known_since", "cursor_millis")) as batch:
         store.append(EVENTS, _missing_events(store, batch))
 
 

@@ -7,13 +7,13 @@ from basketline.clock import DAY
 from basketline.operators.joins import anti_match, semi_match
 from basketline.operators.merge import upsert
 from basketline.operators.nearest import first_time_within
-from basketline.operators.runs import after_run, rows_per_run
+from basketline.operators.runs import RUN, after_run, rows_per_run
 from basketline.plans.sync.emails import (
     EVENT_KEY,
     OVERLAP_HOURS,
     POLLED_EVENT_KEY,
     as_stored_events,
-    poll_cursor,
+    poll_cursors,
 )
 from basketline.plans.sync.loading import clear
 from basketline.plans.sync.progress import Progress
@@ -80,8 +80,14 @@ def stream_dedup_email_events(
     progress = attempted if attempted.late else applied
 
     piled_up = after_run(tables["email_events"], progress.after())
-    cursor = poll_cursor(piled_up.dropna(subset=POLLED_EVENT_KEY))
-    in_time = tables.stream("email_events").where(cursor.isNull() | (F.col("created") > cursor))
+    cursors = poll_cursors(piled_up.dropna(subset=POLLED_EVENT_KEY)).withColumnRenamed(RUN, "poll")
+    # A poll that lands while this job starts gets the cursor that follows all the others.
+    known_poll = F.when(F.col(RUN) <= F.lit(max(polls, default=None)), F.col(RUN))
+    in_time = (
+        tables.stream("email_events")
+        .join(cursors, known_poll.eqNullSafe(F.col("poll")), "left")
+        .where("cursor_millis IS NULL OR created > cursor_millis")
+    )
     distinct = (
         _events(in_time)
         # The watermark starts at the epoch, which would make a placeholder time of 0 late at once.

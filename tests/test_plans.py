@@ -13,6 +13,7 @@ from basketline.operators.merge import missing_rows, upsert
 from basketline.operators.nearest import next_within
 from basketline.operators.ranking import rank_within
 from basketline.operators.repeats import repeat_rows
+from basketline.operators.runs import high_water_marks
 from basketline.operators.versions import trace_versions, version_changes
 from basketline.plans.crm.orders import delivered_orders_feed, delivered_orders_incremental
 from basketline.plans.crm.profiles import customer_profile_feed
@@ -233,3 +234,15 @@ def test_report_lines_are_split_once_and_without_a_shuffle(spark, inputs):
     plan = plan_of(good_lines(WEB_ANALYTICS.read(Tables(spark, inputs.dir)["landed_files"])))
     assert plan.count("regexp_extract_all(") == plan.count("split(") == 1
     assert "Exchange" not in plan
+
+
+def test_years_of_hourly_runs_get_their_marks_without_a_shuffle_or_a_branch_each(spark):
+    hour = F.col("id")
+    polled = spark.range(20_000).select(
+        F.timestamp_micros(hour * 3_600_000_001).alias("run_at"),
+        F.when(hour % 2 == 0, hour).alias("created"),
+        F.greatest(hour - 1 - (hour - 1) % 2, F.lit(5)).alias("expected"),
+    )
+    marked = polled.join(high_water_marks(polled, "created", stored=5), "run_at")
+    assert marked.where("mark = expected").count() == 20_000
+    assert "hashpartitioning" not in plan_of(marked) and plan_of(marked).count("WHEN") < 5
