@@ -9,10 +9,6 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 _SURROGATE_PAIR = r"\\u[Dd][89ABab]\p{XDigit}{2}\\u[Dd][C-Fc-f]\p{XDigit}{2}"
-# The text up to the next number that Spark would respell, and that number. Strings are skipped.
-_NEXT_DECIMAL = (
-    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
-)
 
 
 def parse_document(text: Column | str, data_type: str) -> Column:
@@ -43,28 +39,6 @@ def parse_document(text: Column | str, data_type: str) -> Column:
     return F.transform(F.array(envelope), checked)[0]
 
 
-def quote_decimals(document: Column | str) -> Column:
-    """A JSON document with its decimal numbers as marked strings; null if it plainly has none.
-
-    Spark passes the decimals of a nested value through a double, but copies strings as they are.
-    """
-    quoted = F.regexp_replace(
-        document, F.lit(_NEXT_DECIMAL), F.format_string('$1"%s$2"', _decimal_mark(document))
-    )
-    return F.when(F.rlike(document, F.lit(r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])")), quoted)
-
-
-def unquote_decimals(json: Column, document: Column | str) -> Column:
-    """A nested value from ``quote_decimals(document)``, with its numbers as they were written."""
-    marked = F.format_string('"?%s([^"]+)"?', _decimal_mark(document))
-    return F.regexp_replace(json, marked, F.lit("$1"))
-
-
-def _decimal_mark(document: Column | str) -> Column:
-    """A mark that no string of the document has, because it is a hash of the document."""
-    return F.format_string("#%x#", F.xxhash64(document))
-
-
 def unescape_emoji(json: Column) -> Column:
     """JSON text with escaped surrogate pairs written as the characters they stand for.
 
