@@ -1,8 +1,9 @@
 """Equi-joins whose hot keys adaptive execution can split. A null key matches nothing."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators.columns import union_all
@@ -10,6 +11,26 @@ from basketline.scratch import materialize
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 TILE_ROWS = 256
+ROWS_PER_TASK = 500_000
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows``, which grow with the data, shuffle both of its sides.
+
+    Spark judges a table by its compressed files. One that passes for small enough to broadcast can
+    take over twenty times as much memory, and unlike a shuffled one it cannot spill.
+    """
+    return rows.hint("merge")
+
+
+def tasks_for(rows: DataFrame, each: Column) -> int:
+    """The number of tasks for a step that makes ``each`` rows out of every one of ``rows``.
+
+    Spark sizes tasks by what they read, which says little of such a step. Here a task gets about
+    ``ROWS_PER_TASK`` of the rows made, or fewer if cores would be idle otherwise.
+    """
+    (made,) = rows.agg(F.sum(each.cast("double"))).first()
+    return max(ceil((made or 0) / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -42,13 +63,17 @@ def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) ->
 
 
 def join_in_tiles(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int = TILE_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     Spark splits a join by the size of its input, which says little of such a key's output. Here the
     key's rows in ``other`` are cut into tiles, and its ``rows`` go to each tile. Rows of ``other``
-    that are equal in all columns share a tile.
+    that are equal in all columns share a tile. With ``tasks``, at least so many share the tiles.
     """
     sizes = other.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
     # Written out, the crowded keys have a known size, and Spark broadcasts them if they are few.
@@ -57,6 +82,8 @@ def join_in_tiles(
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     copied = lookup(rows, crowded, keys).select(*rows.columns, every_tile.alias("_tile"))
     dealt = lookup(other, crowded, keys).select(*other.columns, own_tile.alias("_tile"))
+    if tasks:
+        copied, dealt = (side.repartition(tasks, *keys, "_tile") for side in (copied, dealt))
     # A broadcast join would leave the pairing to the few tasks that read a small input.
     return copied.hint("merge").join(dealt, [*keys, "_tile"]).drop("_tile")
 

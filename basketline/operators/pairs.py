@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import or_zero
-from basketline.operators.joins import anti_match, lookup
+from basketline.operators.joins import ROWS_PER_TASK, anti_match, lookup, shuffled, tasks_for
 from basketline.operators.ranking import top_k_per_group
 from basketline.scratch import materialize
 
@@ -25,9 +25,10 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = TILE_IT
     * The other oversized baskets are cut into tiles of about ``tile_items`` squared pairs.
     """
     support = items.groupBy("item").agg(F.count("*").alias("baskets"))
-    frequent = support.where(F.col("baskets") >= min_baskets)
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = materialize(lookup(lookup(items, frequent, ["item"], "left_semi"), sizes, ["basket"]))
+    frequent = shuffled(support.where(F.col("baskets") >= min_baskets))
+    sizes = shuffled(items.groupBy("basket").agg(F.count("*").alias("size")))
+    kept = frequent.select("item", (F.col("baskets") > ROWS_PER_TASK).alias("hot"))
+    sized = materialize(lookup(lookup(items, kept, ["item"], "inner"), sizes, ["basket"]))
 
     oversized = sized.where(F.col("size") > tile_items)
     if oversized.isEmpty():
@@ -45,24 +46,34 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = TILE_IT
 
 
 def _count_in_tiles(sized: DataFrame, tile_items: int) -> DataFrame:
-    """Deal a basket's items into blocks; each combination of two blocks is joined on its own."""
+    """Deal a basket's items into blocks; each combination of two blocks is joined on its own.
+
+    The number of pairs decides how many tasks make and count them.
+    """
+    tile, pair = ["basket", "block_a", "block_b"], ["item_a", "item_b"]
+    tasks = tasks_for(sized, (F.col("size") - 1) / 2)
     blocks = F.ceil(F.col("size") / tile_items)
     own_block = F.pmod(F.xxhash64("item"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
 
     def side(name: str, block_a: Column, block_b: Column) -> DataFrame:
         return sized.select(
-            "basket", F.col("item").alias(name), block_a.alias("block_a"), block_b.alias("block_b")
-        )
+            "basket",
+            F.col("item").alias(f"item_{name}"),
+            F.col("hot").alias(f"hot_{name}"),
+            block_a.alias("block_a"),
+            block_b.alias("block_b"),
+        ).repartition(tasks, *tile)
+
+    def counted(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*pair).agg(F.count("*").alias("together"))
 
     # A broadcast join would leave the pairing to the few tasks that read a small input.
-    lesser = side("item_a", own_block, every_block).hint("merge")
-    return (
-        lesser.join(side("item_b", every_block, own_block), ["basket", "block_a", "block_b"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("together"))
-    )
+    lesser, greater = side("a", own_block, every_block), side("b", every_block, own_block)
+    pairs = shuffled(lesser).join(greater, tile).where(F.col("item_a") < F.col("item_b"))
+    # Only a pair of two hot items can fill a task alone, so those are counted before the shuffle.
+    hot = F.col("hot_a") & F.col("hot_b")
+    return counted(pairs.where(~hot).repartition(tasks, *pair)).union(counted(pairs.where(hot)))
 
 
 def _add_held_baskets(proposed: DataFrame, held: DataFrame, oversized: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketline.clock import HOUR
 from basketline.functions.amounts import MONEY, or_false, or_zero
-from basketline.operators.joins import from_least_key, splittable
+from basketline.operators.joins import from_least_key, shuffled, splittable
 from basketline.scratch import materialize_selection
 from basketline.sources.tables import Tables
 
@@ -149,6 +149,6 @@ def product_lines(carts: DataFrame, tables: Tables) -> DataFrame:
     )
     return (
         tables["cart_products"]
-        .join(carts.select("cart_id", "user_id", "date_delivered"), "cart_id")
-        .join(products, "product_shop_id")
+        .join(shuffled(carts.select("cart_id", "user_id", "date_delivered")), "cart_id")
+        .join(shuffled(products), "product_shop_id")
     )

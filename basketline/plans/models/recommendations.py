@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketline.clock import epoch_seconds
 from basketline.functions.amounts import total
 from basketline.operators.columns import union_all
-from basketline.operators.joins import lookup
+from basketline.operators.joins import join_in_tiles, lookup, shuffled, tasks_for
 from basketline.operators.pairs import frequent_pairs
 from basketline.operators.ranking import rank_within, top_k_per_group
 from basketline.plans.carts import delivered_carts, product_lines
@@ -29,6 +29,7 @@ SHRINKAGE = 10
 POPULARITY_WEIGHT = 0.05
 
 _RANKS_PER_ROW = 1_024
+_PRODUCTS_PER_SLICE = 256
 
 
 def association_rules(items: DataFrame) -> DataFrame:
@@ -57,7 +58,9 @@ def association_rules(items: DataFrame) -> DataFrame:
     )
 
 
-def _popular_candidates(customers: DataFrame, popularity: DataFrame, top: int) -> DataFrame:
+def _popular_candidates(
+    customers: DataFrame, popularity: DataFrame, top: int, tasks: int
+) -> DataFrame:
     """Per customer, enough of the most popular products to include ``top`` that they lack.
 
     Ranks are dealt out in blocks, so that a customer with very many products is shared out.
@@ -65,14 +68,16 @@ def _popular_candidates(customers: DataFrame, popularity: DataFrame, top: int) -
     needed = F.col("products") + top
     block = F.sequence("first_rank", F.least(F.col("first_rank") + _RANKS_PER_ROW - 1, needed))
     by_buyers = F.struct((-F.col("buyers")).alias("fewer_buyers"), "product_id")
+    ranked = rank_within(popularity, [], by_buyers, "rank")
+    in_reach = ranked.where(F.col("rank") <= customers.agg(F.max(needed)).scalar())
     return (
         customers.withColumn(
             "first_rank", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_ROW)))
         )
-        .repartition("user_id", "first_rank")
-        .select("user_id", F.explode(block).alias("rank"))
-        .join(materialize(rank_within(popularity, [], by_buyers, "rank")), "rank")
-        .select("user_id", "product_id", "prior")
+        .repartition(tasks, "user_id", "first_rank")
+        .select("user_id", "products", F.explode(block).alias("rank"))
+        .join(materialize(in_reach), "rank")
+        .select("user_id", "products", "product_id", "prior")
     )
 
 
@@ -100,9 +105,8 @@ def product_recommendations(
     bought = materialize(
         purchases.groupBy("user_id", "product_id").agg(F.count("*").alias("times"))
     )
-    customers = bought.groupBy("user_id").agg(
-        F.count("*").alias("products"), F.sum("times").alias("purchases")
-    )
+    totals = F.count("*").alias("products"), F.sum("times").alias("purchases")
+    customers = materialize(bought.groupBy("user_id").agg(*totals))
     buyer_share = F.col("buyers") / customers.agg(F.count("*")).scalar()
     popularity = materialize(
         bought.groupBy("product_id")
@@ -112,15 +116,25 @@ def product_recommendations(
 
     # All lookups come before the rules multiply the rows, which are then shuffled only once.
     rules = association_rules(purchases.select("cart_id", "product_id").toDF("basket", "item"))
+    rules = materialize(rules.join(shuffled(popularity.drop("buyers")), "product_id"))
+    owned = materialize(lookup(bought, shuffled(customers), ["user_id"]))
+    audiences = popularity.select(F.col("product_id").alias("bought"), "buyers")
+    rule_tasks = tasks_for(rules.join(shuffled(audiences), "bought"), F.col("buyers"))
     evidence = _points(F.col("strength") * F.col("times") / F.col("purchases"))
-    suggested = (
-        lookup(bought.withColumnRenamed("product_id", "bought"), customers, ["user_id"])
-        .join(rules.join(popularity, "product_id"), "bought")
-        .select("user_id", "product_id", "prior", evidence.alias("evidence"))
-    )
+    suggested = join_in_tiles(
+        rules, owned.withColumnRenamed("product_id", "bought"), ["bought"], tasks=rule_tasks
+    ).select("user_id", "products", "product_id", "prior", evidence.alias("evidence"))
+    popular_tasks = tasks_for(customers, F.col("products") + top)
+    popular = _popular_candidates(customers, popularity, top, popular_tasks)
+
+    # One task scores a customer and passes on only the best; one with many products is shared out.
+    own_slice = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("products") / _PRODUCTS_PER_SLICE))
     scored = (
-        union_all([suggested, _popular_candidates(customers, popularity, top), bought])
-        .groupBy("user_id", "product_id")
+        union_all([suggested, popular, owned])
+        .withColumn("slice", own_slice)
+        # There are fewer owned products than popular candidates.
+        .repartition(rule_tasks + 2 * popular_tasks, "user_id", "slice")
+        .groupBy("user_id", "slice", "product_id")
         .agg((total("evidence") + F.max("prior")).alias("score"), F.max("times").alias("times"))
         .where(F.isnull("times"))
     )

@@ -1,9 +1,11 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from basketline.catalog import jobs
 from basketline.operators.joins import anti_match, join_in_tiles, left_join_many, lookup
 from basketline.operators.merge import missing_rows, upsert
 from basketline.operators.nearest import next_within
+from basketline.operators.pairs import frequent_pairs
 from basketline.operators.ranking import rank_within
 from basketline.operators.repeats import repeat_rows
 from basketline.operators.runs import high_water_marks
@@ -18,6 +21,7 @@ from basketline.operators.versions import trace_versions, version_changes
 from basketline.plans.crm.orders import delivered_orders_feed, delivered_orders_incremental
 from basketline.plans.crm.profiles import customer_profile_feed
 from basketline.plans.crm.referrals import recent_referrals
+from basketline.plans.models.recommendations import product_recommendations
 from basketline.plans.sync import applicants, emails, support
 from basketline.plans.sync.reports import WEB_ANALYTICS
 from basketline.sources.endpoints import CALLS
@@ -25,7 +29,7 @@ from basketline.sources.landed import good_lines
 from basketline.sources.pages import latest_records
 from basketline.sources.store import Store
 from basketline.sources.tables import Tables
-from tests.support import epoch, event
+from tests.support import epoch, event, rows
 
 ROWS = 120_000
 
@@ -40,6 +44,34 @@ def largest_task_share(result: DataFrame) -> float:
     return max(entry["counts"].as_py() for entry in tasks.value_counts()) / len(tasks)
 
 
+def steps(plan: JavaObject) -> Iterator[JavaObject]:
+    """Every step of a physical plan, including those inside its adaptive stages."""
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from steps(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from steps(plan.plan())
+    for index in range(plan.children().size()):
+        yield from steps(plan.children().apply(index))
+
+
+def groups_per_task(collected: DataFrame) -> float:
+    """The mean number of groups that a task held in the fullest aggregation of a result."""
+    return max(
+        step.metrics().apply("numOutputRows").value() / max(step.execute().getNumPartitions(), 1)
+        for step in steps(collected._jdf.queryExecution().executedPlan())
+        if step.nodeName() == "HashAggregate"
+    )
+
+
+@pytest.fixture
+def task_rows(monkeypatch) -> int:
+    """Lowers the number of rows that a task should get, so that a small input needs many tasks."""
+    for module in ("joins", "pairs"):
+        monkeypatch.setattr(f"basketline.operators.{module}.ROWS_PER_TASK", 4_000)
+    return 4_000
+
+
 @pytest.fixture(autouse=True)
 def unabridged_plans(with_settings):
     with_settings(
@@ -133,6 +165,48 @@ def test_the_copies_of_one_row_are_spread(spark, skewed):
     assert largest_task_share(copies) < 0.1
 
 
+def test_more_pairs_are_counted_by_more_tasks(spark, task_rows):
+    items = spark.range(3_000).selectExpr("id DIV 100 AS basket", "id % 1000 AS item")
+    pairs = frequent_pairs(items, 3)
+    assert rows(pairs, "together") == [(3,)] * (10 * 100 * 99 // 2)
+    assert groups_per_task(pairs) <= task_rows
+
+
+def test_pairs_of_hot_items_are_counted_once_like_the_others(spark, task_rows):
+    contents = "explode(if(id < 3, array(1, 2, 3), array(1, 3))) AS item"
+    baskets = task_rows + 1
+    assert rows(frequent_pairs(spark.range(baskets).selectExpr("id AS basket", contents), 3)) == [
+        (1, 2, 3, baskets, 3),
+        (1, 3, baskets, baskets, baskets),
+        (2, 3, 3, 3, baskets),
+    ]
+
+
+def test_more_suggestions_are_scored_by_more_tasks(spark, inputs, task_rows):
+    # Customer 0 buys each family of 30 products three times. Everyone else buys one product.
+    families = [range(first, first + 30) for first in range(0, 300, 30)]
+    baskets = [(0, family) for family in families * 3] + [(n, [n % 300]) for n in range(1, 3_001)]
+    lines = [(cart, product) for cart, (_, products) in enumerate(baskets) for product in products]
+    delivered = {"status": "delivered", "date_delivered": epoch("2023-11-01")}
+    inputs.add("carts", *({"id": n, "user_id": b[0], **delivered} for n, b in enumerate(baskets)))
+    inputs.add("shop_products", *({"id": n, "product_id": n} for n in range(300)))
+    inputs.add(
+        "cart_products",
+        *({"id": n, "cart_id": c, "product_shop_id": p} for n, (c, p) in enumerate(lines)),
+    )
+
+    def relatives(product: int) -> list[int]:
+        return [other for other in families[product // 30] if other != product]
+
+    result = product_recommendations(spark, inputs.dir)
+    assert rows(result) == [
+        (user, position, product)
+        for user in range(1, 3_001)
+        for position, product in enumerate(relatives(user % 300)[:8], 1)
+    ]
+    assert groups_per_task(result) <= task_rows
+
+
 def test_an_as_of_join_spreads_the_hot_key(skewed):
     matched = next_within(skewed, skewed.withColumn("match", F.col("second")), ["key"], 600)
     assert largest_task_share(matched) < 0.1
