@@ -12,6 +12,7 @@ from basketline.scratch import materialize
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 TILE_ROWS = 256
 ROWS_PER_TASK = 500_000
+MAX_BROADCAST_ROWS = 50_000
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
@@ -23,6 +24,11 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Broadcast materialized ``rows`` in their next join if a count shows few, else shuffle it."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else shuffled(rows)
+
+
 def tasks_for(rows: DataFrame, each: Column) -> int:
     """The number of tasks for a step that makes ``each`` rows out of every one of ``rows``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketline.clock import HOUR
 from basketline.functions.amounts import MONEY, or_false, or_zero
-from basketline.operators.joins import from_least_key, shuffled, splittable
+from basketline.operators.joins import broadcast_if_few, from_least_key, shuffled, splittable
 from basketline.scratch import materialize_selection
 from basketline.sources.tables import Tables
 
@@ -93,7 +93,7 @@ def delivered_carts(tables: Tables, *required: str) -> DataFrame:
 def narrowed_to(tables: Tables, some_carts: DataFrame) -> Tables:
     """The tables with only some of the carts, and only their bills, coupon uses and lines."""
     some_carts = materialize_selection(some_carts)
-    return with_details_of(tables, some_carts).replacing(carts=some_carts)
+    return with_details_of(tables, some_carts).replacing(carts=broadcast_if_few(some_carts))
 
 
 def with_details_of(tables: Tables, some_carts: DataFrame) -> Tables:
@@ -103,10 +103,11 @@ def with_details_of(tables: Tables, some_carts: DataFrame) -> Tables:
     feed shuffles no more than what changed.
     """
     ids = some_carts.select(F.col("id").alias("cart_id"))
+    wanted = broadcast_if_few(ids)
 
     def thinned(name: str) -> DataFrame:
         recent = from_least_key(tables[name], ids, "cart_id")
-        return splittable(recent.join(ids, "cart_id", "left_semi"))
+        return splittable(recent.join(wanted, "cart_id", "left_semi"))
 
     details = {name: thinned(name) for name in ("shopper_bills", "cart_coupons", "cart_products")}
     return tables.replacing(**details)
@@ -124,8 +125,8 @@ def personal_coupons(tables: Tables) -> DataFrame:
 
 def coupon_per_cart(tables: Tables) -> DataFrame:
     """The ``coupon_code`` that represents each cart: the greatest of those it used."""
-    uses = tables["cart_coupons"].join(tables.keyed("coupons", "coupon_id"), "coupon_id")
-    return uses.groupBy("cart_id").agg(F.max("code").alias("coupon_code"))
+    uses = tables["cart_coupons"].join(shuffled(tables.keyed("coupons", "coupon_id")), "coupon_id")
+    return shuffled(uses.groupBy("cart_id").agg(F.max("code").alias("coupon_code")))
 
 
 def with_product_incidence(carts: DataFrame, tables: Tables) -> DataFrame:
@@ -136,7 +137,7 @@ def with_product_incidence(carts: DataFrame, tables: Tables) -> DataFrame:
         .groupBy("cart_id")
         .agg(F.lit(True).alias("has_product_incidence"))
     )
-    flagged = carts.join(affected, "cart_id", "left")
+    flagged = carts.join(shuffled(affected), "cart_id", "left")
     return flagged.withColumn("has_product_incidence", or_false("has_product_incidence"))
 
 

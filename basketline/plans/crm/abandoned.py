@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketline.clock import DAY, DEFAULT_AS_OF, HOUR, cutoff
 from basketline.functions.text import picture_url
-from basketline.operators.joins import from_least_key
+from basketline.operators.joins import broadcast_if_few, from_least_key, shuffled
 from basketline.operators.ranking import (
     latest_per_key,
     nulls_greatest,
@@ -33,8 +33,8 @@ def _line_recency() -> Column:
 def pictured_lines(tables: Tables, since: int, picture_base: str) -> DataFrame:
     """Lines that have a picture record, in carts updated from the epoch second ``since`` on.
 
-    The lines are the largest table and few of them qualify. Materializing the recent carts lets
-    Spark broadcast them if they prove small, in which case the lines are not shuffled at all.
+    The lines are the largest table and few of them qualify. The recent carts are broadcast if they
+    prove few, in which case only their lines are shuffled.
     """
     recent = tables.keyed("carts", "cart_id").where(changed_since(since, "last_update"))
     recent_carts = materialize_selection(recent.select(*_CART_COLUMNS))
@@ -45,8 +45,8 @@ def pictured_lines(tables: Tables, since: int, picture_base: str) -> DataFrame:
     )
     return materialize(
         from_least_key(tables.keyed("cart_products", "line_id"), recent_carts, "cart_id")
-        .join(recent_carts, "cart_id")
-        .join(listings, "product_shop_id")
+        .join(broadcast_if_few(recent_carts), "cart_id")
+        .join(shuffled(listings), "product_shop_id")
         .withColumn("picture", picture_url(picture_base, "picture"))
         .select(*_CART_COLUMNS, "line_id", "date_changed", *SHOWN_FIELDS)
     )
@@ -77,8 +77,8 @@ def abandoned_carts(
     return (
         latest_per_key(filled_carts, ["user_id"], ["last_update", "total_products", "cart_id"])
         .where(is_open)
-        .join(tables.keyed("app_users", "user_id"), "user_id")
-        .join(latest_lines, "cart_id")
+        .join(shuffled(tables.keyed("app_users", "user_id")), "user_id")
+        .join(shuffled(latest_lines), "cart_id")
         .select(
             F.timestamp_seconds("last_update").alias("last_update"),
             F.timestamp_seconds("date_started").alias("date_started"),

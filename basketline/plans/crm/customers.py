@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketline.clock import DEFAULT_AS_OF
 from basketline.functions.amounts import MONEY, money_total, or_false, total
 from basketline.functions.times import days_since, midnight_millis
+from basketline.operators.joins import shuffled
 from basketline.operators.ranking import nulls_greatest, top_k_per_group
 from basketline.plans import carts
 from basketline.plans.crm.geography import locate
@@ -83,7 +84,7 @@ def _cart_facts(tables: Tables) -> DataFrame:
 def _with_bills_and_retailer(rows: DataFrame, tables: Tables) -> DataFrame:
     slot = ["cart_id", "shopper_id"]
     figures = F.count("*").alias("bills"), F.max("rating").alias("last_rating")
-    billed = rows.join(tables["shopper_bills"].groupBy(*slot).agg(*figures), slot, "left")
+    billed = rows.join(shuffled(tables["shopper_bills"].groupBy(*slot).agg(*figures)), slot, "left")
     return billed.join(carts.retailers(tables), "shop_id", "left")
 
 
@@ -171,7 +172,7 @@ def satisfied_customers(tables: Tables, last_n: int = 1) -> DataFrame:
     Every rated bill counts, whichever shopper filed it. A bill without a date is the latest.
     """
     owners = tables.keyed("carts", "cart_id").select("cart_id", "user_id").dropna()
-    rated = tables["shopper_bills"].dropna(subset="rating").join(owners, "cart_id")
+    rated = tables["shopper_bills"].dropna(subset="rating").join(shuffled(owners), "cart_id")
     recency = F.struct(*nulls_greatest("bill_date"), "id", "rating")
     satisfied = (
         rated.groupBy("user_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketline.functions.amounts import or_false
 from basketline.functions.contacts import ROMANIA, normalize_postcode
 from basketline.functions.text import translate_value
+from basketline.operators.joins import shuffled
 from basketline.plans.carts import live_carts
 from basketline.sources.tables import Tables
 
@@ -66,7 +67,7 @@ def locate(rows: DataFrame, tables: Tables) -> DataFrame:
     area = F.coalesce("area_name", "home_area")
     country = F.coalesce(translate_value(area, AREA_COUNTRIES), "country", F.lit(""))
     return (
-        rows.join(users, "user_id")
+        rows.join(shuffled(users), "user_id")
         .join(homes, "home_id", "left")
         .join(places, "postalcode_id", "left")
         .select(

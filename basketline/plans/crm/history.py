@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import or_zero
-from basketline.operators.joins import left_join_many, lookup
+from basketline.operators.joins import left_join_many, lookup, shuffled
 from basketline.operators.ranking import nulls_greatest, rank_within
 from basketline.plans import carts
 from basketline.scratch import materialize
@@ -28,7 +28,7 @@ def expected_recency() -> Column:
 
 def of_existing_users(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows whose ``user_id`` is that of an account."""
-    return rows.join(tables.keyed("app_users", "user_id"), "user_id", "left_semi")
+    return rows.join(shuffled(tables.keyed("app_users", "user_id")), "user_id", "left_semi")
 
 
 def with_shopper_bills(rows: DataFrame, tables: Tables) -> DataFrame:

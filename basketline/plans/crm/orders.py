@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketline.clock import DAY, DEFAULT_AS_OF, HOUR, cutoff
 from basketline.functions.amounts import MONEY, or_zero
 from basketline.functions.times import midnight_millis
+from basketline.operators.joins import shuffled
 from basketline.operators.repeats import repeat_rows
 from basketline.plans import carts
 from basketline.plans.crm.contacts import contactable_users
@@ -34,7 +35,7 @@ def priced_orders(delivered: DataFrame, tables: Tables) -> DataFrame:
     amounts = {"price": price, "discount": discount, "gmv": price - discount}
     buyers = contactable_users(tables).select("user_id", F.col("email").alias("user_email"))
     priced = delivered.withColumns({name: amount.cast(MONEY) for name, amount in amounts.items()})
-    return priced.join(buyers, "user_id")
+    return priced.join(shuffled(buyers), "user_id")
 
 
 def with_place_and_retailer(orders: DataFrame, tables: Tables) -> DataFrame:
@@ -56,7 +57,8 @@ def _once_per_bill(orders: DataFrame, tables: Tables) -> DataFrame:
     bills = materialize(counts.toDF("billed_cart", "biller", "rating", "bills"))
     # As a second join key, the shopper would keep this join from sharing the coupon's shuffle.
     same_shopper = F.col("biller").between(F.col("shopper_id"), F.col("shopper_id"))
-    billed = orders.join(bills, (F.col("cart_id") == F.col("billed_cart")) & same_shopper, "left")
+    same_cart = F.col("cart_id") == F.col("billed_cart")
+    billed = orders.join(shuffled(bills), same_cart & same_shopper, "left")
     (most,) = bills.agg(F.max("bills")).first()
     return repeat_rows(billed, F.coalesce("bills", F.lit(1)), most or 1)
 

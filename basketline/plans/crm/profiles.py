@@ -9,7 +9,7 @@ from basketline.clock import DAY, DEFAULT_AS_OF, HOUR, cutoff
 from basketline.functions.amounts import or_false, or_zero
 from basketline.functions.contacts import full_name
 from basketline.functions.times import midnight_millis
-from basketline.operators.joins import splittable
+from basketline.operators.joins import broadcast_if_few, shuffled, splittable
 from basketline.plans.carts import live_carts, personal_coupons, with_details_of
 from basketline.plans.crm import customers
 from basketline.plans.crm.contacts import contactable_users
@@ -46,9 +46,9 @@ def customer_profiles(tables: Tables, as_of: datetime, mode: Mode) -> DataFrame:
     users = contactable_users(tables)
     satisfied = customers.satisfied_customers(tables).withColumn("last_rating_5", F.lit(True))
     profiles = (
-        users.join(customers.order_summaries(tables), "user_id", "left")
-        .join(referrals, "user_id", "left")
-        .join(satisfied, "user_id", "left")
+        users.join(shuffled(customers.order_summaries(tables)), "user_id", "left")
+        .join(shuffled(referrals), "user_id", "left")
+        .join(shuffled(satisfied), "user_id", "left")
         .withColumns(
             {
                 "date_joined": midnight_millis("date_joined"),
@@ -84,9 +84,10 @@ def _changed_customers(
 
 def _of_customers(tables: Tables, chosen: DataFrame) -> Tables:
     """Narrow the tables to some customers before any summing up. Only cart ids are written."""
-    their_carts = tables["carts"].join(chosen, "user_id", "left_semi")
+    user_ids = broadcast_if_few(chosen.select("user_id"))
+    their_carts = tables["carts"].join(user_ids, "user_id", "left_semi")
     cart_ids = materialize_selection(their_carts.select("id"))
-    users = tables["app_users"].join(chosen.select(F.col("user_id").alias("id")), "id", "left_semi")
+    users = tables["app_users"].join(user_ids.toDF("id"), "id", "left_semi")
     return with_details_of(tables, cart_ids).replacing(carts=their_carts, app_users=users)
 
 
@@ -105,12 +106,12 @@ def _with_wallets(profiles: DataFrame, users: DataFrame, coupons: DataFrame) ->
     )
     blanks = users.select("user_id", F.lit(False).alias("has_wallet"))
     owners = wallets.groupBy("user_id").agg(F.lit(True).alias("has_wallet"))
-    marked = profiles.join(owners, "user_id", "left").withColumn(
+    marked = profiles.join(shuffled(owners), "user_id", "left").withColumn(
         "has_wallet", or_false("has_wallet") & F.col("ors").isNotNull()
     )
     return (
         wallets.unionByName(blanks, allowMissingColumns=True)
-        .join(splittable(marked), ["user_id", "has_wallet"])
+        .join(shuffled(splittable(marked)), ["user_id", "has_wallet"])
         .withColumn("wallet", or_zero("wallet"))
     )
 

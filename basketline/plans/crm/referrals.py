@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketline.clock import DAY, DEFAULT_AS_OF, cutoff
 from basketline.functions.times import midnight_millis
 from basketline.operators.graph import trace_roots
+from basketline.operators.joins import shuffled
 from basketline.plans.carts import delivered_carts, personal_coupons
 from basketline.plans.crm.history import of_existing_users
 from basketline.scratch import materialize
@@ -23,8 +24,8 @@ def referred_carts(tables: Tables) -> DataFrame:
     )
     return (
         delivered_carts(tables, "date_delivered")
-        .join(tables["cart_coupons"], "cart_id")
-        .join(codes, "coupon_id")
+        .join(shuffled(tables["cart_coupons"]), "cart_id")
+        .join(shuffled(codes), "coupon_id")
         .where(F.col("user_id") != F.col("referrer_id"))
     )
 

@@ -1,7 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
 import pytest
@@ -18,6 +18,7 @@ from basketline.operators.ranking import rank_within
 from basketline.operators.repeats import repeat_rows
 from basketline.operators.runs import high_water_marks
 from basketline.operators.versions import trace_versions, version_changes
+from basketline.plans.crm.export import export_feeds
 from basketline.plans.crm.orders import delivered_orders_feed, delivered_orders_incremental
 from basketline.plans.crm.profiles import customer_profile_feed
 from basketline.plans.crm.referrals import recent_referrals
@@ -64,6 +65,25 @@ def groups_per_task(collected: DataFrame) -> float:
     )
 
 
+@pytest.fixture
+def broadcast_sources(monkeypatch) -> set[str]:
+    """Gathers the tables, or ``step`` for an intermediate result, that any write broadcasts."""
+    sources = set()
+
+    def noting(write: Callable) -> Callable:
+        def note_and_write(writer: DataFrameWriter, path: str) -> None:
+            for step in steps(writer._df._jdf.queryExecution().executedPlan()):
+                if step.nodeName() == "BroadcastExchange":
+                    sources.update(re.findall(r"/(\w+)(?:\.parquet|-\w{32})\]", step.toString()))
+            write(writer, path)
+
+        return note_and_write
+
+    for kind in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, kind, noting(getattr(DataFrameWriter, kind)))
+    return sources
+
+
 @pytest.fixture
 def task_rows(monkeypatch) -> int:
     """Lowers the number of rows that a task should get, so that a small input needs many tasks."""
@@ -267,6 +287,31 @@ def test_the_order_feed_scans_carts_and_bills_once_and_moves_orders_twice(
     assert plan.partition("/carts.parquet")[0].count("Exchange") <= 2
 
 
+@pytest.fixture
+def recent_orders(inputs) -> str:
+    """The folder of tables in which two made-up customers each have a recent delivery."""
+    delivered = {"status": "delivered", "last_update": epoch("2024-01-31 12:00")}
+    inputs.add("app_users", *({"id": n, "email": f"{n}@test.example"} for n in (1, 2)))
+    inputs.add("carts", *({"id": n, "user_id": n, **delivered} for n in (1, 2)))
+    return inputs.dir
+
+
+def test_the_full_export_broadcasts_only_fixed_lists_and_a_few_recent_carts(
+    spark, recent_orders, broadcast_sources
+):
+    export_feeds(spark, recent_orders, mode="all")
+    assert broadcast_sources == {"postalcodes", "shops", "step"}
+
+
+def test_an_export_of_many_changes_broadcasts_only_fixed_lists(
+    spark, recent_orders, broadcast_sources, monkeypatch
+):
+    monkeypatch.setattr("basketline.operators.joins.MAX_BROADCAST_ROWS", 1)
+    written = rows(export_feeds(spark, recent_orders, mode="month"), "feed", "row_count")
+    assert written == [("abandoned_carts_data", 0), ("carts_data", 2), ("users_data", 2)]
+    assert broadcast_sources == {"postalcodes", "shops"}
+
+
 def test_applicant_texts_are_scanned_only_by_path(spark, sample_dir, written_plans):
     applicants.sync_applicants(spark, sample_dir("sf0.01"))
     texts = scans(written_plans, "landed_files.parquet.*ReadSchema.*file_text")
