@@ -22,7 +22,8 @@ def trace_versions(
 
     ``accepted`` tells whether a row enters the table, and ``replaced_at`` which run removes it
     again, if any. Both are worked out on keys and versions alone, so the full rows are shuffled
-    once, and the arrays collected per key have one entry per run.
+    once, and the arrays collected per key have one entry per run. ``edited`` marks the rows whose
+    key also has another version; ``version_changes`` needs no others.
     """
     rows = as_earliest_run(target).unionByName(batch.select(*target.columns, RUN))
 
@@ -32,8 +33,12 @@ def trace_versions(
         .groupBy(*keys)
         .agg(F.collect_list(F.struct(RUN, "low", "high")).alias("_spans"))
     )
-    differing = F.filter("_spans", lambda s: (s.low != F.col(version)) | (s.high != F.col(version)))
-    replaced_at = next_run(differing[RUN]).alias("replaced_at")
+
+    def differs(span: Column) -> Column:
+        return (span.low != F.col(version)) | (span.high != F.col(version))
+
+    replaced_at = next_run(F.filter("_spans", differs)[RUN]).alias("replaced_at")
+    edited = or_false(F.exists("_spans", differs)).alias("edited")
 
     # A key is taken by its first run, and after that by each run that removes its last row.
     def take_over(holders: Column, run: Column) -> Column:
@@ -52,14 +57,14 @@ def trace_versions(
     )
     accepted = F.col("_holders").isNull() | or_false(F.array_contains("_holders", F.col(RUN)))
     return lookup(rows, holders.join(spans, list(keys)), keys).select(
-        *rows.columns, replaced_at, accepted.alias("accepted")
+        *rows.columns, replaced_at, accepted.alias("accepted"), edited
     )
 
 
 def current_versions(traced: DataFrame) -> DataFrame:
     """The table after all runs."""
     standing = traced.where(F.col("accepted") & F.col("replaced_at").isNull())
-    return standing.drop(RUN, "replaced_at", "accepted")
+    return standing.drop(RUN, "replaced_at", "accepted", "edited")
 
 
 def version_changes(

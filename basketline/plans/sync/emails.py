@@ -1,5 +1,6 @@
 """Email marketing: campaigns and their events."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,24 +122,31 @@ def leftover_files(landed: DataFrame) -> DataFrame:
     return files_under(landed, LEFTOVER_FOLDER).where(F.col("file_path") != LEFTOVER_CAMPAIGN_FILE)
 
 
-def load_emails(store: Store, tables: Tables, with_leftovers: bool) -> None:
+def load_emails(
+    store: Store,
+    tables: Tables,
+    with_leftovers: bool,
+    listings: Mapping[datetime, int] | None = None,
+) -> None:
     """Store the pending runs' campaigns, then their events. The caller commits.
 
     The events are built anew after late events, files or campaigns, since each run's cursor and
-    the campaigns that it asks for depend on all runs before it.
+    the campaigns that it asks for depend on all runs before it. A caller that has already counted
+    the pages of marketing emails per run passes them as ``listings``.
     """
-    CAMPAIGN_SYNC.apply(store, tables["api_pages"])
+    pages = tables["api_pages"]
+    if listings is None:
+        listings = rows_per_run(pages.where(F.col("endpoint") == MARKETING_EMAILS.name))
+    CAMPAIGN_SYNC.apply(store, pages, listings)
     polled = tables["email_events"]
     files = leftover_files(tables["landed_files"]) if with_leftovers else None
     polls, deliveries = rows_per_run(polled), rows_per_run(files) if with_leftovers else {}
     if not polls and not deliveries:
         create(store, EVENTS)
         return
-    listings = tables["api_pages"].where(
-        (F.col("endpoint") == MARKETING_EMAILS.name) & (F.col(RUN) <= max(polls | deliveries))
-    )
-    landed = {"events": polls, "files": deliveries, "pages": rows_per_run(listings)}
-    progress = Progress(store, EVENTS.name, **landed)
+    last_run = max(polls | deliveries)
+    listed = {run: count for run, count in listings.items() if run <= last_run}
+    progress = Progress(store, EVENTS.name, events=polls, files=deliveries, pages=listed)
     if not progress.pending:
         return
 

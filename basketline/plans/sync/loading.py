@@ -1,6 +1,6 @@
 """What all sync jobs share: finding pending input, noting progress and setting rejects aside."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketline.operators.columns import union_all
 from basketline.operators.joins import anti_match
-from basketline.operators.runs import after_run, rows_per_run
+from basketline.operators.runs import after_run, per_run, rows_per_run
 from basketline.plans.sync.progress import Progress
 from basketline.scratch import cached
 from basketline.sources.endpoints import Endpoint
@@ -39,13 +39,17 @@ class Sync:
     def name(self) -> str:
         return self.tables[0].name
 
-    def apply(self, store: Store, pages: DataFrame) -> None:
+    def apply(
+        self, store: Store, pages: DataFrame, landed: Mapping[datetime, int] | None = None
+    ) -> None:
         """Merge the pending runs and quarantine their unreadable pages. The caller commits.
 
-        After late pages, the tables are built anew from all runs.
+        After late pages, the tables are built anew from all runs. A caller that has already counted
+        the endpoint's pages per run passes them as ``landed``.
         """
         pages = pages.where(F.col("endpoint") == self.endpoint.name)
-        landed = rows_per_run(pages)
+        if landed is None:
+            landed = rows_per_run(pages)
         progress = Progress(store, self.name, pages=landed)
         if progress.pending:
             self._merge_pending(store, pages, progress, first_run=min(landed))
@@ -67,6 +71,19 @@ class Sync:
             self.merge(store, Extract(self.endpoint, parsed, None if last_applied else first_run))
 
 
+def pages_per_run(pages: DataFrame, *syncs: Sync) -> dict[str, dict[datetime, int]]:
+    """By the name of each sync, the number of its pages in each of its runs, from one scan."""
+    endpoint = F.col("endpoint")
+    counts = per_run(
+        pages.where(endpoint.isin([sync.endpoint.name for sync in syncs])),
+        F.struct(*(F.count_if(endpoint == sync.endpoint.name).alias(sync.name) for sync in syncs)),
+    )
+    return {
+        sync.name: {run: count[sync.name] for run, count in counts.items() if count[sync.name]}
+        for sync in syncs
+    }
+
+
 def create(store: Store, *tables: Table) -> None:
     """Write the ``tables`` that have had no input yet without rows, so that SQL can name them."""
     for table in tables:
@@ -78,7 +95,7 @@ def clear(store: Store, *tables: Table) -> None:
     """Empty the ``tables``. Readers see their old rows until the next commit."""
     for table in tables:
         if store.periods(table):
-            store.replace(table, table.empty(store.spark))
+            store.clear(table)
 
 
 def read_since(store: Store, table: Table, column: str, start: datetime) -> DataFrame:

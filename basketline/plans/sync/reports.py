@@ -1,10 +1,12 @@
 """Ad, app and web reports, loaded into six tables of daily figures."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.amounts import MONEY, or_false, or_zero, total
@@ -20,7 +22,7 @@ from basketline.plans.sync.loading import (
     unhandled_files,
 )
 from basketline.plans.sync.progress import MissingHistoryError
-from basketline.scratch import materialize
+from basketline.scratch import cached, materialize
 from basketline.session import in_parallel
 from basketline.sources.landed import (
     FILE_KEY,
@@ -114,13 +116,25 @@ APP_DATASETS = (
 DATASETS = (*AD_DATASETS, *APP_DATASETS, WEB_ANALYTICS)
 
 
-def _with_dataset(files: DataFrame) -> DataFrame:
+def _dataset_name() -> Column:
     path = F.col("file_path")
     matches = [
         F.when(path.startswith(dataset.prefix) & path.contains(dataset.path_contains), dataset.name)
         for dataset in DATASETS
     ]
-    return files.select(*FILE_KEY, RUN, F.coalesce(*matches).alias("dataset"))
+    return F.coalesce(*matches)
+
+
+def _with_dataset(files: DataFrame) -> DataFrame:
+    return files.select(*FILE_KEY, RUN, _dataset_name().alias("dataset"))
+
+
+def _families(datasets: Iterable[Dataset]) -> list[list[Dataset]]:
+    """The datasets in groups whose files land under one prefix and are read alike."""
+    families = defaultdict(list)
+    for dataset in datasets:
+        families[dataset.prefix, dataset.read].append(dataset)
+    return list(families.values())
 
 
 def route_files(files: DataFrame) -> DataFrame:
@@ -142,10 +156,14 @@ def route_files(files: DataFrame) -> DataFrame:
     )
 
 
-def selected_lines(files: DataFrame, routed: DataFrame, dataset: Dataset) -> DataFrame:
-    """The lines, good and bad, of the files that ``routed`` selects for a dataset."""
-    chosen = routed.where(F.col("selected") & (F.col("dataset") == dataset.name))
-    return dataset.read(semi_match(files_under(files, dataset.prefix), chosen, FILE_KEY))
+def selected_lines(files: DataFrame, routed: DataFrame, *family: Dataset) -> DataFrame:
+    """The lines, good and bad, of the files that ``routed`` selects, each with its ``dataset``.
+
+    The datasets of a ``family`` share prefix and reader, so one scan serves them all.
+    """
+    chosen = routed.where(F.col("selected") & F.col("dataset").isin([d.name for d in family]))
+    selected = semi_match(files_under(files, family[0].prefix), chosen, FILE_KEY)
+    return family[0].read(selected.withColumn("dataset", _dataset_name()))
 
 
 def load_reports(store: Store, landed: DataFrame, datasets: Sequence[Dataset]) -> None:
@@ -157,8 +175,10 @@ def load_reports(store: Store, landed: DataFrame, datasets: Sequence[Dataset]) -
     """
     routed = route_files(unhandled_files(store, files_under(landed)))
     new = materialize(routed.where(F.col("dataset").isin([d.name for d in datasets])))
-    redone = _take_back_overtaken_files(store, landed, new)
-    pending = materialize(route_files(union_all([new, redone]))) if redone else new
+    pending, late = new, _late_accounts(store, new)
+    if late:
+        redone = _take_back_overtaken_files(store, landed, late)
+        pending = materialize(route_files(union_all([new, redone])))
     names_by_run = per_run(pending, F.collect_set("dataset"))
     delivered = set().union(*names_by_run.values())
     create(store, *(dataset.table for dataset in datasets if dataset.name not in delivered))
@@ -166,29 +186,30 @@ def load_reports(store: Store, landed: DataFrame, datasets: Sequence[Dataset]) -
         return
     recent_files = landed.where(F.col(RUN) >= min(names_by_run))
 
-    def load(dataset: Dataset) -> None:
-        if redone:
-            _drop_accounts(store, dataset.table, redone.where(F.col("dataset") == dataset.name))
-        lines = selected_lines(recent_files, pending, dataset)
-        load_lines(store, lines, partial(_refresh_days, store, dataset))
+    def load(family: Sequence[Dataset]) -> None:
+        def refresh(lines: DataFrame) -> None:
+            in_parallel(store.spark, partial(_refresh_days, store, lines, late), family)
 
-    in_parallel(store.spark, load, [dataset for dataset in datasets if dataset.name in delivered])
-    store.append(HANDLED_FILES, new)
+        load_lines(store, selected_lines(recent_files, pending, *family), refresh)
 
+    in_parallel(store.spark, load, _families(d for d in datasets if d.name in delivered))
+    store.append(HANDLED_FILES, new)
 
-def _take_back_overtaken_files(store: Store, landed: DataFrame, new: DataFrame) -> DataFrame | None:
-    """The handled files to load again, if any, whose bad lines leave the quarantine.
 
-    They are all those of an account and dataset with a ``new`` file that is not newer than them.
-    """
+def _late_accounts(store: Store, new: DataFrame) -> DataFrame | None:
+    """Each account and dataset, if any, with a ``new`` file that is no newer than a handled one."""
     if not store.periods(HANDLED_FILES):
         return None
     scope, handled = ["account_id", "dataset"], _with_dataset(store.read(HANDLED_FILES))
     last_runs = handled.groupBy(*scope).agg(F.max(RUN).alias("last_run"))
     late = lookup(new, last_runs, scope, "inner").where(F.col(RUN) <= F.col("last_run"))
-    redone = materialize(semi_match(handled, late, scope))
-    if redone.isEmpty():
-        return None
+    accounts = materialize(late.select(*scope).distinct())
+    return None if accounts.isEmpty() else accounts
+
+
+def _take_back_overtaken_files(store: Store, landed: DataFrame, late: DataFrame) -> DataFrame:
+    """The handled files to load again for ``late`` accounts. Their bad lines leave quarantine."""
+    redone = materialize(semi_match(_with_dataset(store.read(HANDLED_FILES)), late, late.columns))
     if gone := anti_match(redone, landed, FILE_KEY).first():
         raise MissingHistoryError(
             f"Account {gone.account_id} has a late report; restore its file {gone.file_path}."
@@ -197,15 +218,24 @@ def _take_back_overtaken_files(store: Store, landed: DataFrame, new: DataFrame)
     return redone
 
 
-def _drop_accounts(store: Store, table: Table, accounts: DataFrame) -> None:
-    theirs = store.read_matching(table, accounts, "account_id")
-    store.rewrite(table, theirs, lambda stored: anti_match(stored, accounts, ["account_id"]))
+def _drop_accounts(stored: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    return anti_match(stored, accounts, ["account_id"]) if accounts else stored
 
 
-def _refresh_days(store: Store, dataset: Dataset, lines: DataFrame) -> None:
-    batch = latest_month_rows(lines, ["account_id"], dataset.date)
-    day = ["account_id", dataset.date]
-    store.rewrite(dataset.table, batch, lambda stored: upsert(stored, batch, day))
+def _refresh_days(store: Store, lines: DataFrame, late: DataFrame | None, dataset: Dataset) -> None:
+    """In one rewrite, drop the rows of the dataset's ``late`` accounts and upsert its ``lines``."""
+    table, day = dataset.table, ["account_id", dataset.date]
+    own_lines = lines.where(F.col("dataset") == dataset.name)
+    batch = table.conform(latest_month_rows(own_lines, ["account_id"], dataset.date))
+    accounts, touched = None, batch
+    if late:
+        accounts = late.where(F.col("dataset") == dataset.name)
+        touched = batch.unionByName(store.read_matching(table, accounts, "account_id"))
+    # Without stored rows to compare it with, the batch is read only once.
+    with cached(batch) if store.periods(table) else nullcontext():
+        store.rewrite(
+            table, touched, lambda stored: upsert(_drop_accounts(stored, accounts), batch, day)
+        )
 
 
 def _loaded(

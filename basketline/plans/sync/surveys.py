@@ -9,7 +9,7 @@ from basketline.operators.merge import missing_rows
 from basketline.operators.runs import RUN, run_times
 from basketline.operators.versions import current_versions, trace_versions, version_changes
 from basketline.plans.sync.loading import Sync, run_syncs, table_sizes
-from basketline.scratch import materialize, new_folder
+from basketline.scratch import cached, materialize, new_folder
 from basketline.sources.delimited import STAGING_SEPARATOR, read_delimited, write_delimited
 from basketline.sources.endpoints import SURVEY_PEOPLE, SURVEY_RESPONSES
 from basketline.sources.pages import Extract, all_records
@@ -75,7 +75,11 @@ def merge_responses(store: Store, extract: Extract) -> None:
         "additional_answers_question": F.get_json_object("additional_answers", "$[0].question"),
         "additional_answers_text": F.get_json_object("additional_answers", "$[0].text"),
     }
-    store.append(CHANGES, version_changes(traced, key, version, tracked))
+    edits = traced.where("edited").select(
+        *key, RUN, version, "replaced_at", "accepted", "score", "comment", "additional_answers"
+    )
+    with cached(edits):
+        store.append(CHANGES, version_changes(edits, key, version, tracked))
     store.replace(RESPONSES, current_versions(traced))
 
 

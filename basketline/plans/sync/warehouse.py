@@ -10,6 +10,7 @@ from basketline.functions.amounts import total
 from basketline.operators.columns import union_all
 from basketline.operators.runs import rows_per_run
 from basketline.plans.sync import applicants, calls, emails, reports, support, surveys
+from basketline.plans.sync.loading import pages_per_run
 from basketline.plans.sync.progress import Progress
 from basketline.session import in_parallel
 from basketline.sources.store import Store
@@ -42,11 +43,13 @@ _PAGE_SYNCS = (
 def load_warehouse(store: Store, tables: Tables) -> None:
     """Load whatever is new in any source, side by side, and commit all tables at once."""
     pages, landed = tables["api_pages"], tables["landed_files"]
+    counts = pages_per_run(pages, emails.CAMPAIGN_SYNC, *_PAGE_SYNCS)
 
     # These two share the quarantine of bad lines, which a late report rewrites.
     def load_reports_and_emails() -> None:
         reports.load_reports(store, landed, reports.DATASETS)
-        emails.load_emails(store, tables, with_leftovers=True)
+        listings = counts[emails.CAMPAIGN_SYNC.name]
+        emails.load_emails(store, tables, with_leftovers=True, listings=listings)
 
     def load_applicants() -> None:
         progress = Progress(store, applicants.APPLICANTS.name, files=rows_per_run(landed))
@@ -54,7 +57,7 @@ def load_warehouse(store: Store, tables: Tables) -> None:
             applicants.replace_applicants(store, landed)
             progress.record()
 
-    page_loads = [partial(sync.apply, store, pages) for sync in _PAGE_SYNCS]
+    page_loads = [partial(sync.apply, store, pages, counts[sync.name]) for sync in _PAGE_SYNCS]
     in_parallel(store.spark, call, [load_reports_and_emails, load_applicants, *page_loads])
     store.commit()
 

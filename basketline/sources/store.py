@@ -135,6 +135,10 @@ class Store:
         for folder in outdated:
             del self._folders[table.name][folder]
 
+    def clear(self, table: Table) -> None:
+        """Empty the table by no longer listing its folders, which stay where they are."""
+        self._folders[table.name] = {}
+
     def rewrite(
         self, table: Table, touched: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> None:

@@ -9,10 +9,11 @@ import pytest
 
 from basketline.plans.extracts import loaded_tables
 from basketline.plans.sync import calls, emails, reports, surveys
-from basketline.plans.sync.loading import BAD_LINES, UNREADABLE_PAGES
+from basketline.plans.sync.loading import BAD_LINES, UNREADABLE_PAGES, run_syncs
 from basketline.plans.sync.progress import MissingHistoryError
 from basketline.plans.sync.warehouse import PARTS, refresh_warehouse
 from basketline.sources.store import Store
+from basketline.sources.tables import Tables
 from basketline.streaming.emails import stream_dedup_email_events
 from basketline.streaming.pages import stream_support_backlog
 from tests.support import Inputs, epoch, event, rows
@@ -50,6 +51,33 @@ def test_nothing_stays_of_a_report_that_a_late_one_supersedes(spark, inputs, tar
     assert Store(spark, target).read(BAD_LINES).isEmpty()
 
 
+def test_late_reports_rewrite_their_table_once_even_if_empty_or_repeated(spark, inputs, target):
+    for account in (1, 2, 3):
+        report = ad_report(f"2024-01-0{account},a,1,1,{account}")
+        inputs.add_files("2024-01-05", {"facebook/1.csv": report}, account)
+    reports.load_ad_costs(spark, inputs.dir, target)
+    inputs.add_files("2024-01-05", {"facebook/2.csv": None}, 1)
+    for account in (2, 2, None):
+        inputs.add_files("2024-01-05", {"facebook/2.csv": ad_report("2024-01-04,,1,1,9")}, account)
+
+    written, table = [], reports.SOCIAL_ADS.table
+    store = Store(spark, target, written.append)
+    reports.load_reports(store, Tables(spark, inputs.dir)["landed_files"], reports.AD_DATASETS)
+    assert rows(store.read(table), "account_id", "cost") == [(2, 9), (2, 9), (3, 3)]
+    assert written.count(table) == 1
+
+
+def test_late_pages_rebuild_their_table_in_one_write(spark, inputs, target):
+    inputs.add_run("survey_people", "2024-01-02", [{"id": "1", "name": "second"}])
+    surveys.sync_survey_people(spark, inputs.dir, target)
+    inputs.add_run("survey_people", "2024-01-01", [{"id": "1", "name": "first"}])
+
+    written = []
+    store = run_syncs(Store(spark, target, written.append), inputs.dir, surveys.PEOPLE_SYNC)
+    assert rows(store.read(surveys.PEOPLE), "name") == [("first",)]
+    assert written.count(surveys.PEOPLE) == 1
+
+
 def test_a_run_that_lands_after_a_later_one_takes_its_place_in_the_order(spark, inputs, target):
     for day, ids in [(1, [1]), (3, [1]), (2, [1, 2])]:
         started = {"started_at": epoch("2024-01-02"), "duration": day}

@@ -23,7 +23,7 @@ from basketline.plans.crm.orders import delivered_orders_feed, delivered_orders_
 from basketline.plans.crm.profiles import customer_profile_feed
 from basketline.plans.crm.referrals import recent_referrals
 from basketline.plans.models.recommendations import product_recommendations
-from basketline.plans.sync import applicants, emails, support
+from basketline.plans.sync import applicants, emails, reports, support, surveys, warehouse
 from basketline.plans.sync.reports import WEB_ANALYTICS
 from basketline.sources.endpoints import CALLS
 from basketline.sources.landed import good_lines
@@ -112,6 +112,20 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the plan of every result that is collected."""
+    plans, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
+
+    def note_and_collect(result: DataFrame) -> list:
+        plans.append(plan_of(result))
+        return collect(result)
+
+    monkeypatch.setattr(frame_type, "collect", note_and_collect)
+    return plans
+
+
 def scans(plans: list[str], pattern: str) -> list[str]:
     """The lines of ``plans`` that match a pattern, such as the folder that they scan."""
     return [line for plan in plans for line in plan.splitlines() if re.search(pattern, line)]
@@ -318,6 +332,44 @@ def test_applicant_texts_are_scanned_only_by_path(spark, sample_dir, written_pla
     assert texts == scans(texts, r"(EqualTo|LessThanOrEqual)\(file_path,exports/") != []
 
 
+def test_the_warehouse_counts_the_pages_of_all_endpoints_in_one_scan(
+    spark, inputs, collected_plans
+):
+    warehouse.load_warehouse(Store(spark), Tables(spark, inputs.dir))
+    assert len(scans(collected_plans, "/api_pages.parquet")) == 1
+
+
+def test_the_app_tables_share_one_reading_of_their_files(spark, inputs):
+    # The reports are made up, and each ends in a deliberately broken line.
+    names = ("session_start", "ecomerce_purchase", "other")
+    files = {f"firebase/{name}.csv": f"\n0,{n},2024-01-01\nbad" for n, name in enumerate(names)}
+    inputs.add_files("2024-01-02", files)
+    written = []
+    store = Store(spark, on_written=lambda table: written.append(table.name))
+    reports.load_reports(store, Tables(spark, inputs.dir)["landed_files"], reports.APP_DATASETS)
+
+    counts = [rows(store.read(dataset.table), "event_count") for dataset in reports.APP_DATASETS]
+    assert counts == [[(0,)], [(1,)], [(2,)]]
+    assert (written.count("bad_lines"), store.read(reports.BAD_LINES).count()) == (1, 3)
+
+
+def test_the_change_log_is_made_from_edited_responses_alone(spark, inputs, monkeypatch):
+    compared = []
+
+    def note_and_compare(traced: DataFrame, *arguments) -> DataFrame:
+        compared.extend(rows(traced, "id"))
+        return version_changes(traced, *arguments)
+
+    monkeypatch.setattr(surveys, "version_changes", note_and_compare)
+    for day in (1, 2):
+        versions = [("edited", day), ("edited", day), ("same", 1), ("undated", None), (None, day)]
+        page = [{"id": i, "survey_type": "nps", "updated_at": v, "score": day} for i, v in versions]
+        inputs.add_run("survey_responses", f"2024-01-0{day}", page)
+    log = surveys.survey_change_log(spark, inputs.dir)
+    assert rows(log, "id", "score_old", "score_new") == [("edited", 1, 2)] * 4
+    assert compared == [("edited",)] * 4
+
+
 def test_a_poll_reads_stored_events_only_from_its_own_on(spark, inputs, target, written_plans):
     inputs.add_run("marketing_emails", "2024-01-01", {"objects": [{"allEmailCampaignIds": [1]}]})
     inputs.add("email_events", *(event("2024-01-20", f"2024-01-{day:02}") for day in (2, 10, 19)))
