Share the full feeds between the modes of export_crm_feeds

Symptom: export_crm_feeds built the order and profile feeds four times and the abandoned carts twice, although every mode is a subset of the full feed.
Evidence: At sf0.01 on three executors it scanned carts 24 times, app_users 25 times and cart_products 6 times; at ten times that size the Spark driver exceeded 1,500 MB.
Fix: Build each full feed once with its change times and filter it for the day, the month and the incremental abandoned carts; changed customers are found once, and incremental orders and profiles keep their narrowed path.
Effect: at 1 GB of input CPU 1501 -> 991 s, shuffle 5.63 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.51 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 264 -> 264 MB; at 6 GB of input CPU 4060 -> 2729 s, shuffle 34.34 -> 17.33 GB, spill 0.00 -> 0.00 GB, read 20.92 -> 15.08 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 721 -> 688 MB; with hot keys, at 1 GB of input CPU 1624 -> 1061 s, shuffle 5.27 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 264 -> 264 MB.

@@ -30,6 +30,10 @@ def _line_recency() -> Column:
     return F.struct(*nulls_greatest("date_changed"), "line_id")
 
 
+def _since(as_of: datetime, mode: Mode) -> int:
+    return cutoff(as_of, DAY if mode is Mode.INCREMENTAL else 2 * DAY, HOUR)
+
+
 def pictured_lines(tables: Tables, since: int, picture_base: str) -> DataFrame:
     """Lines that have a picture record, in carts updated from the epoch second ``since`` on.
 
@@ -60,8 +64,7 @@ def abandoned_carts(
     The cutoff can be applied first, because an older cart never hides a newer one. The status
     test has to come last, because a newer cart of any status does hide an open one.
     """
-    since = cutoff(as_of, DAY if mode is Mode.INCREMENTAL else 2 * DAY, HOUR)
-    lines = pictured_lines(tables, since, picture_base)
+    lines = pictured_lines(tables, _since(as_of, mode), picture_base)
     is_open = F.col("status") == "started"
     filled_carts = lines.groupBy(*_CART_COLUMNS).agg(F.count("*").alias("total_products"))
     latest_lines = (
@@ -90,6 +93,12 @@ def abandoned_carts(
     )
 
 
+def abandoned_carts_per_mode(tables: Tables, as_of: datetime) -> dict[Mode, DataFrame]:
+    """The abandoned-cart feed in every mode, cut from the one that looks back furthest."""
+    full = materialize(abandoned_carts(tables, as_of, Mode.ALL))
+    return {mode: full.where(F.unix_seconds("last_update") >= _since(as_of, mode)) for mode in Mode}
+
+
 def abandoned_carts_feed(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,5 @@
 """Writing the feeds as files for the CRM to pick up."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 
 from basketline.clock import DEFAULT_AS_OF, epoch_seconds
 from basketline.operators.columns import union_all
-from basketline.plans.crm.abandoned import PICTURE_BASE, abandoned_carts
+from basketline.plans.crm.abandoned import PICTURE_BASE, abandoned_carts, abandoned_carts_per_mode
 from basketline.plans.crm.modes import Mode
-from basketline.plans.crm.orders import delivered_orders, orders_changed_since
-from basketline.plans.crm.profiles import customer_profiles
+from basketline.plans.crm.orders import delivered_orders, orders_changed_since, orders_per_mode
+from basketline.plans.crm.profiles import customer_profiles, profiles_per_mode
 from basketline.scratch import materialize, new_folder
 from basketline.session import in_parallel
 from basketline.sources.delimited import read_delimited, write_delimited
@@ -36,48 +35,47 @@ def export_feeds(
     the records and customers per feed, counted in the written files.
     """
     tables, mode = Tables(spark, data_dir), Mode(mode)
-    abandoned = partial(abandoned_carts, tables, as_of, mode, picture_base)
-    return _export(tables, target or new_folder(spark, "feeds"), mode, as_of, abandoned)
-
-
-def _export(
-    tables: Tables, target: str, mode: Mode, as_of: datetime, abandoned: Callable[[], DataFrame]
-) -> DataFrame:
-    spark = tables.spark
+    target = target or new_folder(spark, "feeds")
     feeds = {
-        "carts_data": lambda: delivered_orders(tables, as_of, mode),
-        "abandoned_carts_data": abandoned,
-        "users_data": lambda: customer_profiles(tables, as_of, mode),
+        "carts_data": delivered_orders,
+        "abandoned_carts_data": partial(abandoned_carts, picture_base=picture_base),
+        "users_data": customer_profiles,
     }
 
     def export(name: str) -> DataFrame:
-        rows, path = feeds[name](), f"{target}/{name}"
-        write_delimited(rows, path, ",")
-        return read_delimited(spark, path, rows.schema, ",").agg(
-            F.lit(mode.value).alias("mode"),
-            F.lit(name).alias("feed"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("user_id").alias("user_count"),
-        )
+        return _export(feeds[name](tables, as_of, mode), target, mode, name)
 
     return union_all(in_parallel(spark, export, feeds))
 
 
+def _export(rows: DataFrame, target: str, mode: Mode, name: str) -> DataFrame:
+    """Write one feed, and count its records and customers in the written files."""
+    path = f"{target}/{name}"
+    write_delimited(rows, path, ",")
+    return read_delimited(rows.sparkSession, path, rows.schema, ",").agg(
+        F.lit(mode.value).alias("mode"),
+        F.lit(name).alias("feed"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("user_count"),
+    )
+
+
 def export_crm_feeds(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Export the three CRM feeds in every mode, each mode to its own folder under ``target``."""
     tables, target = Tables(spark, data_dir), target or new_folder(spark, "feeds")
-    # Only the incremental mode has abandoned carts of its own.
-    shared = materialize(abandoned_carts(tables, as_of, Mode.ALL))
-
-    def export(mode: Mode) -> DataFrame:
-        def abandoned() -> DataFrame:
-            return abandoned_carts(tables, as_of, mode) if mode is Mode.INCREMENTAL else shared
+    feeds = {
+        "carts_data": orders_per_mode,
+        "abandoned_carts_data": abandoned_carts_per_mode,
+        "users_data": profiles_per_mode,
+    }
 
-        return _export(tables, f"{target}/{mode}", mode, as_of, abandoned)
+    def export(name: str) -> DataFrame:
+        per_mode = feeds[name](tables, as_of)
+        return union_all(_export(per_mode[mode], f"{target}/{mode}", mode, name) for mode in Mode)
 
-    return union_all(in_parallel(spark, export, Mode))
+    return union_all(in_parallel(spark, export, feeds))
 
 
 def append_order_feed(

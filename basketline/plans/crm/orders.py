@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.clock import DAY, DEFAULT_AS_OF, HOUR, cutoff
@@ -63,8 +63,11 @@ def _once_per_bill(orders: DataFrame, tables: Tables) -> DataFrame:
     return repeat_rows(billed, F.coalesce("bills", F.lit(1)), most or 1)
 
 
-def orders_changed_since(tables: Tables, since: int | None) -> DataFrame:
-    """The order feed for carts updated or delivered from an epoch second on, or for all."""
+def orders_changed_since(tables: Tables, since: int | None, *extras: Column) -> DataFrame:
+    """The order feed for carts updated or delivered from an epoch second on, or for all.
+
+    Any ``extras``, which are computed from the cart, follow the feed's own columns.
+    """
     if since is not None:
         changed = carts.is_delivered() & changed_since(since, "last_update", "date_delivered")
         tables = carts.narrowed_to(tables, tables["carts"].where(changed))
@@ -88,6 +91,7 @@ def orders_changed_since(tables: Tables, since: int | None) -> DataFrame:
         "rating",
         midnight_millis("date_delivered").alias("delivered_date"),
         "user_email",
+        *extras,
     )
 
 
@@ -97,6 +101,17 @@ def delivered_orders(tables: Tables, as_of: datetime, mode: Mode) -> DataFrame:
     return orders_changed_since(tables, since)
 
 
+def orders_per_mode(tables: Tables, as_of: datetime) -> dict[Mode, DataFrame]:
+    """The order feed in every mode. Those of the day and the month are cut from the full one."""
+    # The feed's own times are floored to midnight, which is too coarse for the cutoffs.
+    changed_at = F.greatest("last_update", "date_delivered").alias("changed_at")
+    full = materialize(orders_changed_since(tables, None, changed_at))
+    feeds = {Mode.ALL: full, Mode.INCREMENTAL: delivered_orders(tables, as_of, Mode.INCREMENTAL)}
+    for mode in (Mode.DAY, Mode.MONTH):
+        feeds[mode] = full.where(changed_since(cutoff(as_of, *LOOKBACKS[mode]), "changed_at"))
+    return {mode: feed.drop("changed_at") for mode, feed in feeds.items()}
+
+
 def delivered_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM feed of all delivered carts, one row per bill of the cart's shopper or one without."""
     return orders_changed_since(Tables(spark, data_dir), None)

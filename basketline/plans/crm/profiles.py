@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.clock import DAY, DEFAULT_AS_OF, HOUR, cutoff
 from basketline.functions.amounts import or_false, or_zero
 from basketline.functions.contacts import full_name
 from basketline.functions.times import midnight_millis
+from basketline.operators.columns import union_all
 from basketline.operators.joins import broadcast_if_few, shuffled, splittable
 from basketline.plans.carts import live_carts, personal_coupons, with_details_of
 from basketline.plans.crm import customers
@@ -36,13 +37,36 @@ LOOKBACKS = {
 }
 
 
-def customer_profiles(tables: Tables, as_of: datetime, mode: Mode) -> DataFrame:
-    """The profile feed. A mode selects customers; their figures always span the whole history."""
-    referrals = latest_referrals(tables, as_of)
-    if mode is not Mode.ALL:
-        changed = _changed_customers(tables, referrals, as_of, mode)
-        tables, referrals = _of_customers(tables, changed), changed
+def customer_profiles(
+    tables: Tables, as_of: datetime, mode: Mode, recent: DataFrame | None = None
+) -> DataFrame:
+    """The profile feed. A mode selects customers; their figures always span the whole history.
 
+    A caller that has already found the changed customers of a wider mode passes them as ``recent``.
+    """
+    if mode is Mode.ALL:
+        return _profiles(tables, as_of, latest_referrals(tables, as_of)).select(*PROFILE_COLUMNS)
+    if recent is None:
+        recent = _changed_customers(tables, as_of, mode)
+    changed = recent.where(_has_changed(as_of, mode))
+    return _profiles(_of_customers(tables, changed), as_of, changed).select(*PROFILE_COLUMNS)
+
+
+def profiles_per_mode(tables: Tables, as_of: datetime) -> dict[Mode, DataFrame]:
+    """The profile feed in every mode. Those of the day and the month are cut from the full one."""
+    recent = _changed_customers(tables, as_of, Mode.MONTH)
+    profiles = _profiles(tables, as_of, recent)
+    full = materialize(profiles.select(*PROFILE_COLUMNS, "changed_at", "seen_at"))
+    feeds = {
+        Mode.ALL: full,
+        Mode.INCREMENTAL: customer_profiles(tables, as_of, Mode.INCREMENTAL, recent),
+        **{mode: full.where(_has_changed(as_of, mode)) for mode in (Mode.DAY, Mode.MONTH)},
+    }
+    return {mode: feed.select(*PROFILE_COLUMNS) for mode, feed in feeds.items()}
+
+
+def _profiles(tables: Tables, as_of: datetime, referrals: DataFrame) -> DataFrame:
+    """The profiles of all contactable customers in ``tables``, with the ``referrals`` columns."""
     users = contactable_users(tables)
     satisfied = customers.satisfied_customers(tables).withColumn("last_rating_5", F.lit(True))
     profiles = (
@@ -58,27 +82,47 @@ def customer_profiles(tables: Tables, as_of: datetime, mode: Mode) -> DataFrame:
             }
         )
     )
-    return _with_wallets(profiles, users, personal_coupons(tables)).select(*PROFILE_COLUMNS)
+    return _with_wallets(profiles, users, personal_coupons(tables))
 
 
-def _changed_customers(
-    tables: Tables, referrals: DataFrame, as_of: datetime, mode: Mode
-) -> DataFrame:
-    """The ``user_id`` of each customer with recent activity, and their referral date, if any."""
+def _cutoffs(as_of: datetime, mode: Mode) -> tuple[int, int]:
+    """A mode's cutoff for carts and registrations, and that for visits and referrals."""
     back, floor = LOOKBACKS[mode]
-    since, since_hour = cutoff(as_of, back, floor), cutoff(as_of, back, HOUR)
+    return cutoff(as_of, back, floor), cutoff(as_of, back, HOUR)
 
-    seen = tables["app_users"].where(
-        changed_since(since, "date_registered") | changed_since(since_hour, "last_access")
+
+def _has_changed(as_of: datetime, mode: Mode) -> Column:
+    """By the times that ``_changed_customers`` found, the customer belongs in the mode's feed."""
+    since, since_hour = _cutoffs(as_of, mode)
+    return (
+        changed_since(since, "changed_at")
+        | changed_since(since_hour, "seen_at")
+        | changed_since(since_hour * 1_000, "date_mgm")
+    )
+
+
+def _changed_customers(tables: Tables, as_of: datetime, mode: Mode) -> DataFrame:
+    """The ``user_id`` of each customer who was active in the mode's time or referred someone.
+
+    With it come the latest cart change or registration (``changed_at``), visit (``seen_at``) and
+    referral (``date_mgm``). A time before the mode's cutoff may be missing.
+    """
+    since, since_hour = _cutoffs(as_of, mode)
+    seen = (
+        tables["app_users"]
+        .where(changed_since(since, "date_registered") | changed_since(since_hour, "last_access"))
+        .select("id", "date_registered", "last_access")
+        .toDF("user_id", "changed_at", "seen_at")
+    )
+    shopping = (
+        live_carts(tables)
+        .where(changed_since(since, "last_update", "date_delivered"))
+        .select("user_id", F.greatest("last_update", "date_delivered").alias("changed_at"))
     )
-    shopping = live_carts(tables).where(changed_since(since, "last_update", "date_delivered"))
-    active = shopping.select("user_id").union(seen.select("id")).withColumn("active", F.lit(True))
     return materialize(
-        active.unionByName(referrals, allowMissingColumns=True)
+        union_all([shopping, seen, latest_referrals(tables, as_of)])
         .groupBy("user_id")
-        .agg(F.bool_or("active").alias("active"), F.max("date_mgm").alias("date_mgm"))
-        .where(F.col("active") | changed_since(since_hour * 1_000, "date_mgm"))
-        .drop("active")
+        .agg(*(F.max(time).alias(time) for time in ("changed_at", "seen_at", "date_mgm")))
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from basketline.clock import DAY, HOUR
 from basketline.plans.crm import abandoned, contacts, customers, geography, history, referrals
-from basketline.plans.crm.export import export_feeds
+from basketline.plans.crm.export import export_crm_feeds, export_feeds
 from basketline.plans.crm.modes import Mode
 from basketline.plans.crm.orders import delivered_orders_feed, delivered_orders_incremental
 from basketline.plans.crm.profiles import (
@@ -318,3 +318,32 @@ def test_an_export_replaces_the_earlier_files(spark, inputs, target):
     export_feeds(spark, inputs.dir, target)
     written = [file.read_text() for file in Path(target, "users_data").glob("*.csv")]
     assert written == [",".join(PROFILE_COLUMNS) + "\n"]
+
+
+def test_modes_exported_together_get_the_same_records_as_alone(spark, inputs, tmp_path):
+    cutoffs = ("01-01 00:00", "01-01 12:30", "01-30 00:00", "01-30 12:00", "01-30 12:30")
+    times = [None, NOW, *(epoch(f"2024-{time}") - early for time in cutoffs for early in (0, 1))]
+    users, carts = [user(1), user(1), user(2)], [cart(1, None, last_update=NOW)]
+    for n, time in zip(range(10, 1_000, 10), times, strict=False):
+        users += [user(n), user(n + 1), user(n + 2)]
+        users += [user(n + 3, last_access=time), user(n + 4, date_registered=time)]
+        carts += [cart(n, n, last_update=time), cart(n + 1, n + 1, date_delivered=time)] * 2
+        carts += [cart(n + 2, n + 2, "started", last_update=time)]
+    inputs.add("app_users", *users)
+    inputs.add("carts", *carts)
+    inputs.add("shop_products", {"id": 1, "picture_id": 1})
+    lines = ({"id": n, "cart_id": c["id"], "product_shop_id": 1} for n, c in enumerate(carts))
+    inputs.add("cart_products", *lines)
+    # Customer 1 referred an order today, and customer 2 one too early for the day's feed.
+    inputs.add("coupons", *({"id": n, "user_id": n, "coupon_type": "person"} for n in (1, 2)))
+    inputs.add("cart_coupons", {"cart_id": 21, "coupon_id": 1}, {"cart_id": 71, "coupon_id": 2})
+
+    def records(folder: Path) -> list[tuple[str, str]]:
+        files = folder.glob("*/*.csv")
+        return sorted((f.parent.name, row) for f in files for row in f.read_text().splitlines()[1:])
+
+    written = export_crm_feeds(spark, inputs.dir, str(tmp_path / "together"))
+    assert min(rows(written, "row_count")) > (0,)
+    for mode in Mode:
+        export_feeds(spark, inputs.dir, str(tmp_path / mode), mode)
+        assert records(tmp_path / "together" / mode) == records(tmp_path / mode)

@@ -18,7 +18,7 @@ from basketline.operators.ranking import rank_within
 from basketline.operators.repeats import repeat_rows
 from basketline.operators.runs import high_water_marks
 from basketline.operators.versions import trace_versions, version_changes
-from basketline.plans.crm.export import export_feeds
+from basketline.plans.crm.export import export_crm_feeds, export_feeds
 from basketline.plans.crm.orders import delivered_orders_feed, delivered_orders_incremental
 from basketline.plans.crm.profiles import customer_profile_feed
 from basketline.plans.crm.referrals import recent_referrals
@@ -326,6 +326,23 @@ def test_an_export_of_many_changes_broadcasts_only_fixed_lists(
     assert broadcast_sources == {"postalcodes", "shops"}
 
 
+def test_an_export_in_all_modes_builds_each_full_feed_once(
+    spark, recent_orders, written_plans, monkeypatch
+):
+    write = DataFrameWriter.csv
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        written_plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", note_and_write)
+    export_crm_feeds(spark, recent_orders)
+    assert len(scans(written_plans, "/shop_products.parquet")) == 1
+    # Once for the full feed, and once narrowed to the changes of the incremental one.
+    assert len(scans(written_plans, "/cart_products.parquet.*incidents")) == 2
+    assert len(scans(written_plans, "/shopper_bills.parquet.*shopper_id")) == 2 * 2
+
+
 def test_applicant_texts_are_scanned_only_by_path(spark, sample_dir, written_plans):
     applicants.sync_applicants(spark, sample_dir("sf0.01"))
     texts = scans(written_plans, "landed_files.parquet.*ReadSchema.*file_text")
