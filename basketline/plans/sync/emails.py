@@ -184,11 +184,12 @@ def _leftover_lines(store: Store, files: DataFrame, anew: bool) -> DataFrame:
 def _add_events(store: Store, offered: DataFrame) -> None:
     """Append the new events. Only polled ones, which have a ``known_since``, face the cursor."""
     newest_week = store.read(EVENTS, store.periods(EVENTS)[-1:])
-    cursors = poll_cursors(offered, newest_week.agg(F.unix_millis(F.max("created"))).first()[0])
-    taken = offered.join(cursors, RUN).where(
-        "known_since IS NULL OR cursor_millis IS NULL OR created >= cursor_millis"
-    )
-    with cached(as_stored_events(taken).drop("known_since", "cursor_millis")) as batch:
+    (newest_stored,) = newest_week.agg(F.unix_millis(F.max("created"))).first()
+    with cached(offered):
+        taken = offered.join(poll_cursors(offered, newest_stored), RUN).where(
+            "known_since IS NULL OR cursor_millis IS NULL OR created >= cursor_millis"
+        )
+        batch = as_stored_events(taken).drop("known_since", "cursor_millis")
         store.append(EVENTS, _missing_events(store, batch))
 
 
